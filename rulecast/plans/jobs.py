@@ -8,13 +8,23 @@ under the session's checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rulecast.operators import routing, state
-from rulecast.session import configure
+from rulecast.functions import json as J
+from rulecast.operators import actions, routing, rule_sql, rules, state, stats, time_rules
+from rulecast.plans import engine
+from rulecast.session import configure, work_dir
+from rulecast.sinks import tables as sinks
 from rulecast.sources import tables
 
 
+# The zone whose local hours name the time-rule buckets.
+LOCAL_ZONE = "Asia/Kolkata"
+
+
 def _routed(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
     return routing.route_messages(tables.read_feed(spark, base))
@@ -137,3 +147,401 @@ def unanswered_requests(spark: SparkSession, base: str) -> DataFrame:
 def type_reply_fanout(spark: SparkSession, base: str) -> DataFrame:
     """Number of replies each type-wide request produces."""
     return state.type_reply_fanout(_routed(spark, base), _snapshot(spark, base))
+
+
+# ---- message rules -------------------------------------------------------
+
+@dataclass
+class RuleRun:
+    routed: DataFrame
+    rules: DataFrame
+    matches: DataFrame
+    evaluation: rule_sql.Evaluation
+    work: str
+
+    @property
+    def fired(self) -> DataFrame:
+        return self.evaluation.results.where(F.col("n_rows") > 0).select("msg_seq", "rule_id", "result")
+
+    def dispatched(self) -> DataFrame:
+        return actions.dispatch_actions(self.fired, self.rules)
+
+
+def _rule_inputs(spark: SparkSession, base: str, mode: str = "substring"):
+    routed = _routed(spark, base)
+    scanned = rules.scan_rules(tables.read_table(spark, base, "message_rules"))
+    matches = rules.match_rules(routing.filter_rule_inputs(routed), scanned, mode)
+    return routed, scanned, matches
+
+
+def run_rules(spark: SparkSession, base: str, with_counts: bool = False,
+              rules_df: DataFrame | None = None, work: str | None = None) -> RuleRun:
+    """Match and evaluate every rule over the feed; results are materialized
+    under the checkpoint folder and shared by all rule outputs."""
+    routed, scanned, matches = _rule_inputs(spark, base)
+    if rules_df is not None:
+        scanned = rules_df
+        matches = rules.match_rules(routing.filter_rule_inputs(routed), scanned)
+    work = work or work_dir(spark, "rules")
+    ev = rule_sql.evaluate(spark, matches, work, with_counts=with_counts)
+    return RuleRun(routed, scanned, matches, ev, work)
+
+
+def scan_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Stored message rules, marked valid when complete enough to run."""
+    configure(spark)
+    return rules.scan_rules(tables.read_table(spark, base, "message_rules")).drop("params")
+
+
+def match_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Rule-eligible messages paired with every rule whose pattern occurs in the topic."""
+    _, _, m = _rule_inputs(spark, base)
+    return m.select("msg_seq", "rule_id", "project", "topic")
+
+
+def match_rules_subtree(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs where the topic equals the pattern or lies below it."""
+    _, _, m = _rule_inputs(spark, base, "subtree")
+    return m.select("msg_seq", "rule_id", "project", "topic")
+
+
+def rule_sql_per_message(spark: SparkSession, base: str) -> DataFrame:
+    """Each matched rule's SQL run on its one message; the first result row of fired pairs."""
+    return run_rules(spark, base).fired
+
+
+def rule_filter_project(spark: SparkSession, base: str) -> DataFrame:
+    """Results of the rules that are plain filters and projections."""
+    res = run_rules(spark, base).evaluation.results
+    return res.where((F.col("form") == "simple") & (F.col("n_rows") > 0)).select("msg_seq", "rule_id", "result")
+
+
+def rule_first_row(spark: SparkSession, base: str) -> DataFrame:
+    """Row count and first row of every matched pair whose query runs."""
+    res = run_rules(spark, base, with_counts=True).evaluation.results
+    return res.select("msg_seq", "rule_id", "n_rows",
+                      F.when(F.col("n_rows") > 0, F.col("result")).alias("first_row"))
+
+
+def _rule_errors(run: RuleRun) -> DataFrame:
+    fails = run.evaluation.failures.groupBy("rule_id").agg(
+        F.countDistinct("msg_seq").alias("failed"), F.min("reason").alias("reason"))
+    matched = run.matches.groupBy("rule_id").agg(F.count(F.lit(1)).alias("matched"))
+    return fails.join(matched, "rule_id").select("rule_id", "failed", "matched", "reason")
+
+
+def rule_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Rules whose SQL fails on some message, with how often and why."""
+    return _rule_errors(run_rules(spark, base))
+
+
+def dispatch_actions(spark: SparkSession, base: str) -> DataFrame:
+    """Fired rules routed to the channel their action names."""
+    return run_rules(spark, base).dispatched().select("msg_seq", "rule_id", "channel")
+
+
+def action_republish(spark: SparkSession, base: str) -> DataFrame:
+    """Fired mqtt rules as messages republished to the rule's topic."""
+    return actions.action_republish(run_rules(spark, base).dispatched())
+
+
+def action_email(spark: SparkSession, base: str) -> DataFrame:
+    """Fired email rules as form-encoded mail requests."""
+    return actions.action_email(run_rules(spark, base).dispatched())
+
+
+def action_http_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Each http rule's numbered key/value fields as an ordered header list."""
+    configure(spark)
+    return actions.action_http_headers(rules.scan_rules(tables.read_table(spark, base, "message_rules")))
+
+
+def action_http(spark: SparkSession, base: str) -> DataFrame:
+    """Fired http rules as webhook posts with their headers."""
+    run = run_rules(spark, base)
+    return actions.action_http(run.dispatched(), run.rules)
+
+
+def message_rule_actions(spark: SparkSession, base: str) -> DataFrame:
+    """Every rule action over the feed: mqtt, email and http messages.
+
+    Also writes the archive rows of mongodb rules and the rule errors beside
+    the rule results."""
+    run = run_rules(spark, base)
+    disp = run.dispatched()
+    sinks.write_batch(actions.archive_records(disp, run.routed), run.work, "archive", 0)
+    sinks.write_batch(_rule_errors(run), run.work, "rule_errors", 0)
+    return actions.rule_actions(disp, run.rules)
+
+
+def sink_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Archive the payload of every fired mongodb rule; a replay adds nothing."""
+    run = run_rules(spark, base)
+    rows = actions.archive_records(run.dispatched(), run.routed)
+    sinks.write_batch(rows, run.work, "archive", 0)
+    sinks.write_batch(rows, run.work, "archive", 0)
+    return sinks.read_table(spark, run.work, "archive").drop("batch_id")
+
+
+def rule_match_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per valid rule: messages matched, fired on and failed on."""
+    run = run_rules(spark, base)
+    matched = run.matches.groupBy("rule_id").agg(F.count(F.lit(1)).alias("matched"))
+    fired = run.fired.groupBy("rule_id").agg(F.count(F.lit(1)).alias("fired"))
+    failed = run.evaluation.failures.groupBy("rule_id").agg(F.countDistinct("msg_seq").alias("failed"))
+    valid = run.rules.where(F.col("valid")).select("rule_id", "project")
+    out = valid.join(matched, "rule_id", "left").join(fired, "rule_id", "left").join(failed, "rule_id", "left")
+    return out.select("rule_id", "project", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                              for c in ("matched", "fired", "failed")])
+
+
+def rule_fire_rates_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per project and UTC day: rule matches, how many fired, and the rate."""
+    run = run_rules(spark, base)
+    fired = run.fired.select("msg_seq", "rule_id", F.lit(1).alias("_f"))
+    pairs = run.matches.select("msg_seq", "rule_id", "project", F.to_date("arrived_at").alias("day"))
+    out = pairs.join(fired, ["msg_seq", "rule_id"], "left").groupBy("project", "day").agg(
+        F.count(F.lit(1)).alias("matched"), F.count("_f").alias("fired"))
+    return out.withColumn("rate", (F.col("fired") / F.col("matched")).cast("double"))
+
+
+def rule_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Rules saved more than once under different ids."""
+    configure(spark)
+    return rules.rule_duplicates(tables.read_table(spark, base, "message_rules"))
+
+
+def rule_store_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """The rule set after applying the edit log to the stored rules."""
+    configure(spark)
+    return rules.rule_store_upsert(tables.read_table(spark, base, "message_rules"),
+                                   tables.read_table(spark, base, "rule_edits"))
+
+
+def row_to_json(spark: SparkSession, base: str) -> DataFrame:
+    """Matched payloads typed by the rule's declared schema, serialized back to JSON."""
+    _, _, m = _rule_inputs(spark, base)
+    return rule_sql.typed_json(m.where(F.col("payload_schema").isNotNull()))
+
+
+def payload_schema_infer(spark: SparkSession, base: str) -> DataFrame:
+    """Payload fields and types inferred per schema-less rule from its matches."""
+    _, _, m = _rule_inputs(spark, base)
+    return rule_sql.infer_rule_schemas(m.where(F.col("payload_schema").isNull()))
+
+
+# ---- hourly rules --------------------------------------------------------
+
+def _time_rules(spark: SparkSession, base: str) -> DataFrame:
+    configure(spark)
+    return time_rules.scan_time_rules(tables.read_table(spark, base, "time_rules"))
+
+
+def feed_span(spark: SparkSession, base: str) -> tuple[str, str]:
+    """The whole UTC days the feed's arrivals cover, as [start, end)."""
+    row = tables.read_feed(spark, base).agg(
+        F.date_trunc("day", F.min("arrived_at")).alias("s"),
+        F.date_add(F.to_date(F.max("arrived_at")), 1).alias("e")).collect()[0]
+    return row["s"].strftime("%Y-%m-%d %H:%M:%S"), row["e"].strftime("%Y-%m-%d 00:00:00")
+
+
+def _ticks(spark: SparkSession, base: str) -> DataFrame:
+    start, end = feed_span(spark, base)
+    return time_rules.ticks(spark, start, end, LOCAL_ZONE)
+
+
+def scan_time_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly rules with the hour of day their bucket names."""
+    return _time_rules(spark, base)
+
+
+def hour_slot(spark: SparkSession, base: str) -> DataFrame:
+    """Each record's local arrival hour and its bucket word."""
+    configure(spark)
+    return time_rules.hour_slot(tables.source_messages(tables.read_feed(spark, base)), LOCAL_ZONE)
+
+
+def time_rules_due(spark: SparkSession, base: str) -> DataFrame:
+    """Which hourly rules are due at each local hour of the feed's span."""
+    return time_rules.time_rules_due(_time_rules(spark, base), _ticks(spark, base))
+
+
+def action_timed_publish(spark: SparkSession, base: str) -> DataFrame:
+    """The message each hourly mqtt rule publishes."""
+    return time_rules.action_timed_publish(_time_rules(spark, base))
+
+
+def time_rule_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Every hourly rule fired once per local hour of the span, written to the outbox."""
+    tr = _time_rules(spark, base)
+    pub = time_rules.time_rule_publish(time_rules.time_rules_due(tr, _ticks(spark, base)),
+                                       time_rules.action_timed_publish(tr))
+    root = work_dir(spark, "time-rules")
+    rows = engine.with_action_id(engine.outbox_rows(None, None, None, pub))
+    sinks.write_batch(rows, root, "outbox", 0)
+    back = sinks.read_table(spark, root, "outbox")
+    return back.select(F.col("rule_id").alias("time_rule_id"), "tick", "destination", "body")
+
+
+def time_rule_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly rules due, and those publishing, in each hour of the day."""
+    return time_rules.time_rule_counts(spark, _time_rules(spark, base))
+
+
+# ---- reports ---------------------------------------------------------------
+
+def route_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Messages per route in each UTC hour of arrival."""
+    return stats.route_counts_hourly(_routed(spark, base))
+
+
+def redelivery_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Records delivered more than once, per broker partition."""
+    configure(spark)
+    return stats.redelivery_duplicates(tables.read_feed(spark, base))
+
+
+def producer_retries(spark: SparkSession, base: str) -> DataFrame:
+    """Messages repeating an earlier body within a minute."""
+    configure(spark)
+    return stats.producer_retries(tables.source_messages(tables.read_feed(spark, base)))
+
+
+def late_device_time(spark: SparkSession, base: str) -> DataFrame:
+    """Readings whose device time lags arrival by more than an hour."""
+    return stats.late_device_time(_routed(spark, base))
+
+
+def device_last_seen(spark: SparkSession, base: str) -> DataFrame:
+    """Each device's last arrival, message count and last route."""
+    return stats.device_last_seen(_routed(spark, base))
+
+
+def silent_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Stored devices that sent nothing during the feed."""
+    return stats.silent_devices(_routed(spark, base), _snapshot(spark, base))
+
+
+def hot_device_skew(spark: SparkSession, base: str) -> DataFrame:
+    """The ten busiest devices and their share of traffic."""
+    return stats.hot_device_skew(_routed(spark, base))
+
+
+def alert_counts_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts per project, device and day."""
+    return stats.alert_counts_daily(routing.alert_records(_routed(spark, base)))
+
+
+def project_traffic_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Each project's daily messages, devices, alerts, updates and requests."""
+    return stats.project_traffic_daily(_routed(spark, base))
+
+
+def approx_devices_per_project(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct active devices per project and day."""
+    return stats.approx_devices_per_project(_routed(spark, base))
+
+
+def approx_reading_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated quantiles of each device type's main reading."""
+    return stats.approx_reading_quantiles(_routed(spark, base))
+
+
+def approx_top_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Devices sending more than one percent of messages."""
+    return stats.approx_top_devices(_routed(spark, base))
+
+
+def payload_field_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Payload field presence, nulls and JSON kinds per device type."""
+    return stats.payload_field_profile(_routed(spark, base))
+
+
+def unwrap_json_field(spark: SparkSession, base: str) -> DataFrame:
+    """Values of stored documents extracted by JSON path."""
+    configure(spark)
+
+    st = tables.read_table(spark, base, "device_state")
+    tr = tables.read_table(spark, base, "time_rules")
+    sv = J.parse(F.col("state"))
+    first = F.when(F.to_json(sv).startswith("["), F.to_json(J.get(sv, "$[0]")))
+    states = st.select(F.lit("state").alias("kind"), F.col("doc_id").alias("id"), first.alias("value"))
+    msgs = tr.select(F.lit("time_rule").alias("kind"), F.col("time_rule_id").cast("string").alias("id"),
+                     J.unwrap(J.parse(F.col("message"))).alias("value"))
+    return states.unionByName(msgs)
+
+
+# ---- sinks and the whole engine -------------------------------------------
+
+def quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Records the engine cannot use, with the reason; also written to the rejects table."""
+    configure(spark)
+    rej = routing.quarantine(routing.routed_with_body(tables.read_feed(spark, base)))
+    root = work_dir(spark, "quarantine")
+    sinks.write_batch(rej, root, "rejects", 0)
+    return sinks.read_table(spark, root, "rejects").drop("batch_id")
+
+
+def ingest_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Decode and route the feed; store usable messages and quarantine the rest.
+
+    Writing is idempotent: a rerun replaces the same batch."""
+    configure(spark)
+    routed_body = routing.routed_with_body(tables.read_feed(spark, base))
+    root = work_dir(spark, "ingest")
+    for _ in range(2):
+        sinks.write_batch(routing.usable_messages(routed_body.drop("body")), root, "messages", 0)
+        sinks.write_batch(routing.quarantine(routed_body), root, "rejects", 0)
+    return sinks.read_table(spark, root, "messages").select(*routing.ROUTE_COLUMNS)
+
+
+def sink_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alert records appended to the per-project log; a replay adds nothing."""
+    alerts = routing.alert_records(_routed(spark, base))
+    root = work_dir(spark, "alerts")
+    sinks.write_batch(alerts, root, "alerts", 0)
+    sinks.write_batch(alerts, root, "alerts", 0)
+    return sinks.read_table(spark, root, "alerts").select(
+        "project", "msg_seq", "arrived_at", "device_name", "message")
+
+
+def sink_state(spark: SparkSession, base: str) -> DataFrame:
+    """The merged state written back as stored documents; rewriting is idempotent."""
+    docs = state.state_documents(state.device_state_merge(_routed(spark, base), _snapshot(spark, base)))
+    root = work_dir(spark, "state")
+    sinks.write_batch(docs, root, "state", 0)
+    sinks.write_batch(docs, root, "state", 0)
+    return sinks.read_table(spark, root, "state").select("doc_id", "project", "thing_type", "epoch_s", "state")
+
+
+def backfill(spark: SparkSession, base: str) -> tuple[DataFrame, str, DataFrame]:
+    """Run the whole engine once over the full feed. Returns the outbox as
+    read back, the folder holding every sink table, and the routed feed."""
+    configure(spark)
+    root = work_dir(spark, "engine")
+    records = tables.source_messages(tables.read_feed(spark, base))
+    out = engine.process_batch(
+        spark, records, _snapshot(spark, base),
+        rules.scan_rules(tables.read_table(spark, base, "message_rules")),
+        _time_rules(spark, base), _ticks(spark, base), root, 0, f"{root}/_work")
+    return out.outbox, root, out.routed
+
+
+def rules_engine_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Every outgoing message of one batch run of the whole engine."""
+    outbox, _, _ = backfill(spark, base)
+    return outbox.select(*engine.OUTBOX_COLUMNS)
+
+
+def sink_outbox(spark: SparkSession, base: str) -> DataFrame:
+    """The outbox as written, with stable action ids."""
+    outbox, _, _ = backfill(spark, base)
+    return outbox.select(*engine.OUTBOX_COLUMNS, "action_id")
+
+
+def outbox_channel_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Outgoing messages per source, channel and project."""
+    outbox, _, routed = backfill(spark, base)
+    proj = routed.select("msg_seq", "project")
+    return outbox.join(proj, "msg_seq", "left").groupBy("source", "channel", "project").agg(
+        F.count(F.lit(1)).alias("rows"))
