@@ -69,6 +69,15 @@ def simple_parts(query: str) -> tuple[str, str | None] | None:
     return m.group("list"), m.group("cond")
 
 
+_RISKY = re.compile(r"\b(intersect|except|minus)\b", re.IGNORECASE)
+
+
+def may_fail_at_run_time(query: str) -> bool:
+    """Shapes whose per-message plan can analyse yet fail when run: a nested
+    SELECT (scalar or correlated subqueries) or a set operation."""
+    return len(re.findall(r"\bselect\b", query, re.I)) > 1 or bool(_RISKY.search(query))
+
+
 def expands_star(query: str) -> bool:
     return bool(_STAR.search(query))
 
@@ -148,15 +157,18 @@ def _prune(fields: list[tuple[str, str]], query: str) -> list[tuple[str, str]]:
     return [(n, t) for n, t in fields if n.lower() in words or n.lower() in quoted]
 
 
-def plan_groups(matches: DataFrame) -> tuple[list[Group], DataFrame]:
+def plan_groups(pairs: DataFrame) -> tuple[list[Group], DataFrame]:
     """Assign each matched pair to an evaluation group.
 
-    Collects only distinct (rule, schema) and (rule, payload shape) keys, a
-    set bounded by the rule store and the variety of payload shapes, never by
-    the number of messages. Returns the groups and the pairs tagged with `gid`.
+    `pairs` holds msg_seq, rule_id, payload, query, payload_schema and
+    `_fields` (the payload's field types, for rules without a schema).
+    Collects only distinct (rule, query, schema) and (rule, query, payload
+    shape) keys, a set bounded by the rule store and the variety of payload
+    shapes, never by the number of messages. Returns the groups and the pairs
+    tagged with `gid`.
     """
-    declared = matches.where(F.col("payload_schema").isNotNull())
-    inferred = matches.where(F.col("payload_schema").isNull()).withColumn("_fields", payload_fields(F.col("payload")))
+    declared = pairs.where(F.col("payload_schema").isNotNull())
+    inferred = pairs.where(F.col("payload_schema").isNull())
 
     dkeys = declared.select("rule_id", "query", "payload_schema").distinct().collect()
     ikeys = inferred.select("rule_id", "query", "_fields").distinct().collect()
@@ -172,22 +184,22 @@ def plan_groups(matches: DataFrame) -> tuple[list[Group], DataFrame]:
 
     for r in dkeys:
         g = group_for(r["query"], r["payload_schema"], True)
-        dmap.append((r["rule_id"], g.gid))
+        dmap.append((r["rule_id"], r["query"], r["payload_schema"], g.gid))
     for r in ikeys:
         fields = [(f["name"], f["type"]) for f in (r["_fields"] or [])]
         g = group_for(r["query"], _ddl(_prune(fields, r["query"])), False)
-        imap.append((r["rule_id"], [f"{n}:{t}" for n, t in fields], g.gid))
+        imap.append((r["rule_id"], r["query"], [f"{n}:{t}" for n, t in fields], g.gid))
 
-    spark = matches.sparkSession
+    spark = pairs.sparkSession
     parts = []
     if dmap:
-        dm = spark.createDataFrame(dmap, "rule_id BIGINT, gid INT")
-        parts.append(declared.join(F.broadcast(dm), "rule_id"))
+        dm = spark.createDataFrame(dmap, "rule_id BIGINT, query STRING, payload_schema STRING, gid INT")
+        parts.append(declared.join(F.broadcast(dm), ["rule_id", "query", "payload_schema"]))
     if imap:
-        im = spark.createDataFrame(imap, "rule_id BIGINT, _shape ARRAY<STRING>, gid INT")
+        im = spark.createDataFrame(imap, "rule_id BIGINT, query STRING, _shape ARRAY<STRING>, gid INT")
         shape = F.transform(F.col("_fields"), lambda f: F.concat(f["name"], F.lit(":"), f["type"]))
         tagged = inferred.withColumn("_shape", F.coalesce(shape, F.array().cast("array<string>")))
-        parts.append(tagged.join(F.broadcast(im), ["rule_id", "_shape"]).drop("_shape", "_fields"))
+        parts.append(tagged.join(F.broadcast(im), ["rule_id", "query", "_shape"]))
     cols = ["msg_seq", "rule_id", "payload", "gid"]
     if not parts:
         return [], spark.createDataFrame([], "msg_seq BIGINT, rule_id BIGINT, payload STRING, gid INT")
@@ -375,7 +387,12 @@ def evaluate(spark: SparkSession, matches: DataFrame, work: str, with_counts: bo
     written there too and returned as read back.
     """
     token = uuid.uuid4().hex[:8]
-    groups, tagged = plan_groups(matches)
+    pairs_path = f"{work}/matched_pairs"
+    matches.select(
+        "msg_seq", "rule_id", "payload", "query", "payload_schema",
+        F.when(F.col("payload_schema").isNull(), payload_fields(F.col("payload"))).alias("_fields"),
+    ).write.mode("overwrite").parquet(pairs_path)
+    groups, tagged = plan_groups(spark.read.parquet(pairs_path))
     tagged_path = f"{work}/rule_pairs"
     tagged.write.mode("overwrite").partitionBy("gid").parquet(tagged_path)
     source = spark.read.parquet(tagged_path)
@@ -388,7 +405,7 @@ def evaluate(spark: SparkSession, matches: DataFrame, work: str, with_counts: bo
     if built:
         sample = source.groupBy("gid").agg(F.min_by(F.struct("msg_seq", "rule_id", "payload"), "msg_seq").alias("s"))
         sample = sample.select("s.*", "gid")
-        general = [(g, df) for g, df in built if g.form != "simple"]
+        general = [(g, df) for g, df in built if g.form != "simple" and may_fail_at_run_time(g.query)]
         _probe(spark, general, sample, token, with_counts)
         rebuilt = []
         for g, df in built:

@@ -33,7 +33,7 @@ PARTITIONS = {
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     """Write one batch of a sink table; rewriting a batch replaces it."""
-    cols = ["batch_id", *PARTITIONS[table]]
+    cols = ["batch_id", *PARTITIONS.get(table, [])]
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")

@@ -54,6 +54,43 @@ def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "feed")
 
 
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     recursive: bool = False) -> DataFrame:
+    """The broker feed as a stream of Parquet files in the feed layout.
+
+    New files are picked up in the order they appear; `max_files_per_trigger`
+    bounds the size of a micro-batch.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.parquet(path)
+
+
+def read_kafka_feed(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """The broker feed read from Kafka, mapped to the feed layout.
+
+    `options` are the Kafka source options (`kafka.bootstrap.servers`,
+    `subscribe`, ...). A record is identified by (partition, offset), so
+    `msg_seq` packs both into one number; `arrived_at` is the broker
+    timestamp. Needs the Spark Kafka connector on the classpath.
+    """
+    reader = spark.readStream.format("kafka")
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    raw = reader.load()
+    return raw.select(
+        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_seq"),
+        F.col("partition").cast("int").alias("src_partition"),
+        F.col("offset").cast("long").alias("src_offset"),
+        F.col("timestamp").cast("timestamp").alias("arrived_at"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("body"),
+    )
+
+
 def source_messages(feed: DataFrame) -> DataFrame:
     """The engine's raw input: one row per broker record.
 
