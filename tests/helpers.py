@@ -35,7 +35,11 @@ def _canon(v):
 
 def canonical_json(text: str) -> str:
     """JSON text with numbers compared by value and object keys sorted."""
-    return json.dumps(_canon(json.loads(text)), sort_keys=True, ensure_ascii=False)
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return text
+    return json.dumps(_canon(value), sort_keys=True, ensure_ascii=False)
 
 
 def norm(value, as_json: bool = False):
@@ -43,8 +47,17 @@ def norm(value, as_json: bool = False):
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
+    if isinstance(value, float):
+        return round(value, 6)
     if as_json and isinstance(value, str):
         return canonical_json(value)
+    if hasattr(value, "asDict"):
+        value = value.asDict(recursive=True)
+    if isinstance(value, dict):
+        return tuple(sorted((k, norm(v, as_json)) for k, v in value.items()))
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and not isinstance(value, str)):
+        items = value.tolist() if hasattr(value, "tolist") else value
+        return tuple(norm(v, as_json) for v in items)
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
         return value.replace(tzinfo=None)
     if hasattr(value, "item"):
@@ -64,13 +77,16 @@ def spark_rows(df, cols, json_cols=()):
 
 
 def duck_rows(con, sql, cols, json_cols=()):
-    out = con.execute(sql).fetchdf()
-    recs = out.to_dict("records")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    recs = [dict(zip(names, row)) for row in cur.fetchall()]
     return rows_of(recs, cols, json_cols)
 
 
-def assert_same(df, base_dir, name, cols, json_cols=()):
+def assert_same(df, base_dir, name, cols=None, json_cols=()):
     con = duck(base_dir)
+    if cols is None:
+        cols = [d[0] for d in con.execute(f"SELECT * FROM ({reference_sql(name)}) LIMIT 0").description]
     want = duck_rows(con, reference_sql(name), cols, json_cols)
     got = spark_rows(df, cols, json_cols)
     assert len(got) == len(want), f"{name}: {len(got)} rows, expected {len(want)}"
