@@ -60,7 +60,7 @@ def action_email(dispatched: DataFrame) -> DataFrame:
 def header_count():
     """The rule's `number` field as an integer when it is a decimal integer."""
     n = F.regexp_replace(param("number"), r"^\s+|\s+$", "")
-    return F.when(n.rlike(r"^[0-9]+$"), F.coalesce(n.cast("decimal(38,0)"), F.lit(10 ** 37).cast("decimal(38,0)")))
+    return F.when(n.rlike(r"^[0-9]+$"), F.coalesce(n.cast("decimal(38,0)"), F.lit(str(10 ** 37)).cast("decimal(38,0)")))
 
 
 def action_http_headers(rules: DataFrame) -> DataFrame:

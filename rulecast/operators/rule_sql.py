@@ -513,3 +513,27 @@ def infer_rule_schemas(matches: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return agg.select("rule_id", "field", typ.alias("type"), F.col("present").cast("bigint"))
+
+
+def merged_payload_schema(payloads: DataFrame, col: str = "payload") -> str:
+    """DDL of one schema covering every payload: the union of their fields,
+    conflicting kinds widened to STRING, fractions and whole numbers mixed to
+    DOUBLE. Merged by an aggregate over all rows; only the one resulting
+    schema reaches the driver."""
+    row = payloads.agg(F.schema_of_variant_agg(F.try_parse_json(F.col(col))).alias("s")).first()
+    text = row["s"] if row is not None else None
+    if not text or not text.startswith("OBJECT<"):
+        return ""
+    ddl = text.replace("OBJECT<", "STRUCT<", 1)
+    ddl = re.sub(r"DECIMAL\(\d+,\d+\)", "DOUBLE", ddl)
+    ddl = re.sub(r"\bFLOAT\b", "DOUBLE", ddl)
+    ddl = re.sub(r"\b(VOID|VARIANT)\b", "STRING", ddl)
+    return ddl.replace("OBJECT<", "STRUCT<")
+
+
+def typed_payloads(payloads: DataFrame, col: str = "payload") -> DataFrame:
+    """Payloads as a typed struct column `data` under the merged schema."""
+    ddl = merged_payload_schema(payloads, col)
+    if not ddl:
+        return payloads.withColumn("data", F.lit(None).cast("struct<>"))
+    return payloads.withColumn("data", F.from_json(F.col(col), ddl))

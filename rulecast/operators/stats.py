@@ -176,3 +176,21 @@ def payload_field_profile(routed: DataFrame) -> DataFrame:
         F.count(F.when(t.startswith("OBJECT"), 1)).alias("objects"),
         F.count(F.when(t.startswith("ARRAY"), 1)).alias("arrays"),
     )
+
+
+def activity_counts(routed: DataFrame, matches: DataFrame, due: DataFrame) -> DataFrame:
+    """Per UTC hour: messages received, rule matches and hourly rules due.
+
+    Three partial aggregates on a small key (the hour), joined so an hour
+    with only one kind of activity keeps zeros for the others.
+    """
+    hour = "hour_start"
+    msgs = routed.groupBy(F.date_trunc("hour", "arrived_at").alias(hour)).agg(
+        F.count(F.lit(1)).alias("messages"))
+    pairs = matches.groupBy(F.date_trunc("hour", "arrived_at").alias(hour)).agg(
+        F.count(F.lit(1)).alias("rule_matches"))
+    timed = due.groupBy(F.date_trunc("hour", "tick").alias(hour)).agg(
+        F.count(F.lit(1)).alias("time_rules_due"))
+    out = msgs.join(pairs, hour, "full").join(timed, hour, "full")
+    return out.select(hour, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                              for c in ("messages", "rule_matches", "time_rules_due")])

@@ -324,6 +324,12 @@ def row_to_json(spark: SparkSession, base: str) -> DataFrame:
     return rule_sql.typed_json(m.where(F.col("payload_schema").isNotNull()))
 
 
+def source_json_infer(spark: SparkSession, base: str) -> DataFrame:
+    """Rule-eligible payloads typed under one schema merged across all of them."""
+    msgs = routing.filter_rule_inputs(_routed(spark, base)).select("msg_seq", "project", "payload")
+    return rule_sql.typed_payloads(msgs).select("msg_seq", "project", "data")
+
+
 def payload_schema_infer(spark: SparkSession, base: str) -> DataFrame:
     """Payload fields and types inferred per schema-less rule from its matches."""
     _, _, m = _rule_inputs(spark, base)
@@ -395,6 +401,13 @@ def route_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
     return stats.route_counts_hourly(_routed(spark, base))
 
 
+def activity_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Messages, rule matches and due hourly rules per UTC hour."""
+    routed, _, matches = _rule_inputs(spark, base)
+    due = time_rules.time_rules_due(_time_rules(spark, base), _ticks(spark, base))
+    return stats.activity_counts(routed, matches, due)
+
+
 def redelivery_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Records delivered more than once, per broker partition."""
     configure(spark)
