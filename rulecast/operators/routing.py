@@ -84,14 +84,24 @@ def decode(records: DataFrame, body: str = "raw") -> DataFrame:
     return decoded.withColumn("payload", F.when(keep_payload, F.col("payload"))).drop("_first")
 
 
+def _records(feed: DataFrame) -> DataFrame:
+    return feed.select("msg_seq", "arrived_at", F.col("body").alias("raw"))
+
+
 def route_messages(feed: DataFrame) -> DataFrame:
-    """One routed row per distinct broker record (see module doc)."""
-    return decode(source_messages(feed)).select(*ROUTE_COLUMNS)
+    """One routed row per distinct broker record (see module doc).
+
+    Records are decoded before redelivered copies are dropped. The decoding
+    then runs once per row in a projection, and a later filter on the route
+    stays above the de-duplication instead of being pushed down into the
+    decoding, where Spark would re-evaluate the JSON parse inside the filter.
+    """
+    return decode(_records(feed)).select(*ROUTE_COLUMNS).dropDuplicates(["msg_seq"])
 
 
 def routed_with_body(feed: DataFrame) -> DataFrame:
     """Routed rows that also keep the raw body, for quarantine and ingestion."""
-    return decode(source_messages(feed)).select(*ROUTE_COLUMNS, F.col("raw").alias("body"))
+    return decode(_records(feed)).select(*ROUTE_COLUMNS, F.col("raw").alias("body")).dropDuplicates(["msg_seq"])
 
 
 def filter_valid_json(feed: DataFrame) -> DataFrame:

@@ -405,8 +405,20 @@ def evaluate(spark: SparkSession, matches: DataFrame, work: str, with_counts: bo
     if built:
         sample = source.groupBy("gid").agg(F.min_by(F.struct("msg_seq", "rule_id", "payload"), "msg_seq").alias("s"))
         sample = sample.select("s.*", "gid")
-        general = [(g, df) for g, df in built if g.form != "simple" and may_fail_at_run_time(g.query)]
-        _probe(spark, general, sample, token, with_counts)
+        # A per-message plan fails at run time because of the query's shape,
+        # not the payload's types, so one group per distinct query is probed
+        # and its outcome applies to the query's other groups.
+        risky = [(g, df) for g, df in built if g.form != "simple" and may_fail_at_run_time(g.query)]
+        first_of: dict[str, Group] = {}
+        for g, _ in risky:
+            first_of.setdefault(g.query, g)
+        probed = [(g, df) for g, df in risky if first_of[g.query] is g]
+        _probe(spark, probed, sample, token, with_counts)
+        for g, _ in risky:
+            rep = first_of[g.query]
+            if rep is not g:
+                g.form = rep.form if rep.form == "filtered" else g.form
+                g.error = rep.error
         rebuilt = []
         for g, df in built:
             if g.form == "filtered" and g.error is None:

@@ -85,8 +85,8 @@ def process_batch(spark: SparkSession, records: DataFrame, snapshot: DataFrame,
     decoded = routing.decode(records)
     routed_body = decoded.select(*routing.ROUTE_COLUMNS, F.col("raw").alias("body"))
     routed_path = f"{work}/routed"
-    routed_body.write.mode("overwrite").parquet(routed_path)
-    routed_body = spark.read.parquet(routed_path)
+    routed_body.write.mode("overwrite").partitionBy("route").parquet(routed_path)
+    routed_body = spark.read.parquet(routed_path).select(*routing.ROUTE_COLUMNS, "body")
     routed = routed_body.drop("body")
 
     sinks.write_batch(routing.quarantine(routed_body), root, "rejects", batch_id)

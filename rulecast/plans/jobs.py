@@ -30,6 +30,15 @@ def _routed(spark: SparkSession, base: str) -> DataFrame:
     return routing.route_messages(tables.read_feed(spark, base))
 
 
+def _routed_table(spark: SparkSession, base: str) -> DataFrame:
+    """The routed feed written once under the checkpoint folder, partitioned by
+    route, for jobs that read it several times: each read then prunes to the
+    routes and columns it needs instead of decoding the feed again."""
+    path = work_dir(spark, "routed")
+    _routed(spark, base).write.partitionBy("route").parquet(path)
+    return spark.read.parquet(path).select(*routing.ROUTE_COLUMNS)
+
+
 def _snapshot(spark: SparkSession, base: str) -> DataFrame:
     return state.scan_state(tables.read_table(spark, base, "device_state"))
 
@@ -106,12 +115,12 @@ def latest_state(spark: SparkSession, base: str) -> DataFrame:
 
 def state_lookup_device(spark: SparkSession, base: str) -> DataFrame:
     """Single-device requests answered with the state as of the request."""
-    return state.state_lookup_device(_routed(spark, base), _snapshot(spark, base))
+    return state.state_lookup_device(_routed_table(spark, base), _snapshot(spark, base))
 
 
 def state_lookup_type(spark: SparkSession, base: str) -> DataFrame:
     """Type-wide requests answered once per device holding state by then."""
-    return state.state_lookup_type(_routed(spark, base), _snapshot(spark, base))
+    return state.state_lookup_type(_routed_table(spark, base), _snapshot(spark, base))
 
 
 def state_echo(spark: SparkSession, base: str) -> DataFrame:
@@ -121,32 +130,32 @@ def state_echo(spark: SparkSession, base: str) -> DataFrame:
 
 def state_reply_job(spark: SparkSession, base: str) -> DataFrame:
     """All state replies: device lookups, type-wide lookups and echoes."""
-    return state.state_replies(_routed(spark, base), _snapshot(spark, base))
+    return state.state_replies(_routed_table(spark, base), _snapshot(spark, base))
 
 
 def device_state_merge(spark: SparkSession, base: str) -> DataFrame:
     """The next state snapshot: stored state with the feed's updates merged in."""
-    return state.device_state_merge(_routed(spark, base), _snapshot(spark, base))
+    return state.device_state_merge(_routed_table(spark, base), _snapshot(spark, base))
 
 
 def reply_topic(spark: SparkSession, base: str) -> DataFrame:
     """The reply topic of every device holding state at the end of the feed."""
-    return state.reply_topics(_routed(spark, base), _snapshot(spark, base))
+    return state.reply_topics(_routed_table(spark, base), _snapshot(spark, base))
 
 
 def state_history(spark: SparkSession, base: str) -> DataFrame:
     """Every state version of every device with its validity interval."""
-    return state.state_history(_routed(spark, base), _snapshot(spark, base))
+    return state.state_history(_routed_table(spark, base), _snapshot(spark, base))
 
 
 def unanswered_requests(spark: SparkSession, base: str) -> DataFrame:
     """Single-device requests that found no state."""
-    return state.unanswered_requests(_routed(spark, base), _snapshot(spark, base))
+    return state.unanswered_requests(_routed_table(spark, base), _snapshot(spark, base))
 
 
 def type_reply_fanout(spark: SparkSession, base: str) -> DataFrame:
     """Number of replies each type-wide request produces."""
-    return state.type_reply_fanout(_routed(spark, base), _snapshot(spark, base))
+    return state.type_reply_fanout(_routed_table(spark, base), _snapshot(spark, base))
 
 
 # ---- message rules -------------------------------------------------------
