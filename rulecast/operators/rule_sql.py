@@ -57,8 +57,10 @@ _NOT_SIMPLE = re.compile(
     r"json_tuple|variant_explode|variant_explode_outer)\s*\(",
     re.IGNORECASE,
 )
+_SELECT_ALL = re.compile(r"^\s*select\s+\*\s+from\s+message\s*;?\s*$", re.IGNORECASE)
 _STAR = re.compile(r"(^|[\s,(.])\*\s*($|[\s,)])")
-_LIST_STAR = re.compile(r"(^|,)\s*(\w+\s*\.\s*)?\*\s*(,|$)")
+_LIST_SELECT_ALL = re.compile(r"^\s*select\s+\*\s+from\s+message\s*;?\s*$", re.IGNORECASE)
+_STAR = re.compile(r"(^|,)\s*(\w+\s*\.\s*)?\*\s*(,|$)")
 
 
 def simple_parts(query: str) -> tuple[str, str | None] | None:
@@ -147,6 +149,7 @@ class Group:
     form: str = ""
     error: str | None = None
     members: list = field(default_factory=list)
+    whole_payload: bool = False
 
 
 def _prune(fields: list[tuple[str, str]], query: str) -> list[tuple[str, str]]:
@@ -187,7 +190,14 @@ def plan_groups(pairs: DataFrame) -> tuple[list[Group], DataFrame]:
         dmap.append((r["rule_id"], r["query"], r["payload_schema"], g.gid))
     for r in ikeys:
         fields = [(f["name"], f["type"]) for f in (r["_fields"] or [])]
-        g = group_for(r["query"], _ddl(_prune(fields, r["query"])), False)
+        if _SELECT_ALL.match(r["query"]) and not any("ARRAY<" in t for _, t in fields):
+            # `SELECT * FROM message` over a payload without arrays returns the
+            # payload itself: every field typed from its own value serializes
+            # back to the same JSON value, so all such shapes share one group.
+            g = group_for(r["query"], "*", False)
+            g.whole_payload = True
+        else:
+            g = group_for(r["query"], _ddl(_prune(fields, r["query"])), False)
         imap.append((r["rule_id"], r["query"], [f"{n}:{t}" for n, t in fields], g.gid))
 
     spark = pairs.sparkSession
@@ -304,6 +314,11 @@ def _build(spark: SparkSession, source: DataFrame, g: Group, with_counts: bool,
     if g.query is None:
         g.error = "no query"
         return None
+    if g.whole_payload:
+        g.form = "simple"
+        return source.where(F.col("gid") == g.gid).select(
+            "msg_seq", "rule_id", F.lit(1).cast("bigint").alias("n_rows"),
+            F.to_json(F.try_parse_json(F.col("payload"))).alias("result"), F.lit("simple").alias("form"))
     try:
         inp = _group_input(spark, source, g)
     except Exception as e:
