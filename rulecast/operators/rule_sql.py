@@ -59,8 +59,6 @@ _NOT_SIMPLE = re.compile(
 )
 _SELECT_ALL = re.compile(r"^\s*select\s+\*\s+from\s+message\s*;?\s*$", re.IGNORECASE)
 _STAR = re.compile(r"(^|[\s,(.])\*\s*($|[\s,)])")
-_LIST_SELECT_ALL = re.compile(r"^\s*select\s+\*\s+from\s+message\s*;?\s*$", re.IGNORECASE)
-_STAR = re.compile(r"(^|,)\s*(\w+\s*\.\s*)?\*\s*(,|$)")
 
 
 def simple_parts(query: str) -> tuple[str, str | None] | None:
@@ -109,6 +107,18 @@ def payload_fields(payload: Column) -> Column:
     )
 
 
+def fields_read_by(fields: Column, query: Column) -> Column:
+    """The fields a query can read: all of them when it expands `*`, else those
+    whose name (case-insensitive) occurs in the query as a word or a quoted
+    name. Payloads that differ only in other fields then share a group."""
+    words = F.transform(F.regexp_extract_all(query, F.lit(r"([A-Za-z_][A-Za-z0-9_]*)"), 1), lambda w: F.lower(w))
+    quoted = F.transform(F.regexp_extract_all(query, F.lit(r"`((?:[^`]|``)+)`"), 1), lambda w: F.lower(w))
+    star = query.rlike(_STAR.pattern)
+    read = F.filter(fields, lambda f: F.array_contains(words, F.lower(f["name"]))
+                    | F.array_contains(quoted, F.lower(f["name"])))
+    return F.when(star, fields).otherwise(read)
+
+
 def _ddl(fields: list[tuple[str, str]]) -> str:
     return ", ".join(f"{quote(n)} {t}" for n, t in fields)
 
@@ -164,7 +174,8 @@ def plan_groups(pairs: DataFrame) -> tuple[list[Group], DataFrame]:
     """Assign each matched pair to an evaluation group.
 
     `pairs` holds msg_seq, rule_id, payload, query, payload_schema and
-    `_fields` (the payload's field types, for rules without a schema).
+    `_fields` (the types of the payload fields the query can read, for rules
+    without a schema).
     Collects only distinct (rule, query, schema) and (rule, query, payload
     shape) keys, a set bounded by the rule store and the variety of payload
     shapes, never by the number of messages. Returns the groups and the pairs
@@ -405,7 +416,8 @@ def evaluate(spark: SparkSession, matches: DataFrame, work: str, with_counts: bo
     pairs_path = f"{work}/matched_pairs"
     matches.select(
         "msg_seq", "rule_id", "payload", "query", "payload_schema",
-        F.when(F.col("payload_schema").isNull(), payload_fields(F.col("payload"))).alias("_fields"),
+        F.when(F.col("payload_schema").isNull(),
+               fields_read_by(payload_fields(F.col("payload")), F.col("query"))).alias("_fields"),
     ).write.mode("overwrite").parquet(pairs_path)
     groups, tagged = plan_groups(spark.read.parquet(pairs_path))
     tagged_path = f"{work}/rule_pairs"

@@ -41,9 +41,10 @@ def test_per_message_equivalence(spark, tmp_path, sf0001):
     ev = rule_sql.evaluate(spark, m, str(tmp_path / "eval"), with_counts=True)
     res = {(r["msg_seq"], r["rule_id"]): r for r in ev.results.collect()}
     failed = {(r["msg_seq"], r["rule_id"]) for r in ev.failures.collect()}
-    # Up to three pairs of every rule, chosen by message id.
-    w = Window.partitionBy("rule_id").orderBy("msg_seq")
-    sample = m.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= 3).select(
+    # Up to two pairs of every rule and payload shape, chosen by message id.
+    shape = F.to_json(rule_sql.payload_fields(F.col("payload")))
+    w = Window.partitionBy("rule_id", shape).orderBy("msg_seq")
+    sample = m.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= 2).select(
         "msg_seq", "rule_id", "payload", "query", "payload_schema").collect()
     checked = 0
     for r in sample:
@@ -69,3 +70,13 @@ def test_per_message_equivalence(spark, tmp_path, sf0001):
             assert canonical_json(got["result"]) == canonical_json(want[1]), (r["query"], got["result"], want[1])
         checked += 1
     assert checked > 50
+
+
+def test_star_and_simple_shapes():
+    assert rule_sql.expands_star("SELECT * FROM message")
+    assert rule_sql.expands_star("select m.* from message m where x > 1")
+    assert rule_sql.expands_star("SELECT count(*) FROM message")
+    assert rule_sql.simple_parts("SELECT a, b FROM message WHERE a > 1") == ("a, b", "a > 1")
+    assert rule_sql.simple_parts("select count(*) from message group by a") is None
+    assert rule_sql.simple_parts("SELECT a FROM message ORDER BY a LIMIT 1") is None
+    assert rule_sql.simple_parts("SELECT a FROM (SELECT a FROM message)") is None
