@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulecast.llm.exact_dedup import exact_duplicates
+from rulecast.llm.jaccard import near_duplicates
 from rulecast.llm.language import fit_language_model, identify_languages
+from rulecast.llm.lines import drop_repeated_lines
 from rulecast.llm.mixing import mix_sources
+from rulecast.llm.neighbours import nearest_neighbours
 from rulecast.llm.packing import pack_documents
+from rulecast.llm.passages import remove_repeated_passages
 from rulecast.llm.quality import fit_quality_model, score_quality
+from rulecast.llm.secrets import KINDS, find_secrets, span_text
 from rulecast.llm.tables import held_out
 
 
@@ -65,3 +70,38 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"
     )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold secrets: known formats, and runs that look random."""
+    found = find_secrets(documents(spark, folder))
+    known = F.filter("spans", lambda s: s["kind"] < KINDS.index("random"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(span_text(known), 256).alias("base_sha256"),
+        span_text(F.col("spans")).alias("spans"),
+    )
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has."""
+    left = remove_repeated_passages(documents(spark, folder), length=50)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return near_duplicates(documents(spark, folder), shingle=3, percent=90)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without lines that an earlier line repeats or nearly repeats."""
+    return drop_repeated_lines(documents(spark, folder)).select("doc_id", "lines_removed", "text")

@@ -22,7 +22,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     small ones and shuffles (and splits hot keys of) the others.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
