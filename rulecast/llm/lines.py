@@ -19,8 +19,10 @@ from rulecast.llm.words import WHITE
 
 
 def line_parts(text: Column, longest: int) -> Column:
-    """The lines of a text with their line breaks; longer ones in parts."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^\\n]{{1,{longest}}}\\n?|\\n"), F.lit(0))
+    """The lines of a text, each with the line break before it; longer ones in parts."""
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line, i: F.when(i == 0, line).otherwise(F.concat(F.lit("\n"), line)))
+    parts = lambda line: F.regexp_extract_all(line, F.lit(f"(?s).{{1,{longest}}}"), F.lit(0))
+    return F.flatten(F.transform(lines, lambda line: F.when(F.length(line) <= longest, F.array(line)).otherwise(parts(line))))
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -50,12 +52,15 @@ def halves(words: Column) -> Column:
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
-    """Keys of lines (key, words, place) that are near a line with a smaller place."""
-    keyed = lines.select("key", F.explode(halves(F.col("words"))).alias("half"))
+    """Keys of lines (key, line, place) that are near a line with a smaller place."""
+    # Words as numbers: halves and variants hash them over and over.
+    codes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    keyed = lines.select("key", codes.alias("words")).select("key", F.explode(halves(F.col("words"))).alias("half"))
     short = F.xxhash64("key")
     shared = keyed.groupBy("half").agg(F.min(short).alias("low"), F.max(short).alias("high")).where("low < high")
     some = keyed.join(staged(shared.select("half"), "halves"), "half").select("key").distinct()
-    some = staged(lines.join(staged(some, "keys"), "key").select("key", "words", F.struct("place", "key").alias("line")), "near")
+    some = lines.join(staged(some, "keys"), "key").select("key", "line", "place")
+    some = staged(some.select("key", codes.alias("words"), F.struct("place", "key").alias("line")), "near")
 
     words, count = F.col("words"), F.size("words")
     without = lambda i: F.xxhash64(F.slice(words, F.lit(1), i), F.slice(words, i + 2, count))
@@ -114,15 +119,17 @@ def drop_repeated_lines(
         .withColumn("place", F.struct(F.col("id").isNull().alias("last"), "id", "of", "at"))
     )
     distinct = staged(lines.groupBy("key", "line").agg(F.min("place").alias("place"), F.count("*").alias("n")), "lines")
-    split = distinct.select("key", F.split("line", " ").alias("words"), "place").where(F.size("words") >= near_words)
-    near = staged(near_lines(split).withColumn("near", F.lit(True)), "dropped")
+    long = distinct.where(F.size(F.split("line", " ")) >= near_words).select("key", "line", "place")
+    near = staged(near_lines(long).withColumn("near", F.lit(True)), "dropped")
     judged = distinct.select("key", "n", F.col("place").alias("first")).join(near, "key", "left").where("n > 1 OR near")
     gone = lines.select("key", "place").join(staged(judged, "judged"), "key").where("near OR place != first")
     by_text = gone.groupBy("place.id", "place.of").agg(F.collect_set("place.at").alias("gone"))
     by_text = staged(by_text.withColumnsRenamed({"id": "gone_id", "of": "gone_of"}), "gone")
 
     stays = F.filter(line_parts(F.col("text"), longest), lambda _, i: ~F.array_contains("gone", i))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(stays, ""))
+    left = F.array_join(stays, "")
+    left = F.when(F.array_contains("gone", 0) & left.startswith("\n"), F.substr(left, F.lit(2))).otherwise(left)
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(left)
     columns = [text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]
     return read.join(by_text, (F.col("of") == F.col("gone_of")) & F.col("id").eqNullSafe(F.col("gone_id")), "left").select(
         *columns, F.coalesce(F.size("gone"), F.lit(0)).alias(removed_col)
