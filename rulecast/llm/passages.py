@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rulecast.llm.rarity import count_prints, slots
-from rulecast.llm.tables import map_texts, staged
+from rulecast.llm.tables import map_texts, may_be_in, staged
 from rulecast.llm.words import Words, mixed, run_prints, run_sums
 
 #: Words in the runs among which the minimiser is chosen.
 SHORT = 8
+#: Size of the table of minimiser frequencies that goes to every task: 16 MB.
+COUNT_BITS = 24
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -75,12 +77,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
         owner, key = owner[order], key[order]
         return key[np.append(True, (owner[1:] != owner[:-1]) | (key[1:] != key[:-1]))[: len(key)]]
 
-    counts = docs.sparkSession.sparkContext.broadcast(count_prints(read, minimisers))
+    counts = docs.sparkSession.sparkContext.broadcast(count_prints(read, minimisers, COUNT_BITS))
 
     def travel(batch: pa.RecordBatch, texts: list[str | None]) -> pa.RecordBatch:
         words = Words(texts)
         owner, first, last, key = window_runs(words, length)
-        shared = counts.value[slots(key)] > 1  # no other document has the rest
+        shared = counts.value[slots(key, COUNT_BITS)] > 1  # no other document has the rest
         owner, first, last, key = owner[shared], first[shared], last[shared], key[shared]
         ends = zip(words.begin[first].tolist(), words.end[last + length - 1].tolist())
         strings = [b" ".join(words.data[a:b].split()) for a, b in ends]
@@ -147,5 +149,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
             left.append(b" ".join(words).decode("utf-8", "surrogatepass"))
         return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes), pa.array(removed), pa.array(left, pa.string())], names=schema.names)
 
-    result = map_texts(read.join(staged(repeated, "repeated"), ["place", "of"], "left").select("id", "text", "windows"), remove, schema)
-    return result.withColumnRenamed("id", id_col)
+    repeated = staged(repeated, "repeated")
+    shortened = may_be_in(repeated, "place", "of")("place", "of")
+    some = read.where(shortened).join(repeated, ["place", "of"], "left").select("id", "text", "windows")
+    whole = read.where(~shortened).select("id", "text", F.lit(None).cast("array<long>").alias("windows"))
+    return map_texts(some.union(whole), remove, schema).withColumnRenamed("id", id_col)

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 
 from rulecast.llm.words import slices
 
-SLOT_BITS = 26
 _RANGE_BITS = 16
 
 
-def slots(prints: np.ndarray) -> np.ndarray:
-    """The slot in which each 64-bit fingerprint is counted."""
-    return (prints >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def slots(prints: np.ndarray, bits: int) -> np.ndarray:
+    """Which of 2^bits slots each 64-bit fingerprint is counted in."""
+    return (prints >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def count_prints(docs: DataFrame, distinct: Callable[[list[str | None]], np.ndarray], text_col: str = "text") -> np.ndarray:
-    """Counts up to 255 for every slot; fingerprints that share a slot add up.
+def count_prints(
+    docs: DataFrame, distinct: Callable[[list[str | None]], np.ndarray], bits: int, text_col: str = "text"
+) -> np.ndarray:
+    """Counts up to 255 for each of 2^bits slots; fingerprints that share a slot add up.
 
     `distinct` gives each text's fingerprints, once per text. A slot with
     count 1 therefore holds a fingerprint that no other document has.
@@ -31,7 +32,7 @@ def count_prints(docs: DataFrame, distinct: Callable[[list[str | None]], np.ndar
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for begin, end in slices(texts):
-                found.append(slots(distinct(texts[begin:end])).astype(np.uint32))
+                found.append(slots(distinct(texts[begin:end]), bits).astype(np.uint32))
                 held += len(found[-1])
                 if held > 8_000_000:
                     yield packed(found)
@@ -55,7 +56,7 @@ def count_prints(docs: DataFrame, distinct: Callable[[list[str | None]], np.ndar
         for number, own in counts.items():
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([own.tobytes()], pa.binary())], names=["range", "counts"])
 
-    table = np.zeros((1 << (SLOT_BITS - _RANGE_BITS), 1 << _RANGE_BITS), np.uint8)
+    table = np.zeros((1 << (bits - _RANGE_BITS), 1 << _RANGE_BITS), np.uint8)
     parts = docs.select(text_col).mapInArrow(tally, "range int, places binary").repartition("range")
     for row in parts.mapInArrow(add, "range int, counts binary").toLocalIterator():
         table[row["range"]] = np.frombuffer(row["counts"], np.uint8)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,3 +63,25 @@ def ragged(column: pa.ChunkedArray) -> list[np.ndarray]:
         for chunk in column.chunks
         for begin, end in zip(chunk.offsets[:-1].to_pylist(), chunk.offsets[1:].to_pylist())
     ]
+
+
+FILTER_BITS = 24
+
+
+def may_be_in(keys: DataFrame, *columns: str) -> Callable[..., Column]:
+    """A test that holds for every key in a table and for few others.
+
+    Keys are marked in a table of fixed size, which goes to every task, so rows
+    without a partner need not be shuffled for a join.
+    """
+    slot = lambda *key: F.shiftrightunsigned(F.xxhash64(*key), 64 - FILTER_BITS)
+    marks = np.zeros(1 << FILTER_BITS, bool)
+    marks[keys.select(slot(*columns).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    shipped = keys.sparkSession.sparkContext.broadcast(np.packbits(marks))
+
+    @F.pandas_udf("boolean")
+    def marked(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series(shipped.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1)
+
+    return lambda *key: marked(slot(*key))
