@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,12 @@ from rulecast.llm.words import slices
 
 
 class WordIds(dict):
-    """Token ids of words as little-endian 32-bit numbers, kept once looked up.
+    """Token ids of words as little-endian 32-bit numbers; the first `most` words are kept.
 
     Holds for tokenizers whose tokens never reach across a blank or line break.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 400_000):
+    def __init__(self, tokenizer_json: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -30,9 +31,7 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= 64:
-            if len(self) >= self.most:
-                self.clear()
+        if len(word) <= 64 and len(self) < self.most:
             self[word] = ids
         return ids
 
@@ -40,6 +39,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """One lookup for all tasks that a Python worker runs."""
+    return WordIds(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Cut each document's ids (and `end_id`) after every `capacity` ids.
 
@@ -53,7 +58,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, seen = WordIds(shipped.value), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        words, part, seen = word_ids(shipped.value), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for begin, stop in slices(texts):
