@@ -132,5 +132,5 @@ def drop_repeated_lines(
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(left)
     columns = [text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]
     return read.join(by_text, (F.col("of") == F.col("gone_of")) & F.col("id").eqNullSafe(F.col("gone_id")), "left").select(
-        *columns, F.coalesce(F.size("gone"), F.lit(0)).alias(removed_col)
+        *columns, F.coalesce(F.array_size("gone"), F.lit(0)).alias(removed_col)
     )

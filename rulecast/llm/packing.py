@@ -23,7 +23,7 @@ class WordIds(dict):
     Holds for tokenizers whose tokens never reach across a blank or line break.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, most: int = 400_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -155,21 +155,19 @@ def pack_documents(
     pieces = staged(token_pieces(docs, tokenizer_json, capacity, end_id, id_col, text_col), "pieces")
     made = staged(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "lengths")
     counts = {r["length"]: r["n"] for r in made.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    places = [(length, first, each, sequence, offset) for length, first, each, sequence, offset in packing_plan(counts, capacity)]
     by_length: dict[int, list] = {}
-    for length, *place in places:
+    for length, *place in packing_plan(counts, capacity):
         by_length.setdefault(length, []).append(tuple(place))
     plan = docs.sparkSession.createDataFrame(
         list(by_length.items()), "length int, places array<struct<first: long, each: long, sequence: long, offset: long>>"
     )
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = made.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    # At most `capacity` rows in the plan, a few places each.
-    numbers = staged(firsts.join(F.broadcast(plan), "length"), "places") if places else firsts.join(plan, "length")
+    firsts = staged(made.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "firsts")
     number = F.col("before") + F.col("nth")
     place = F.element_at(F.filter("places", lambda p: p["first"] <= F.col("number")), -1)
     return (
-        pieces.join(numbers, ["length", "part"])
+        pieces.join(firsts, ["length", "part"])
+        .join(F.broadcast(plan), "length")  # at most `capacity` rows, a few places each
         .withColumn("number", number)
         .withColumn("place", place)
         .withColumn("since", F.col("number") - F.col("place.first"))

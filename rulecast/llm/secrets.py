@@ -1,8 +1,8 @@
 """Secrets in texts: known formats, and strings that pass tests of randomness.
 
 Every long run of encoding characters gets a p-value under "these are random
-bytes in hex, base32, base36 or base64", from a chi-squared test of its
-characters, a runs test and a serial-correlation test. Ordinary words, names
+bytes in hex, base32, base36 or base64", from chi-squared tests of its
+characters and of their kinds, a runs test and a serial-correlation test. Ordinary words, names
 and numbers fail at least one of them. Which p-values are low enough to call a
 run ordinary is settled over the whole table for each class of lengths, since
 short runs can fail by chance: of the runs called ordinary, few are random.
@@ -68,8 +68,10 @@ def randomness(run: str) -> float:
     places = np.array([alphabet.index(c) for c in body])
     counts = np.bincount(places, minlength=size)
     even = chi_squared_tail(float(((counts - n / size) ** 2).sum() * size / n), size - 1)
-    share = sum(c in _DIGITS for c in alphabet) / size
-    mixed = 2 * normal_tail(abs(digits - n * share) / math.sqrt(n * share * (1 - share)))
+    expected = np.array([sum(c in group for c in alphabet) for group in (_DIGITS, _UPPER, _LOWER, "+/-_")]) * n / size
+    found = np.array([sum(map(body.count, group)) for group in (_DIGITS, _UPPER, _LOWER, "+/-_")])
+    groups = expected > 0
+    kinds = chi_squared_tail(float(((found - expected)[groups] ** 2 / expected[groups]).sum()), int(groups.sum()) - 1)
     high = places >= size / 2
     ups = int(high.sum())
     downs = n - ups
@@ -80,7 +82,7 @@ def randomness(run: str) -> float:
     runs = 2 * normal_tail(abs(1 + int((high[1:] != high[:-1]).sum()) - expected) / math.sqrt(variance))
     off = places - places.mean()
     serial = 2 * normal_tail(abs(float(off[1:] @ off[:-1]) / float(off @ off)) * math.sqrt(n))
-    return min(1.0, 4 * min(even, mixed, runs, serial))
+    return min(1.0, 4 * min(even, kinds, runs, serial))
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:

@@ -14,7 +14,7 @@ import numpy as np
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE = r"[\x20\x09-\x0D]+"
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _RANDOM = np.random.default_rng(20_240_229)
 _BYTES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
