@@ -18,11 +18,27 @@ from rulecast.llm.tables import staged
 from rulecast.llm.words import WHITE
 
 
-def line_parts(text: Column, longest: int) -> Column:
-    """The lines of a text, each with the line break before it; longer ones in parts."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line, i: F.when(i == 0, line).otherwise(F.concat(F.lit("\n"), line)))
-    parts = lambda line: F.regexp_extract_all(line, F.lit(f"(?s).{{1,{longest}}}"), F.lit(0))
-    return F.flatten(F.transform(lines, lambda line: F.when(F.length(line) <= longest, F.array(line)).otherwise(parts(line))))
+def line_parts(text: Column, longest: int, breaks: bool = False) -> Column:
+    """The lines of a text, longer ones in parts; with `breaks`, after the line breaks before them."""
+
+    def parts(line: Column) -> Column:
+        return F.when(F.length(line) <= longest, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(f"(?s).{{1,{longest}}}"), F.lit(0)))
+
+    def after_break(line: Column, at: Column) -> Column:
+        return F.transform(parts(line), lambda part, i: F.when((at > 0) & (i == 0), F.concat(F.lit("\n"), part)).otherwise(part))
+
+    return F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), after_break if breaks else parts))
+
+
+def tidy(line: Column) -> Column:
+    """A line's words joined by single blanks. Most lines are so already."""
+    odd = reduce(Column.__or__, [F.contains(line, F.lit(c)) for c in ("  ", "\t", "\r", "\v", "\f")])
+    return F.trim(F.when(odd, F.regexp_replace(line, WHITE, " ")).otherwise(line))
+
+
+def has_words(line: Column, least: int) -> Column:
+    """True for tidy lines of `least` words or more; looks no further than that."""
+    return F.substring_index(line, " ", least - 1) != line
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -113,20 +129,20 @@ def drop_repeated_lines(
     ).withColumn("of", F.xxhash64(F.col("id").cast("string"), "text"))
     lines = (
         read.select("id", "of", F.posexplode(line_parts(F.col("text"), longest)).alias("at", "line"))
-        .select("id", "of", "at", F.trim(F.regexp_replace("line", WHITE, " ")).alias("line"))
-        .where(F.size(F.split("line", " ")) >= least_words)
+        .select("id", "of", "at", tidy(F.col("line")).alias("line"))
+        .where(has_words(F.col("line"), least_words))
         .withColumn("key", F.unhex(F.md5("line")))
         .withColumn("place", F.struct(F.col("id").isNull().alias("last"), "id", "of", "at"))
     )
     distinct = staged(lines.groupBy("key", "line").agg(F.min("place").alias("place"), F.count("*").alias("n")), "lines")
-    long = distinct.where(F.size(F.split("line", " ")) >= near_words).select("key", "line", "place")
+    long = distinct.where(has_words(F.col("line"), near_words)).select("key", "line", "place")
     near = staged(near_lines(long).withColumn("near", F.lit(True)), "dropped")
     judged = distinct.select("key", "n", F.col("place").alias("first")).join(near, "key", "left").where("n > 1 OR near")
     gone = lines.select("key", "place").join(staged(judged, "judged"), "key").where("near OR place != first")
     by_text = gone.groupBy("place.id", "place.of").agg(F.collect_set("place.at").alias("gone"))
     by_text = staged(by_text.withColumnsRenamed({"id": "gone_id", "of": "gone_of"}), "gone")
 
-    stays = F.filter(line_parts(F.col("text"), longest), lambda _, i: ~F.array_contains("gone", i))
+    stays = F.filter(line_parts(F.col("text"), longest, breaks=True), lambda _, i: ~F.array_contains("gone", i))
     left = F.array_join(stays, "")
     left = F.when(F.array_contains("gone", 0) & left.startswith("\n"), F.substr(left, F.lit(2))).otherwise(left)
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(left)

@@ -9,6 +9,7 @@ they are.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,8 +24,8 @@ from rulecast.llm.words import Words, mixed, run_prints, run_sums
 
 #: Words in the runs among which the minimiser is chosen.
 SHORT = 8
-#: Size of the table of minimiser frequencies that goes to every task: 16 MB.
-COUNT_BITS = 24
+#: Slots in which minimisers are counted. Every task gets one bit for each: 8 MB.
+COUNT_BITS = 26
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -77,15 +78,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
         owner, key = owner[order], key[order]
         return key[np.append(True, (owner[1:] != owner[:-1]) | (key[1:] != key[:-1]))[: len(key)]]
 
-    counts = docs.sparkSession.sparkContext.broadcast(count_prints(read, minimisers, COUNT_BITS))
+    counts = docs.sparkSession.sparkContext.broadcast(np.packbits(count_prints(read, minimisers, COUNT_BITS) > 1))
 
     def travel(batch: pa.RecordBatch, texts: list[str | None]) -> pa.RecordBatch:
         words = Words(texts)
         owner, first, last, key = window_runs(words, length)
-        shared = counts.value[slots(key, COUNT_BITS)] > 1  # no other document has the rest
+        slot = slots(key, COUNT_BITS)
+        shared = counts.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 == 1  # no other document has the rest
         owner, first, last, key = owner[shared], first[shared], last[shared], key[shared]
         ends = zip(words.begin[first].tolist(), words.end[last + length - 1].tolist())
-        strings = [b" ".join(words.data[a:b].split()) for a, b in ends]
+        strings = [zlib.compress(b" ".join(words.data[a:b].split()), 1) for a, b in ends]
         rows = pa.array(owner)
         return pa.RecordBatch.from_arrays(
             [
@@ -102,21 +104,27 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
         map_texts(read, travel, "place long, of long, first long, bucket long, words binary").withColumn("string", F.unhex(F.md5("words"))),
         "runs",
     )
-    # A string that many documents hold goes to its bucket once from each task.
-    strings = runs.groupBy("bucket", "string", "words").agg(F.min("place").alias("place"))
+    # Of documents with the same text only the first sends its strings, but for a few others.
+    texts = staged(runs.groupBy("of").agg(F.min("place").alias("place")), "texts")
+    strings = runs.where(may_be_in(texts, "place", "of")("place", "of")).select("bucket", "string", "words", "place")
 
     def earliest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, seen = None, {}
+        bucket, seen, done = None, {}, set()
         for batch in batches:
-            found = []
-            for key, place, text in zip(*(batch.column(c).to_pylist() for c in ("bucket", "place", "words"))):
+            names, found = [], []
+            for key, name, packed, place in zip(*(column.to_pylist() for column in batch.columns)):
                 if key != bucket:
-                    bucket, seen = key, {}
+                    bucket, seen, done = key, {}, set()
+                if name in done:
+                    continue
+                done.add(name)
+                names.append(name)
+                text = zlib.decompress(packed)
                 ends = [i for i, c in enumerate(text) if c == 32]
                 starts, ends = [0, *(e + 1 for e in ends)], [*ends, len(text)]
                 # Strings come by their first place, so the first to hold a window has its earliest place.
                 found.append([seen.setdefault(text[a:b], place) for a, b in zip(starts, ends[length - 1 :])])
-            yield pa.RecordBatch.from_arrays([batch.column("string"), pa.array(found, pa.list_(pa.int64()))], names=["string", "places"])
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(found, pa.list_(pa.int64()))], names=["string", "places"])
 
     ordered = strings.repartition("bucket").sortWithinPartitions("bucket", "place")
     places = staged(ordered.mapInArrow(earliest, "string binary, places array<long>"), "places")
