@@ -10,15 +10,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+END_MARK = "end of the checked text"
+
+
 def parse(text: Column) -> Column:
     """Parse JSON text into a VARIANT; null when the text is not valid JSON.
 
     Spark's parser stops after the first complete value, so text with trailing
-    content (`{"a":1} x`) would parse. Wrapping the text in an array and
-    requiring exactly one element rejects it. The JSON literal `null` parses
+    content (`{"a":1} x`) would parse. In an array followed by an end mark,
+    only one whole value puts the mark second. The JSON literal `null` parses
     to a variant null, which is not a SQL null.
     """
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    marked = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
+    one_value = F.get_json_object(marked, "$[1]") == END_MARK
     return F.when(one_value, F.try_parse_json(text))
 
 

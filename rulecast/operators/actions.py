@@ -60,7 +60,7 @@ def action_email(dispatched: DataFrame) -> DataFrame:
 def header_count():
     """The rule's `number` field as an integer when it is a decimal integer."""
     n = F.regexp_replace(param("number"), r"^\s+|\s+$", "")
-    return F.when(n.rlike(r"^[0-9]+$"), F.coalesce(n.cast("decimal(38,0)"), F.lit(str(10 ** 37)).cast("decimal(38,0)")))
+    return F.when(n.rlike(r"^-[0-9]+$"), F.lit(-1).cast("decimal(38,0)")).when(n.rlike(r"^\+?[0-9]+$"), F.coalesce(n.cast("decimal(38,0)"), F.lit(str(10 ** 37)).cast("decimal(38,0)")))
 
 
 def action_http_headers(rules: DataFrame) -> DataFrame:
@@ -74,9 +74,9 @@ def action_http_headers(rules: DataFrame) -> DataFrame:
         "rule_id", "_n", F.posexplode("params").alias("_pos", "_p"))
     keyed = entries.select(
         "rule_id", "_n", "_pos", F.col("_p.name").alias("_name"), F.col("_p.value").alias("_value"),
-        F.regexp_extract(F.col("_p.name"), r"^(key|value)([1-9][0-9]{0,8})$", 1).alias("_kind"),
-        F.regexp_extract(F.col("_p.name"), r"^(key|value)([1-9][0-9]{0,8})$", 2).alias("_i"),
-    ).where(F.col("_kind") != "").withColumn("_i", F.col("_i").cast("int")).where(F.col("_i") <= F.col("_n"))
+        F.regexp_extract(F.col("_p.name"), r"^(key|value)([1-9][0-9]{0,9})$", 1).alias("_kind"),
+        F.regexp_extract(F.col("_p.name"), r"^(key|value)([1-9][0-9]{0,9})$", 2).alias("_i"),
+    ).where(F.col("_kind") != "").withColumn("_i", F.col("_i").try_cast("int")).where(F.col("_i") <= F.col("_n"))
     firsts = keyed.groupBy("rule_id", "_i", "_kind").agg(F.min_by("_value", "_pos").alias("_v"))
     pivot = firsts.groupBy("rule_id", "_i").agg(
         F.max(F.when(F.col("_kind") == "key", F.struct(F.col("_v").alias("v")))).alias("_k"),
