@@ -76,14 +76,15 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
         owner, _, _, key = window_runs(Words(texts), length)
         order = np.lexsort((key, owner))
         owner, key = owner[order], key[order]
-        return key[np.append(True, (owner[1:] != owner[:-1]) | (key[1:] != key[:-1]))[: len(key)]]
+        # Minimisers are small numbers; mixed again, they use all slots.
+        return mixed(key[np.append(True, (owner[1:] != owner[:-1]) | (key[1:] != key[:-1]))[: len(key)]], 9)
 
     counts = docs.sparkSession.sparkContext.broadcast(np.packbits(count_prints(read, minimisers, COUNT_BITS) > 1))
 
     def travel(batch: pa.RecordBatch, texts: list[str | None]) -> pa.RecordBatch:
         words = Words(texts)
         owner, first, last, key = window_runs(words, length)
-        slot = slots(key, COUNT_BITS)
+        slot = slots(mixed(key, 9), COUNT_BITS)
         shared = counts.value[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 == 1  # no other document has the rest
         owner, first, last, key = owner[shared], first[shared], last[shared], key[shared]
         ends = zip(words.begin[first].tolist(), words.end[last + length - 1].tolist())
