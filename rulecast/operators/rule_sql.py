@@ -7,85 +7,87 @@ BIGINT, other numbers DOUBLE, text STRING, booleans BOOLEAN, objects STRUCT,
 arrays ARRAY, null STRING).
 
 Registering a whole batch as `message` would be wrong: `count(*)`,
-`DISTINCT`, `LIMIT` and windows would span messages. Instead matched pairs are
-grouped by `(query, schema)` and each group is evaluated in one of two forms,
-both over the whole group at once:
-
-* simple: a query `SELECT list FROM message [WHERE cond]` with no aggregate,
-  window, DISTINCT, ordering, limit, set operation, generator, join or
-  subquery is row-local, so it runs as one projection over the group, with
-  no shuffle;
-* general: any other query runs as a correlated `LATERAL` subquery in which
-  `message` is the outer row, which Spark decorrelates into joins.
-
-Queries are only ever parsed by Spark. A group whose query fails to analyse,
-or uses a shape Spark cannot decorrelate, fails for all of its pairs; those
-failures are reported, never raised, so one bad rule stops nothing else.
-The number of Spark jobs depends on the number of distinct queries and
-payload shapes, not on the number of messages.
-
-Payload shapes: for rules without a schema the group key is the payload's
-shape restricted to the fields whose names occur in the query text (all
-fields when the query expands `*`), so payloads differing only in fields the
-query never reads share a group.
+`DISTINCT`, `LIMIT` and windows would span messages. Instead every distinct
+pair of query and schema gets one plan, whatever the number of messages:
+
+* Spark analyses the query against an empty `message`. That gives the names of
+  the result's columns, tells a plain filter and projection from other forms,
+  and finds queries that fail on every message.
+* Plain filters and projections are row-local. Many of them run together in one
+  pass over the pairs, each pair taking the branch of its own plan.
+* Any other query runs as a correlated `LATERAL` subquery in which `message` is
+  the outer row. Scalar subqueries get a `LATERAL` of their own before it, and
+  grouping sets are grouped by the message too.
+
+A query that fails at run time, on some of its messages only, fails for those
+messages: its pairs are halved until the failing ones are found. Errors that
+don't come from a query, such as a lost executor, are raised.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import lru_cache, reduce
+from itertools import count
 
+from pyspark import SparkContext
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import (
+    ArrayType, BooleanType, ByteType, DataType, DecimalType, DoubleType, FloatType, IntegerType, LongType, MapType,
+    ShortType, StringType, StructType, VariantType,
+)
 
 from rulecast.functions import json as J
+from rulecast.session import configure
 
-KEY = "__rc_key"
 RESULT_SCHEMA = "msg_seq BIGINT, rule_id BIGINT, n_rows BIGINT, result STRING, form STRING"
 FAILURE_SCHEMA = "msg_seq BIGINT, rule_id BIGINT, reason STRING"
 
-_SIMPLE = re.compile(
-    r"^\s*select\s+(?P<list>.+?)\s+from\s+message(?:\s+where\s+(?P<cond>.+?))?\s*;?\s*$",
-    re.IGNORECASE | re.DOTALL,
-)
-_NOT_SIMPLE = re.compile(
-    r"\b(over|distinct|group\s+by|order\s+by|sort\s+by|cluster\s+by|limit|offset|having|union|"
-    r"intersect|except|minus|join|lateral|window|qualify|tablesample|pivot|unpivot)\b"
-    r"|\b(explode|explode_outer|posexplode|posexplode_outer|inline|inline_outer|stack|"
-    r"json_tuple|variant_explode|variant_explode_outer)\s*\(",
-    re.IGNORECASE,
-)
-_SELECT_ALL = re.compile(r"^\s*select\s+\*\s+from\s+message\s*;?\s*$", re.IGNORECASE)
-_STAR = re.compile(r"(^|[\s,(.])\*\s*($|[\s,)])")
-
+#: Plans that run together in one pass or one job.
+SIMPLE_AT_ONCE, GENERAL_AT_ONCE = 40, 12
 
-def simple_parts(query: str) -> tuple[str, str | None] | None:
-    """(select list, condition) when the query is a plain filter/projection."""
-    m = _SIMPLE.match(query)
-    if not m or _NOT_SIMPLE.search(query) or len(re.findall(r"\bselect\b", query, re.I)) != 1:
-        return None
-    return m.group("list"), m.group("cond")
+_HIDDEN = re.compile(
+    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`(?:[^`]|``)*`|--[^\n]*|/\*.*?\*/""", re.DOTALL)
+_SIMPLE = re.compile(
+    r"^\s*select\b\s*(?P<list>.+?)\s*\bfrom\s+message\b\s*(?P<alias>(?:as\s+)?(?!where\b)\w+)?"
+    r"\s*(?:\bwhere\b\s*(?P<cond>.+?))?\s*;?\s*$", re.IGNORECASE | re.DOTALL)
+_SELECT_ALL = r"(?i)^\s*select\s*\*\s*from\s+message\s*;?\s*$"
+# A star that is no multiplication, or a form that reads columns without naming them.
+_ALL_FIELDS = r"(?i)(^|[^\w\s)`'\"]|\b(select|distinct|all))\s*\*|\bnatural\b|\btable\b|^\s*from\b"
+_COUNT_ALL = r"(?i)\bcount\s*\(\s*\*\s*\)"
 
 
-_RISKY = re.compile(r"\b(intersect|except|minus)\b", re.IGNORECASE)
+def masked(query: str) -> str:
+    """The query with quoted text and comments blotted out, every character in its place."""
+    return _HIDDEN.sub(lambda m: (" " if m[0][0] in "-/" else "x") * len(m[0]), query)
 
 
-def may_fail_at_run_time(query: str) -> bool:
-    """Shapes whose per-message plan can analyse yet fail when run: a nested
-    SELECT (scalar or correlated subqueries) or a set operation."""
-    return len(re.findall(r"\bselect\b", query, re.I)) > 1 or bool(_RISKY.search(query))
+def simple_parts(query: str) -> tuple[str, str | None, str] | None:
+    """Select list, condition and alias of `SELECT list FROM message [WHERE condition]`."""
+    m = _SIMPLE.match(masked(query))
+    if not m:
+        return None
+    part = lambda name: query[slice(*m.span(name))] if m[name] else None
+    return part("list"), part("cond"), re.sub(r"(?i)^as\s+", "", part("alias") or "message")
 
 
-def expands_star(query: str) -> bool:
-    return bool(_STAR.search(query))
+def reads_all_fields(query: str) -> bool:
+    """True if the query may read fields that its text doesn't name."""
+    return re.search(_ALL_FIELDS, re.sub(_COUNT_ALL, "", query)) is not None
 
 
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 # --------------------------------------------------------------------------
 # payload typing
 
@@ -108,383 +110,352 @@ def payload_fields(payload: Column) -> Column:
 
 
 def fields_read_by(fields: Column, query: Column) -> Column:
-    """The fields a query can read: all of them when it expands `*`, else those
-    whose name (case-insensitive) occurs in the query as a word or a quoted
-    name. Payloads that differ only in other fields then share a group."""
-    words = F.transform(F.regexp_extract_all(query, F.lit(r"([A-Za-z_][A-Za-z0-9_]*)"), 1), lambda w: F.lower(w))
-    quoted = F.transform(F.regexp_extract_all(query, F.lit(r"`((?:[^`]|``)+)`"), 1), lambda w: F.lower(w))
-    star = query.rlike(_STAR.pattern)
+    """The fields a query can read: those whose name (case-insensitive) occurs in
+    it as a word or a quoted name, or all. Payloads that differ only in other
+    fields then share a plan."""
+    words = F.transform(F.regexp_extract_all(query, F.lit(r"([A-Za-z_0-9]+)"), 1), lambda w: F.lower(w))
+    quoted = F.transform(F.regexp_extract_all(query, F.lit(r"`((?:[^`]|``)+)`"), 1),
+                         lambda w: F.lower(F.replace(w, F.lit("``"), F.lit("`"))))
     read = F.filter(fields, lambda f: F.array_contains(words, F.lower(f["name"]))
                     | F.array_contains(quoted, F.lower(f["name"])))
-    return F.when(star, fields).otherwise(read)
-
+    return F.when(F.regexp_replace(query, _COUNT_ALL, "").rlike(_ALL_FIELDS), fields).otherwise(read)
+
+
+def fields_ddl(fields: Column) -> Column:
+    """The schema text of an array of `name`/`type` structs."""
+    name = lambda f: F.concat(F.lit("`"), F.replace(f["name"], F.lit("`"), F.lit("``")), F.lit("` "), f["type"])
+    return F.array_join(F.transform(fields, name), ", ")
+
+
+_NUMBERS = (ByteType, ShortType, IntegerType, LongType)
+_FRACTIONS = (FloatType, DoubleType, DecimalType)
+
+
+def typed(value: str, kind: DataType, depth: int = 0) -> str:
+    """SQL for a VARIANT as a value of type `kind`, null where the JSON type differs."""
+    as_type = lambda t: f"try_variant_get({value}, '$', '{t}')"
+    found = f"schema_of_variant({value})"
+    if isinstance(kind, VariantType):
+        return value
+    if isinstance(kind, StructType):
+        parts = ", ".join(f"{literal(f.name)}, {typed(member(value, f.name), f.dataType, depth)}" for f in kind.fields)
+        return f"CASE WHEN {found} LIKE 'OBJECT<%' THEN named_struct({parts}) END"
+    if isinstance(kind, ArrayType):
+        return f"transform({as_type('array<variant>')}, v{depth} -> {typed(f'v{depth}', kind.elementType, depth + 1)})"
+    if isinstance(kind, MapType):
+        inner = typed(f"v{depth}", kind.valueType, depth + 1)
+        return f"transform_values({as_type('map<string,variant>')}, (k{depth}, v{depth}) -> {inner})"
+    if isinstance(kind, _NUMBERS):
+        fits = f"{found} = 'BIGINT'"
+    elif isinstance(kind, _FRACTIONS):
+        fits = f"{found} RLIKE '^(BIGINT|DOUBLE|FLOAT|DECIMAL)'"
+    elif isinstance(kind, BooleanType):
+        fits = f"{found} = 'BOOLEAN'"
+    else:
+        fits = f"{found} = 'STRING'"
+    return f"CASE WHEN {fits} THEN {as_type(kind.simpleString())} END"
 
-def _ddl(fields: list[tuple[str, str]]) -> str:
-    return ", ".join(f"{quote(n)} {t}" for n, t in fields)
 
+def member(value: str, name: str) -> str:
+    """SQL for a field of a VARIANT object."""
+    if name and not re.search(r"['\"\\\[\]]", name):
+        return f"""try_variant_get({value}, "$['{name}']", 'variant')"""
+    return f"try_variant_get({value}, '$', 'map<string,variant>')[{literal(name)}]"
 
-def _typed_columns(spark: SparkSession, payload: Column, ddl: str, strict_strings: bool) -> list[Column]:
-    """Payload fields as columns of the given schema.
 
-    from_json nulls a value whose JSON type does not fit a numeric, boolean
-    or nested type. A STRING field would accept any JSON value as its text,
-    so when `strict_strings` is set, non-string values are nulled too.
-    """
-    schema = StructType.fromDDL(ddl) if ddl.strip() else StructType([])
-    parsed = F.from_json(payload, schema)
-    cols = []
-    pv = F.try_parse_json(payload)
-    for f in schema.fields:
-        c = parsed[f.name]
-        if strict_strings and isinstance(f.dataType, StringType):
-            kind = F.schema_of_variant(F.try_variant_get(pv, f"$['{_path_key(f.name)}']", "variant"))
-            c = F.when(kind == "STRING", c)
-        cols.append(c.alias(f.name))
-    return cols
+@lru_cache(maxsize=4096)
+def _schema(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl) if ddl.strip() else StructType([])
 
 
-def _path_key(name: str) -> str:
-    return name.replace("\\", "\\\\").replace("'", "\\'")
+def typed_fields(ddl: str, value: str) -> list[tuple[str, str]]:
+    """Name and SQL of each field of a schema, read from the VARIANT `value`."""
+    return [(f.name, typed(member(value, f.name), f.dataType)) for f in _schema(ddl).fields]
 
 
 # --------------------------------------------------------------------------
-# groups
+# plans
 
-@dataclass
-class Group:
-    gid: int
-    query: str
-    ddl: str
-    declared: bool
-    form: str = ""
+@dataclass(frozen=True)
+class Analysis:
+    columns: tuple[str, ...] = ()
+    simple: bool = False
     error: str | None = None
-    members: list = field(default_factory=list)
-    whole_payload: bool = False
 
 
-def _prune(fields: list[tuple[str, str]], query: str) -> list[tuple[str, str]]:
-    if expands_star(query):
-        return fields
-    words = {w.lower() for w in re.findall(r"[A-Za-z_][A-Za-z0-9_]*", query)}
-    quoted = {w.lower() for w in re.findall(r"`((?:[^`]|``)+)`", query)}
-    return [(n, t) for n, t in fields if n.lower() in words or n.lower() in quoted]
+def reason(e: Exception) -> str | None:
+    """What went wrong in a query; None if the error does not come from a query."""
+    if isinstance(e, (AnalysisException, ParseException)):
+        return str(e).strip()
+    java = getattr(e, "java_exception", None)
+    text = f"{e}\n{getattr(e, '_stackTrace', None) or ''}\n{java.toString() if java is not None else ''}"
+    while java is not None:
+        text += "\n" + java.toString()
+        java = java.getCause()
+    raised = re.search(r"Spark(?:Runtime|Arithmetic|ArrayIndexOutOfBounds|DateTime|IllegalArgument|NumberFormat|"
+                       r"UnsupportedOperation)Exception: (\[[A-Z_0-9.]+\][^\n]*)", text)
+    if raised:
+        return raised[1]
+    condition = re.match(r"\s*(\[(?:USER_RAISED|UNSUPPORTED|INVALID|CAST|DIVIDE|ARITHMETIC|SCALAR)[A-Z_0-9.]*\][^\n]*)", str(e))
+    return condition[1] if condition else None
 
 
-def plan_groups(pairs: DataFrame) -> tuple[list[Group], DataFrame]:
-    """Assign each matched pair to an evaluation group.
+@lru_cache(maxsize=1)
+def _analysis_session(context: SparkContext) -> SparkSession:
+    return configure(SparkSession(context).newSession())
 
-    `pairs` holds msg_seq, rule_id, payload, query, payload_schema and
-    `_fields` (the types of the payload fields the query can read, for rules
-    without a schema).
-    Collects only distinct (rule, query, schema) and (rule, query, payload
-    shape) keys, a set bounded by the rule store and the variety of payload
-    shapes, never by the number of messages. Returns the groups and the pairs
-    tagged with `gid`.
-    """
-    declared = pairs.where(F.col("payload_schema").isNotNull())
-    inferred = pairs.where(F.col("payload_schema").isNull())
-
-    dkeys = declared.select("rule_id", "query", "payload_schema").distinct().collect()
-    ikeys = inferred.select("rule_id", "query", "_fields").distinct().collect()
-
-    groups: dict[tuple, Group] = {}
-    dmap, imap = [], []
-
-    def group_for(query: str, ddl: str, is_declared: bool) -> Group:
-        k = (query, ddl, is_declared)
-        if k not in groups:
-            groups[k] = Group(len(groups), query, ddl, is_declared)
-        return groups[k]
-
-    for r in dkeys:
-        g = group_for(r["query"], r["payload_schema"], True)
-        dmap.append((r["rule_id"], r["query"], r["payload_schema"], g.gid))
-    for r in ikeys:
-        fields = [(f["name"], f["type"]) for f in (r["_fields"] or [])]
-        if _SELECT_ALL.match(r["query"]) and not any("ARRAY<" in t for _, t in fields):
-            # `SELECT * FROM message` over a payload without arrays returns the
-            # payload itself: every field typed from its own value serializes
-            # back to the same JSON value, so all such shapes share one group.
-            g = group_for(r["query"], "*", False)
-            g.whole_payload = True
-        else:
-            g = group_for(r["query"], _ddl(_prune(fields, r["query"])), False)
-        imap.append((r["rule_id"], r["query"], [f"{n}:{t}" for n, t in fields], g.gid))
-
-    spark = pairs.sparkSession
-    parts = []
-    if dmap:
-        dm = spark.createDataFrame(dmap, "rule_id BIGINT, query STRING, payload_schema STRING, gid INT")
-        parts.append(declared.join(F.broadcast(dm), ["rule_id", "query", "payload_schema"]))
-    if imap:
-        im = spark.createDataFrame(imap, "rule_id BIGINT, query STRING, _shape ARRAY<STRING>, gid INT")
-        shape = F.transform(F.col("_fields"), lambda f: F.concat(f["name"], F.lit(":"), f["type"]))
-        tagged = inferred.withColumn("_shape", F.coalesce(shape, F.array().cast("array<string>")))
-        parts.append(tagged.join(F.broadcast(im), ["rule_id", "query", "_shape"]))
-    cols = ["msg_seq", "rule_id", "payload", "gid"]
-    if not parts:
-        return [], spark.createDataFrame([], "msg_seq BIGINT, rule_id BIGINT, payload STRING, gid INT")
-    tagged_all = parts[0].select(*cols)
-    for p in parts[1:]:
-        tagged_all = tagged_all.unionByName(p.select(*cols))
-    return sorted(groups.values(), key=lambda g: g.gid), tagged_all
-
-
-# --------------------------------------------------------------------------
-# evaluation of one group
-
-def _group_input(spark: SparkSession, tagged: DataFrame, g: Group) -> DataFrame:
-    key = F.struct(F.col("msg_seq"), F.col("rule_id")).alias(KEY)
-    return tagged.where(F.col("gid") == g.gid).select(
-        key, *_typed_columns(spark, F.col("payload"), g.ddl, strict_strings=g.declared))
-
-
-def _result_json(df: DataFrame, skip: int) -> Column:
-    """JSON object of df's columns after the first `skip`, by position, so
-    duplicate or odd output names survive."""
-    names = df.columns[skip:]
-    return J.row_to_json(F.struct(*[df[i].alias(n) for i, n in zip(range(skip, len(df.columns)), names)]))
 
-
-def _positional(df: DataFrame) -> DataFrame:
-    return df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
-
-
-def _simple(spark: SparkSession, view: str, list_: str, cond: str | None, with_counts: bool) -> DataFrame:
-    pass_expr = f"coalesce(({cond}), false)" if cond else "true"
-    if list_.strip() == "*":
-        df = spark.sql(f"SELECT *, {pass_expr} AS __rc_pass FROM {view} AS message")
-        fields = [c for c in df.columns if c not in (KEY, "__rc_pass")]
-        out = df.select(F.col(KEY), F.col("__rc_pass"),
-                        J.row_to_json(F.struct(*[F.col(quote(c)) for c in fields])).alias("result"))
-    else:
-        df = spark.sql(f"SELECT {KEY}, {pass_expr} AS __rc_pass,\n{list_}\nFROM {view} AS message")
-        names = df.columns[2:]
-        pos = _positional(df)
-        out = pos.select(
-            F.col("_c0").alias(KEY), F.col("_c1").alias("__rc_pass"),
-            J.row_to_json(F.struct(*[F.col(f"_c{i + 2}").alias(n) for i, n in enumerate(names)])).alias("result"),
-        )
-    if not with_counts:
-        out = out.where(F.col("__rc_pass"))
-    return out.select(
-        F.col(f"{KEY}.msg_seq").alias("msg_seq"), F.col(f"{KEY}.rule_id").alias("rule_id"),
-        F.when(F.col("__rc_pass"), 1).otherwise(0).cast("bigint").alias("n_rows"),
-        F.when(F.col("__rc_pass"), F.col("result")).alias("result"),
-        F.lit("simple").alias("form"),
-    )
+@lru_cache(maxsize=16384)
+def analyse(session: SparkSession, query: str, ddl: str) -> Analysis:
+    """What Spark makes of a query over `message`. `session` is one of its own, as it registers that view."""
+    try:
+        session.createDataFrame([], _schema(ddl)).createOrReplaceTempView("message")
+        df = session.sql(query.strip().rstrip(";"))
+        node, simple = df._jdf.queryExecution().analyzed(), True
+        while simple and node.nodeName() in ("Project", "Filter"):
+            simple = node.subqueries().isEmpty()
+            node = node.children().head()
+        simple = simple and node.nodeName() == "SubqueryAlias"
+        while node.nodeName() == "SubqueryAlias":
+            node = node.children().head()
+        return Analysis(tuple(df.columns), simple and node.nodeName() == "View" and simple_parts(query) is not None)
+    except Exception as e:
+        why = reason(e)
+        if why is None:
+            raise
+        return Analysis(error=why)
 
 
-def _message_cte(fields: list[str], view: str, filtered: bool) -> str:
-    """The one-row `message` relation inside the lateral subquery: the outer
-    row's fields, or (for set operations, which Spark decorrelates only this
-    way) the group's row with the outer row's key."""
-    if not fields:
-        return "SELECT 1 AS __rc_empty"
-    if filtered:
-        cols = ", ".join(f"x.{quote(f)} AS {quote(f)}" for f in fields)
-        return f"SELECT {cols} FROM {view} x WHERE x.{KEY} = t.{KEY}"
-    return "SELECT " + ", ".join(f"t.{quote(f)} AS {quote(f)}" for f in fields)
-
-
-def _general(spark: SparkSession, view: str, fields: list[str], query: str, with_counts: bool,
-             filtered: bool = False) -> DataFrame:
-    q = query.strip().rstrip(";")
-    cte = _message_cte(fields, view, filtered)
-    first = spark.sql(
-        f"SELECT t.{KEY}, r.* FROM {view} t, LATERAL (\n"
-        f"WITH message AS ({cte})\nSELECT * FROM (\n{q}\n) LIMIT 1) r"
-    )
-    names = first.columns[1:]
-    pos = _positional(first)
-    first = pos.select(
-        F.col("_c0").alias(KEY),
-        J.row_to_json(F.struct(*[F.col(f"_c{i + 1}").alias(n) for i, n in enumerate(names)])).alias("result"),
-    )
-    if with_counts:
-        counts = spark.sql(
-            f"SELECT t.{KEY}, c.__rc_n FROM {view} t, LATERAL (\n"
-            f"WITH message AS ({cte})\nSELECT count(*) AS __rc_n FROM (\n{q}\n)) c"
-        )
-        out = counts.join(first, KEY, "left").select(KEY, F.col("__rc_n").alias("n_rows"), "result")
-    else:
-        out = first.select(KEY, F.lit(1).cast("bigint").alias("n_rows"), "result")
-    return out.select(
-        F.col(f"{KEY}.msg_seq").alias("msg_seq"), F.col(f"{KEY}.rule_id").alias("rule_id"),
-        "n_rows", "result", F.lit("general").alias("form"),
-    )
+@dataclass
+class Plan:
+    """One query over one schema."""
 
+    number: int
+    query: str
+    ddl: str
+    whole: bool
+    analysis: Analysis
 
-def _first_line(e: Exception) -> str:
-    text = str(e).strip()
-    return text.splitlines()[0][:500] if text else type(e).__name__
+    def result(self, columns: str) -> str:
+        """SQL for a result row as JSON; the row's columns are c0, c1 and so on."""
+        if not self.analysis.columns:
+            return "'{}'"
+        pairs = ", ".join(f"{literal(name)}, {columns}.c{i}" for i, name in enumerate(self.analysis.columns))
+        return f"to_json(named_struct({pairs}), map('ignoreNullFields', 'false'))"
 
+    def names(self) -> str:
+        return ", ".join(f"c{i}" for i in range(len(self.analysis.columns)))
 
-def _build(spark: SparkSession, source: DataFrame, g: Group, with_counts: bool, token: str) -> DataFrame | None:
-    """The group's result plan; sets g.form, or g.error when it cannot run."""
-    if g.query is None:
-        g.error = "no query"
-        return None
-    if g.whole_payload:
-        g.form = "simple"
-        return source.where(F.col("gid") == g.gid).select(
-            "msg_seq", "rule_id", F.lit(1).cast("bigint").alias("n_rows"),
-            F.to_json(F.try_parse_json(F.col("payload"))).alias("result"), F.lit("simple").alias("form"))
-    try:
-        inp = _group_input(spark, source, g)
-    except Exception as e:
-        g.error = f"payload schema: {_first_line(e)}"
-        return None
-    view = f"rc_group_{token}_{g.gid}"
-    inp.createOrReplaceTempView(view)
-    fields = inp.columns[1:]
-    parts = simple_parts(g.query)
-    if parts is not None:
-        try:
-            out = _simple(spark, view, parts[0], parts[1], with_counts)
-            g.form = "simple"
-            return out
-        except Exception:
-            pass
-    try:
-        out = _general(spark, view, fields, g.query, with_counts, filtered=g.form == "filtered")
-        g.form = g.form or "general"
-        return out
-    except Exception as e:
-        g.error = _first_line(e)
-        return None
 
+def _simple(spark: SparkSession, pairs: str, plans: list[Plan]) -> DataFrame:
+    """Plain filters and projections in one pass, without a shuffle.
 
-def _probe(spark: SparkSession, plans: list[tuple[Group, DataFrame]], sample: DataFrame, token: str,
-           with_counts: bool) -> None:
-    """Run the group plans on one sample pair each to catch failures that
-    only show at execution (such as nested correlation); failing groups get
-    an error. Splits the set in halves to find the failing groups."""
-
-    def run(items: list[tuple[Group, DataFrame]]) -> bool:
-        dfs = []
-        for g, _ in items:
-            b = _build(spark, sample, g, with_counts, f"{token}p")
-            if b is None:
-                continue
-            dfs.append(b)
-        if not dfs:
-            return True
-        u = dfs[0]
-        for d in dfs[1:]:
-            u = u.unionByName(d)
+    Each plan is a one-row subquery without a filter, which Spark turns into an
+    expression; only the branch of the pair's own plan is computed.
+    """
+    branches, laterals = [], []
+    for k, p in enumerate(plans):
+        if p.whole:
+            branches.append(f"WHEN {p.number} THEN to_json(t.value)")
+            continue
+        listed, cond, alias = simple_parts(p.query)
+        fields = ", ".join(f"{sql} AS {quote(name)}" for name, sql in typed_fields(p.ddl, "t.value")) or "1 AS none"
+        laterals.append(
+            f", LATERAL (SELECT CASE WHEN x.fires THEN {p.result('x')} END AS json FROM (\n"
+            f"SELECT ({cond or 'true'}\n) AS fires, {listed}\nFROM (SELECT {fields}) AS {alias}) AS x(fires, {p.names()})) AS r{k}")
+        branches.append(f"WHEN {p.number} THEN r{k}.json")
+    out = spark.sql(f"SELECT t.msg_seq, t.rule_id, CASE t.plan {' '.join(branches)} END AS result FROM {pairs} t {' '.join(laterals)}")
+    return out.select("msg_seq", "rule_id", F.col("result").isNotNull().cast("bigint").alias("n_rows"),
+                      "result", F.lit("simple").alias("form"))
+
+
+_SUBQUERY = re.compile(r"(\w+|,|\))?\s*\(\s*select\b", re.IGNORECASE)
+_NOT_SCALAR = {"from", "join", "in", "exists", "as", "lateral", "union", "all", "intersect", "except", "minus", "any", "some"}
+
+
+def scalar_subqueries(query: str) -> list[tuple[int, int]]:
+    """Where the outermost scalar subqueries of a query stand, brackets included."""
+    text, found, at = masked(query), [], 0
+    while m := _SUBQUERY.search(text, at):
+        begin = text.index("(", m.end(1) if m[1] else m.start())
+        depth, end = 0, begin
+        for end in range(begin, len(text)):
+            depth += {"(": 1, ")": -1}.get(text[end], 0)
+            if not depth:
+                break
+        if (m[1] or "").lower() not in _NOT_SCALAR:
+            found.append((begin, end + 1))
+        at = end + 1
+    return found
+
+
+# Where the key of the message goes into a query that then runs over all messages
+# at once, and what such a query must not have.
+_KEYED = re.compile(r"\bselect\b(\s+(distinct|all)\b)?|\bgroup\s+by\b(?!\s+all\b)", re.IGNORECASE)
+_SPANS_ROWS = re.compile(r"\b(order\s+by|limit|offset|over|join|lateral|with|having|group\s+by\s+\d)\b|\(\s*select\b|\*\s*(,|from\b)", re.IGNORECASE)
+
+
+def _general(spark: SparkSession, pairs: str, p: Plan, with_counts: bool) -> DataFrame:
+    """Any other query, as a subquery that sees one message.
+
+    Tries the forms Spark can plan, one after the other; raises the first one's
+    error when it can plan none.
+    """
+    query = p.query.strip().rstrip(";")
+    view = f"{pairs}_{'n' if p.number < 0 else ''}{abs(p.number)}"
+    fields = typed_fields(p.ddl, "value")
+    columns = ", ".join(["struct(msg_seq, rule_id) AS rule_key", *(f"{sql} AS f{i}" for i, (_, sql) in enumerate(fields))])
+    spark.sql(f"SELECT {columns} FROM {pairs} WHERE plan = {p.number}").createOrReplaceTempView(view)
+    own = ", ".join(f"t.f{i} AS {quote(name)}" for i, (name, _) in enumerate(fields)) or "1 AS none"
+    listed = ", ".join(f"x.f{i} AS {quote(name)}" for i, (name, _) in enumerate(fields)) or "1 AS none"
+
+    def lateral(message: str) -> DataFrame:
+        before, text = "", query
+        for k, (begin, end) in reversed(list(enumerate(scalar_subqueries(query)))):
+            before += (f", LATERAL (WITH message AS ({message}) SELECT CASE WHEN count(*) > 1 THEN raise_error("
+                       f"'a subquery used as an expression returned more than one row') ELSE first(x.v) END AS v "
+                       f"FROM {query[begin:end]} AS x(v)) AS s{k}")
+            text = f"{text[:begin]}s{k}.v{text[end:]}"
+        rows = f"WITH message AS ({message})\nSELECT * FROM (\n{text}\n)"
+        total = f", LATERAL (SELECT count(*) AS n FROM (\n{rows}\n)) AS n" if with_counts else ""
+        return spark.sql(
+            f"SELECT t.rule_key, {'n.n' if with_counts else '1L'} AS n_rows, CASE WHEN r.found THEN {p.result('r')} END AS result "
+            f"FROM {view} t {before} {total} {'LEFT' if with_counts else 'INNER'} JOIN LATERAL "
+            f"(SELECT true AS found, * FROM (\n{rows}\n) LIMIT 1) AS r(found, {p.names()}) ON true")
+
+    def keyed() -> DataFrame:
+        if _SPANS_ROWS.search(masked(query)):
+            raise ValueError("needs its message alone")
+        text = query
+        for m in reversed(list(_KEYED.finditer(masked(query)))):
+            text = f"{text[:m.end()]} rulecast_pair, {text[m.end():]}"
+        rows = spark.sql(f"WITH message AS (SELECT x.rule_key AS rulecast_pair, {listed} FROM {view} x)\n{text}")
+        rows = rows.toDF("rule_key", *(f"c{i}" for i in range(len(p.analysis.columns))))
+        row = F.struct(*(F.col(f"c{i}").alias(name) for i, name in enumerate(p.analysis.columns)))
+        return rows.groupBy("rule_key").agg(F.count("*").alias("n_rows"), F.first(J.row_to_json(row)).alias("result"))
+
+    forms = [
+        keyed,  # needs no join
+        lambda: lateral(f"SELECT {own}"),
+        lambda: lateral(f"SELECT {listed} FROM {view} x WHERE x.rule_key = t.rule_key"),
+    ]
+    first = None
+    for form in forms:
         try:
-            u.collect()
-            return True
+            out = form()
+            out._jdf.queryExecution().optimizedPlan()  # some forms fail only here
+            break
         except Exception as e:
-            if len(items) == 1:
-                g = items[0][0]
-                if g.form == "general":
-                    g.form = "filtered"
-                    return run(items)
-                g.error = "cannot run per message: " + _first_line(e)
-            return False
-
-    def search(items):
-        if not items or run(items):
-            return
-        if len(items) == 1:
-            return
-        mid = len(items) // 2
-        search(items[:mid])
-        search(items[mid:])
+            first = e if first is None or isinstance(first, ValueError) else first
+    else:
+        raise first
+    return out.select("rule_key.msg_seq", "rule_key.rule_id", "n_rows", "result", F.lit("simple" if p.analysis.simple else "general").alias("form"))
 
-    search(plans)
 
+# --------------------------------------------------------------------------
+# evaluation
 
 @dataclass
 class Evaluation:
     results: DataFrame     # msg_seq, rule_id, n_rows, result, form
     failures: DataFrame    # msg_seq, rule_id, reason
-    groups: list
+    plans: int
 
 
 def evaluate(spark: SparkSession, matches: DataFrame, work: str, with_counts: bool = False) -> Evaluation:
     """Evaluate every matched pair's rule on its message alone.
 
     `matches` needs msg_seq, rule_id, payload, query and payload_schema. The
-    tagged pairs are written once, partitioned by group, under `work`, so each
-    group's plan reads only its own partition; results and failures are
-    written there too and returned as read back.
+    pairs are written once under `work`, by plan; results and failures are
+    written there too and returned as read back. Only the distinct queries and
+    schemas come to the driver.
     """
-    token = uuid.uuid4().hex[:8]
-    pairs_path = f"{work}/matched_pairs"
-    matches.select(
-        "msg_seq", "rule_id", "payload", "query", "payload_schema",
-        F.when(F.col("payload_schema").isNull(),
-               fields_read_by(payload_fields(F.col("payload")), F.col("query"))).alias("_fields"),
-    ).write.mode("overwrite").parquet(pairs_path)
-    groups, tagged = plan_groups(spark.read.parquet(pairs_path))
-    tagged_path = f"{work}/rule_pairs"
-    tagged.write.mode("overwrite").partitionBy("gid").parquet(tagged_path)
-    source = spark.read.parquet(tagged_path)
-
-    built = []
-    for g in groups:
-        df = _build(spark, source, g, with_counts, token)
-        if df is not None:
-            built.append((g, df))
-    if built:
-        sample = source.groupBy("gid").agg(F.min_by(F.struct("msg_seq", "rule_id", "payload"), "msg_seq").alias("s"))
-        sample = sample.select("s.*", "gid")
-        # A per-message plan fails at run time because of the query's shape,
-        # not the payload's types, so one group per distinct query is probed
-        # and its outcome applies to the query's other groups.
-        risky = [(g, df) for g, df in built if g.form != "simple" and may_fail_at_run_time(g.query)]
-        first_of: dict[str, Group] = {}
-        for g, _ in risky:
-            first_of.setdefault(g.query, g)
-        probed = [(g, df) for g, df in risky if first_of[g.query] is g]
-        _probe(spark, probed, sample, token, with_counts)
-        for g, _ in risky:
-            rep = first_of[g.query]
-            if rep is not g:
-                g.form = rep.form if rep.form == "filtered" else g.form
-                g.error = rep.error
-        rebuilt = []
-        for g, df in built:
-            if g.form == "filtered" and g.error is None:
-                df = _build(spark, source, g, with_counts, token)
-            if g.error is None and df is not None:
-                rebuilt.append((g, df))
-        built = rebuilt
-
-    results_path = f"{work}/rule_results"
-    if built:
-        union = built[0][1]
-        for _, d in built[1:]:
-            union = union.unionByName(d)
+    configure(spark)
+    fields = payload_fields(F.col("payload"))
+    whole = F.col("payload_schema").isNull() & F.col("query").rlike(_SELECT_ALL) & ~F.exists(fields, lambda f: f["type"].contains("ARRAY<"))
+    ddl = F.when(whole, "").otherwise(F.coalesce("payload_schema", fields_ddl(fields_read_by(fields, F.col("query")))))
+    pairs = matches.select("msg_seq", "rule_id", "payload", "query", ddl.alias("ddl"), F.coalesce(whole, F.lit(False)).alias("whole"))
+    pairs = pairs.withColumn("plan", F.xxhash64("query", "ddl", "whole"))
+    pairs_path, results, failures = f"{work}/matched_pairs", f"{work}/rule_results", f"{work}/rule_failures"
+    pairs.hint("rebalance", "plan").write.mode("overwrite").partitionBy("plan").parquet(pairs_path)
+    schema = "msg_seq BIGINT, rule_id BIGINT, payload STRING, query STRING, ddl STRING, whole BOOLEAN, plan BIGINT"
+    stored = spark.read.schema(schema).parquet(pairs_path)
+
+    own_session = _analysis_session(spark.sparkContext)
+    plans, failed = [], []
+    for row in stored.select("plan", "query", "ddl", "whole").distinct().collect():
+        if row["query"] is None:
+            found = Analysis(error="no query")
+        elif row["whole"]:
+            found = Analysis(simple=True)
+        else:
+            found = analyse(own_session, row["query"], row["ddl"] or "")
+        plan = Plan(row["plan"], row["query"], row["ddl"] or "", row["whole"], found)
+        if found.error:
+            failed.append((plan.number, found.error))
+        else:
+            plans.append(plan)
+
+    view = f"rule_pairs_{uuid.uuid4().hex[:8]}"
+    spark.createDataFrame([], RESULT_SCHEMA).write.mode("overwrite").parquet(f"{results}/part=0")
+    spark.createDataFrame([], FAILURE_SCHEMA).write.mode("overwrite").parquet(f"{failures}/part=0")
+    parts = count(1)
+
+    def fail(rows: DataFrame, why: str) -> None:
+        rows.select("msg_seq", "rule_id", F.lit(why).alias("reason")).write.parquet(f"{failures}/part={next(parts)}")
+
+    def build(some: list[Plan], rows: DataFrame) -> DataFrame | None:
+        name = f"{view}_{next(parts)}"
+        rows.where(F.col("plan").isin([p.number for p in some])).select(
+            "msg_seq", "rule_id", "plan", F.try_parse_json("payload").alias("value")).createOrReplaceTempView(name)
+        if all(p.analysis.simple for p in some):
+            try:
+                return _simple(spark, name, some)
+            except (AnalysisException, ParseException):
+                if len(some) > 1:
+                    return reduce(DataFrame.unionByName, filter(None, [build([p], rows) for p in some]))
+        built = []
+        for p in some:
+            try:
+                built.append(_general(spark, name, p, with_counts))
+            except Exception as e:  # Spark has no plan for this query, whatever the message
+                fail(rows.where(F.col("plan") == p.number), reason(e) or str(e).strip())
+        return reduce(DataFrame.unionByName, built) if built else None
+
+    def run(some: list[Plan], rows: DataFrame) -> None:
+        """Write the results of some plans; on errors halve the plans, then the messages."""
+        out = build(some, rows)
+        if out is None:
+            return
         try:
-            union.write.mode("overwrite").parquet(results_path)
-        except Exception:
-            # A run-time failure on some message: evaluate groups one by one
-            # so only the failing groups are reported.
-            first = True
-            for g, d in built:
-                try:
-                    d.write.mode("overwrite" if first else "append").parquet(results_path)
-                    first = False
-                except Exception as e:
-                    g.error = "run-time error: " + _first_line(e)
-            if first:
-                spark.createDataFrame([], RESULT_SCHEMA).write.mode("overwrite").parquet(results_path)
-    else:
-        spark.createDataFrame([], RESULT_SCHEMA).write.mode("overwrite").parquet(results_path)
+            out.write.parquet(f"{results}/part={next(parts)}")
+            return
+        except Exception as e:
+            why = reason(e)
+            if why is None:
+                raise
+        if len(some) > 1:
+            run(some[:len(some) // 2], rows)
+            run(some[len(some) // 2:], rows)
+            return
+        mine = rows.where(F.col("plan") == some[0].number)
+        low, high = mine.agg(F.min("msg_seq"), F.max("msg_seq")).first()
+        if low == high:
+            fail(mine, why)
+            return
+        run(some, mine.where(F.col("msg_seq") <= (low + high) // 2))
+        run(some, mine.where(F.col("msg_seq") > (low + high) // 2))
 
-    errs = [(g.gid, g.error) for g in groups if g.error is not None]
-    err_df = spark.createDataFrame(errs, "gid INT, reason STRING")
-    failures = source.join(F.broadcast(err_df), "gid").select("msg_seq", "rule_id", "reason")
-    failures_path = f"{work}/rule_failures"
-    failures.write.mode("overwrite").parquet(failures_path)
-    for g in groups:
-        spark.catalog.dropTempView(f"rc_group_{token}_{g.gid}")
-        spark.catalog.dropTempView(f"rc_group_{token}p_{g.gid}")
-    return Evaluation(spark.read.parquet(results_path), spark.read.parquet(failures_path), groups)
+    simple = [p for p in plans if p.analysis.simple]
+    general = [p for p in plans if not p.analysis.simple]
+    for chosen, size in ((simple, SIMPLE_AT_ONCE), (general, GENERAL_AT_ONCE)):
+        for k in range(0, len(chosen), size):
+            run(chosen[k:k + size], stored)
+    if failed:
+        why = spark.createDataFrame(failed, "plan BIGINT, reason STRING")
+        stored.join(why, "plan").select("msg_seq", "rule_id", "reason").write.parquet(f"{failures}/part={next(parts)}")
+    return Evaluation(spark.read.schema(RESULT_SCHEMA).parquet(results),
+                      spark.read.schema(FAILURE_SCHEMA).parquet(failures), len(plans) + len(failed))
 
 
 # --------------------------------------------------------------------------
@@ -493,19 +464,19 @@ def evaluate(spark: SparkSession, matches: DataFrame, work: str, with_counts: bo
 def typed_json(matches: DataFrame) -> DataFrame:
     """Payloads typed by each rule's declared schema and serialized back to
     JSON: exactly the declared fields in declared order, null when absent or
-    of the wrong JSON type. One plan per distinct schema, unioned."""
-    schemas = [r["payload_schema"] for r in matches.select("payload_schema").distinct().collect()]
-    spark = matches.sparkSession
-    out = spark.createDataFrame([], "msg_seq BIGINT, rule_id BIGINT, json STRING")
-    for ddl in schemas:
+    of the wrong JSON type. Each distinct schema is one branch of one pass."""
+    branches = []
+    for row in matches.select("payload_schema").distinct().collect():
+        ddl = row["payload_schema"]
         try:
-            cols = _typed_columns(spark, F.col("payload"), ddl, strict_strings=True)
-        except Exception:
+            fields = typed_fields(ddl, "value")
+        except (AnalysisException, ParseException):
             continue
-        part = matches.where(F.col("payload_schema") == ddl).select(
-            "msg_seq", "rule_id", J.row_to_json(F.struct(*cols)).alias("json"))
-        out = out.unionByName(part)
-    return out
+        parts = ", ".join(f"{literal(name)}, {sql}" for name, sql in fields)
+        branches.append(f"WHEN {literal(ddl)} THEN to_json(named_struct({parts}), map('ignoreNullFields', 'false'))")
+    json = F.expr(f"CASE payload_schema {' '.join(branches)} END" if branches else "CAST(NULL AS STRING)")
+    parsed = matches.select("msg_seq", "rule_id", "payload_schema", F.try_parse_json("payload").alias("value"))
+    return parsed.select("msg_seq", "rule_id", json.alias("json")).where("json IS NOT NULL")
 
 
 def infer_rule_schemas(matches: DataFrame) -> DataFrame:
@@ -533,7 +504,7 @@ def infer_rule_schemas(matches: DataFrame) -> DataFrame:
     )
     per = entries.select("rule_id", "msg_seq", F.col("e.key").alias("field"), kind.alias("_k"))
     agg = per.groupBy("rule_id", "field").agg(
-        F.countDistinct("msg_seq").alias("present"),
+        F.count(F.lit(1)).alias("present"),
         F.collect_set(F.when(F.col("_k") != "null", F.col("_k"))).alias("_kinds"),
     )
     kinds = F.col("_kinds")

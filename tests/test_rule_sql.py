@@ -3,6 +3,7 @@
 import json
 import re
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -19,12 +20,12 @@ def _matches(spark, base):
     return rules.match_rules(routing.filter_rule_inputs(routed), scanned)
 
 
-def _alone(spark, payload, ddl, declared, query):
+def _alone(spark, payload, ddl, query):
     """Run `query` with `message` = the one payload; returns (rows, first row JSON) or None on failure."""
-    one = spark.createDataFrame([(payload,)], "payload STRING")
+    one = spark.createDataFrame([(payload,)], "payload STRING").select(F.try_parse_json("payload").alias("value"))
     try:
-        cols = rule_sql._typed_columns(spark, F.col("payload"), ddl, strict_strings=declared)
-        one.select(*cols).createOrReplaceTempView("message")
+        one.selectExpr(*(f"{sql} AS {rule_sql.quote(name)}" for name, sql in rule_sql.typed_fields(ddl, "value"))
+                       ).createOrReplaceTempView("message")
         out = spark.sql(query)
         rows = out.collect()
     except Exception:
@@ -41,42 +42,92 @@ def test_per_message_equivalence(spark, tmp_path, sf0001):
     ev = rule_sql.evaluate(spark, m, str(tmp_path / "eval"), with_counts=True)
     res = {(r["msg_seq"], r["rule_id"]): r for r in ev.results.collect()}
     failed = {(r["msg_seq"], r["rule_id"]) for r in ev.failures.collect()}
-    # Up to two pairs of every rule and payload shape, chosen by message id.
-    shape = F.to_json(rule_sql.payload_fields(F.col("payload")))
-    w = Window.partitionBy("rule_id", shape).orderBy("msg_seq")
-    sample = m.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= 2).select(
-        "msg_seq", "rule_id", "payload", "query", "payload_schema").collect()
-    checked = 0
+    assert len(res) + len(failed) == m.count()
+    # One pair of every query and payload shape, chosen by message id.
+    fields = rule_sql.payload_fields(F.col("payload"))
+    read = F.to_json(rule_sql.fields_read_by(fields, F.col("query")))
+    w = Window.partitionBy("query", "payload_schema", read).orderBy("msg_seq")
+    sample = m.withColumn("ddl", F.coalesce("payload_schema", rule_sql.fields_ddl(fields))).withColumn(
+        "_k", F.row_number().over(w)).where(F.col("_k") <= 1).select("msg_seq", "rule_id", "payload", "query", "ddl").collect()
     for r in sample:
         key = (r["msg_seq"], r["rule_id"])
-        if r["payload_schema"] is not None:
-            ddl, declared = r["payload_schema"], True
-        else:
-            fields = json.loads(r["payload"])
-            shape = spark.range(1).select(rule_sql.payload_fields(F.lit(r["payload"])).alias("f")).first()["f"]
-            ddl = rule_sql._ddl([(f["name"], f["type"]) for f in shape])
-            declared = False
-            assert isinstance(fields, dict)
-        want = _alone(spark, r["payload"], ddl, declared, r["query"])
+        want = _alone(spark, r["payload"], r["ddl"], r["query"])
         if want is None:
-            assert key in failed or key not in res, f"rule {r['rule_id']} should fail on {r['msg_seq']}"
+            assert key in failed, f"rule {r['rule_id']} should fail on {r['msg_seq']}"
             continue
-        if key in failed:
-            continue  # the batch form reports a shape Spark cannot run per message
+        assert key in res, f"{r['query']} fails"
         got = res[key]
         assert got["n_rows"] == want[0], f"rule {r['rule_id']} on {r['msg_seq']}: {got['n_rows']} vs {want[0]}"
         ordered = re.search(r"\border\s+by\b", r["query"], re.I) is not None
         if want[0] == 1 or (want[0] > 1 and ordered):
             assert canonical_json(got["result"]) == canonical_json(want[1]), (r["query"], got["result"], want[1])
-        checked += 1
-    assert checked > 50
-
-
-def test_star_and_simple_shapes():
-    assert rule_sql.expands_star("SELECT * FROM message")
-    assert rule_sql.expands_star("select m.* from message m where x > 1")
-    assert rule_sql.expands_star("SELECT count(*) FROM message")
-    assert rule_sql.simple_parts("SELECT a, b FROM message WHERE a > 1") == ("a, b", "a > 1")
-    assert rule_sql.simple_parts("select count(*) from message group by a") is None
-    assert rule_sql.simple_parts("SELECT a FROM message ORDER BY a LIMIT 1") is None
-    assert rule_sql.simple_parts("SELECT a FROM (SELECT a FROM message)") is None
+    assert len(sample) > 50
+
+
+# Made-up queries over the payload {"temp": 35, "unit": "C"} and what each returns.
+CASES = {
+    "SELECT *, temp + 1 AS t1 FROM message": {"temp": 35, "unit": "C", "t1": 36},
+    "SELECT message.* FROM message": {"temp": 35, "unit": "C"},
+    "SELECT*FROM message": {"temp": 35, "unit": "C"},
+    "SELECT m.temp FROM message AS m WHERE m.temp > 30": {"temp": 35},
+    "SELECT to_json(struct(*)) AS j FROM message": {"j": '{"temp":35,"unit":"C"}'},
+    "SELECT 'over the limit' AS msg FROM message WHERE temp > 30": {"msg": "over the limit"},
+    "SELECT temp + 1 FROM message": {"(temp + 1)": 36},
+    "SELECT (SELECT max(temp) FROM message) AS m, unit FROM message": {"m": 35, "unit": "C"},
+    "SELECT temp FROM message WHERE temp = (SELECT max(temp) FROM message)": {"temp": 35},
+    "SELECT count(*) AS n FROM message WHERE temp > 99": {"n": 0},
+    "SELECT DISTINCT unit FROM message": {"unit": "C"},
+    "SELECT sum(temp) AS s FROM (SELECT temp FROM message UNION ALL SELECT temp FROM message)": {"s": 70},
+    "SELECT temp FROM message WHERE temp > 99": None,
+}
+PLAIN = list(CASES)[:7] + list(CASES)[-1:]
+
+
+@pytest.fixture(scope="module")
+def evaluated(spark, tmp_path_factory):
+    queries = [*CASES, "SELECT temp, count(*) AS c FROM message GROUP BY ROLLUP(temp)",
+               "SELECT assert_true(temp > 30) AS ok FROM message", "SELECT nothing FROM message", "SELEC temp"]
+    payloads = ['{"temp":35,"unit":"C"}', '{"temp":5,"unit":"C"}']
+    rows = [(m, r, p, q, None) for m, p in enumerate(payloads) for r, q in enumerate(queries)]
+    matches = spark.createDataFrame(rows, "msg_seq BIGINT, rule_id BIGINT, payload STRING, query STRING, payload_schema STRING")
+    ev = rule_sql.evaluate(spark, matches, str(tmp_path_factory.mktemp("rules")), with_counts=True)
+    results = {(r["msg_seq"], queries[r["rule_id"]]): r for r in ev.results.collect()}
+    return results, {(r["msg_seq"], queries[r["rule_id"]]): r["reason"] for r in ev.failures.collect()}
+
+
+@pytest.mark.parametrize("query", CASES)
+def test_results(evaluated, query):
+    row = evaluated[0][0, query]
+    assert (json.loads(row["result"]) if row["result"] else None) == CASES[query]
+    assert row["n_rows"] == (CASES[query] is not None)
+    assert row["form"] == ("simple" if query in PLAIN else "general")
+
+
+def test_grouping_sets(evaluated):
+    row = evaluated[0][0, "SELECT temp, count(*) AS c FROM message GROUP BY ROLLUP(temp)"]
+    assert row["n_rows"] == 2 and json.loads(row["result"])["c"] == 1
+
+
+def test_only_failing_pairs_fail(evaluated):
+    results, failures = evaluated
+    assert json.loads(results[0, "SELECT assert_true(temp > 30) AS ok FROM message"]["result"]) == {"ok": None}
+    assert {q for m, q in failures if m == 0} == {"SELECT nothing FROM message", "SELEC temp"}
+    assert "temp > 30" in failures[1, "SELECT assert_true(temp > 30) AS ok FROM message"]
+
+
+def test_plans_do_not_grow_with_messages(spark, tmp_path):
+    def plans(n):
+        rows = [(m, 1, '{"temp":%d.5}' % m, "SELECT temp FROM message", None) for m in range(n)]
+        matches = spark.createDataFrame(rows, "msg_seq BIGINT, rule_id BIGINT, payload STRING, query STRING, payload_schema STRING")
+        return rule_sql.evaluate(spark, matches, str(tmp_path / str(n))).plans
+
+    assert plans(2) == plans(50) == 1
+
+
+def test_declared_types(spark):
+    """Values of another JSON type than declared are null, also inside objects."""
+    payload = '{"a":"NaN","b":{"c":3,"d":"x"},"e":[1,"2"],"f":2.5}'
+    ddl = "a DOUBLE, b STRUCT<c: STRING, d: STRING>, e ARRAY<BIGINT>, f BIGINT"
+    matches = spark.createDataFrame([(1, 1, payload, ddl)], "msg_seq BIGINT, rule_id BIGINT, payload STRING, payload_schema STRING")
+    assert json.loads(rule_sql.typed_json(matches).first()["json"]) == {
+        "a": None, "b": {"c": None, "d": "x"}, "e": [1, None], "f": None}
