@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 RULE_COLUMNS = ["rule_id", "project", "kafka_topic", "query", "action", "payload_schema", "params"]
 
-# The rule store is small; beyond this many rules matching switches from a
-# broadcast join to a shuffle join on project.
-BROADCAST_RULES_LIMIT = 200_000
-
 
 def scan_rules(message_rules: DataFrame) -> DataFrame:
     """Every stored rule, marked valid when pattern, query and action are present.
@@ -81,22 +77,17 @@ def pattern_matches(topic: Column, pattern: Column, mode: str) -> Column:
     raise ValueError(f"unknown matching mode {mode!r}")
 
 
-def match_rules(messages: DataFrame, rules: DataFrame, mode: str = "substring",
-                rule_count: int | None = None) -> DataFrame:
+def match_rules(messages: DataFrame, rules: DataFrame, mode: str = "substring") -> DataFrame:
     """Pair rule-eligible messages with every valid rule of their project whose
     pattern matches the full topic.
 
-    The rule side is broadcast when its row count (counted here unless given)
-    is within BROADCAST_RULES_LIMIT; the join is then a map-side hash join on
-    project with the pattern test as a residual condition, and a hot project
-    costs no shuffle. Larger rule stores fall back to a shuffle join.
+    A join on the project with the pattern test as a further condition. Spark
+    knows the size of the stored rules and sends them to every task if they are
+    small, as they usually are; otherwise it splits hot projects.
     """
     valid = rules.where(F.col("valid")).select(
         "rule_id", F.col("project").alias("_rp"), "kafka_topic", "query", "action",
         "payload_schema", "params",
     )
-    if rule_count is None:
-        rule_count = valid.count()
-    side = F.broadcast(valid) if rule_count <= BROADCAST_RULES_LIMIT else valid
     cond = (F.col("project") == F.col("_rp")) & pattern_matches(F.col("topic"), F.col("kafka_topic"), mode)
-    return messages.join(side, cond).drop("_rp")
+    return messages.join(valid, cond).drop("_rp")

@@ -24,6 +24,9 @@ from rulecast.sources import tables
 # The zone whose local hours name the time-rule buckets.
 LOCAL_ZONE = "Asia/Kolkata"
 
+# The hours [start, end) that hourly rules fire for unless a caller names others, in UTC.
+SPAN = ("2025-03-01 00:00:00", "2025-03-29 00:00:00")
+
 
 def _routed(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
@@ -288,7 +291,6 @@ def sink_archive(spark: SparkSession, base: str) -> DataFrame:
     run = run_rules(spark, base)
     rows = actions.archive_records(run.dispatched(), run.routed)
     sinks.write_batch(rows, run.work, "archive", 0)
-    sinks.write_batch(rows, run.work, "archive", 0)
     return sinks.read_table(spark, run.work, "archive").drop("batch_id")
 
 
@@ -352,17 +354,8 @@ def _time_rules(spark: SparkSession, base: str) -> DataFrame:
     return time_rules.scan_time_rules(tables.read_table(spark, base, "time_rules"))
 
 
-def feed_span(spark: SparkSession, base: str) -> tuple[str, str]:
-    """The whole UTC days the feed's arrivals cover, as [start, end)."""
-    row = tables.read_feed(spark, base).agg(
-        F.date_trunc("day", F.min("arrived_at")).alias("s"),
-        F.date_add(F.to_date(F.max("arrived_at")), 1).alias("e")).collect()[0]
-    return row["s"].strftime("%Y-%m-%d %H:%M:%S"), row["e"].strftime("%Y-%m-%d 00:00:00")
-
-
-def _ticks(spark: SparkSession, base: str) -> DataFrame:
-    start, end = feed_span(spark, base)
-    return time_rules.ticks(spark, start, end, LOCAL_ZONE)
+def _ticks(spark: SparkSession, span: tuple[str, str]) -> DataFrame:
+    return time_rules.ticks(spark, *span, LOCAL_ZONE)
 
 
 def scan_time_rules(spark: SparkSession, base: str) -> DataFrame:
@@ -376,9 +369,9 @@ def hour_slot(spark: SparkSession, base: str) -> DataFrame:
     return time_rules.hour_slot(tables.source_messages(tables.read_feed(spark, base)), LOCAL_ZONE)
 
 
-def time_rules_due(spark: SparkSession, base: str) -> DataFrame:
-    """Which hourly rules are due at each local hour of the feed's span."""
-    return time_rules.time_rules_due(_time_rules(spark, base), _ticks(spark, base))
+def time_rules_due(spark: SparkSession, base: str, span: tuple[str, str] = SPAN) -> DataFrame:
+    """Which hourly rules are due at each local hour of the span, with or without messages."""
+    return time_rules.time_rules_due(_time_rules(spark, base), _ticks(spark, span))
 
 
 def action_timed_publish(spark: SparkSession, base: str) -> DataFrame:
@@ -386,10 +379,10 @@ def action_timed_publish(spark: SparkSession, base: str) -> DataFrame:
     return time_rules.action_timed_publish(_time_rules(spark, base))
 
 
-def time_rule_publish(spark: SparkSession, base: str) -> DataFrame:
+def time_rule_publish(spark: SparkSession, base: str, span: tuple[str, str] = SPAN) -> DataFrame:
     """Every hourly rule fired once per local hour of the span, written to the outbox."""
     tr = _time_rules(spark, base)
-    pub = time_rules.time_rule_publish(time_rules.time_rules_due(tr, _ticks(spark, base)),
+    pub = time_rules.time_rule_publish(time_rules.time_rules_due(tr, _ticks(spark, span)),
                                        time_rules.action_timed_publish(tr))
     root = work_dir(spark, "time-rules")
     rows = engine.with_action_id(engine.outbox_rows(None, None, None, pub))
@@ -410,10 +403,10 @@ def route_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
     return stats.route_counts_hourly(_routed(spark, base))
 
 
-def activity_counts(spark: SparkSession, base: str) -> DataFrame:
+def activity_counts(spark: SparkSession, base: str, span: tuple[str, str] = SPAN) -> DataFrame:
     """Messages, rule matches and due hourly rules per UTC hour."""
     routed, _, matches = _rule_inputs(spark, base)
-    due = time_rules.time_rules_due(_time_rules(spark, base), _ticks(spark, base))
+    due = time_rules.time_rules_due(_time_rules(spark, base), _ticks(spark, span))
     return stats.activity_counts(routed, matches, due)
 
 
@@ -511,9 +504,8 @@ def ingest_feed(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
     routed_body = routing.routed_with_body(tables.read_feed(spark, base))
     root = work_dir(spark, "ingest")
-    for _ in range(2):
-        sinks.write_batch(routing.usable_messages(routed_body.drop("body")), root, "messages", 0)
-        sinks.write_batch(routing.quarantine(routed_body), root, "rejects", 0)
+    sinks.write_batch(routing.usable_messages(routed_body.drop("body")), root, "messages", 0)
+    sinks.write_batch(routing.quarantine(routed_body), root, "rejects", 0)
     return sinks.read_table(spark, root, "messages").select(*routing.ROUTE_COLUMNS)
 
 
@@ -522,7 +514,6 @@ def sink_alerts(spark: SparkSession, base: str) -> DataFrame:
     alerts = routing.alert_records(_routed(spark, base))
     root = work_dir(spark, "alerts")
     sinks.write_batch(alerts, root, "alerts", 0)
-    sinks.write_batch(alerts, root, "alerts", 0)
     return sinks.read_table(spark, root, "alerts").select(
         "project", "msg_seq", "arrived_at", "device_name", "message")
 
@@ -532,11 +523,10 @@ def sink_state(spark: SparkSession, base: str) -> DataFrame:
     docs = state.state_documents(state.device_state_merge(_routed(spark, base), _snapshot(spark, base)))
     root = work_dir(spark, "state")
     sinks.write_batch(docs, root, "state", 0)
-    sinks.write_batch(docs, root, "state", 0)
     return sinks.read_table(spark, root, "state").select("doc_id", "project", "thing_type", "epoch_s", "state")
 
 
-def backfill(spark: SparkSession, base: str) -> tuple[DataFrame, str, DataFrame]:
+def backfill(spark: SparkSession, base: str, span: tuple[str, str] = SPAN) -> tuple[DataFrame, str, DataFrame]:
     """Run the whole engine once over the full feed. Returns the outbox as
     read back, the folder holding every sink table, and the routed feed."""
     configure(spark)
@@ -545,7 +535,7 @@ def backfill(spark: SparkSession, base: str) -> tuple[DataFrame, str, DataFrame]
     out = engine.process_batch(
         spark, records, _snapshot(spark, base),
         rules.scan_rules(tables.read_table(spark, base, "message_rules")),
-        _time_rules(spark, base), _ticks(spark, base), root, 0, f"{root}/_work")
+        _time_rules(spark, base), _ticks(spark, span), root, 0, f"{root}/_work")
     return out.outbox, root, out.routed
 
 

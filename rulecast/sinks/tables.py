@@ -1,9 +1,8 @@
 """Idempotent table sinks.
 
-Every sink table is Parquet partitioned by `batch_id` first. A batch is
-written with dynamic partition overwrite, so writing the same batch again
-(a retried micro-batch, a rerun backfill) replaces exactly that batch's
-partitions and never adds copies. Readers see the union of all batches.
+Every sink table is Parquet with one folder per batch. Writing the same batch
+again (a retried micro-batch, a rerun backfill) replaces that folder, so it
+neither adds copies nor leaves old rows. Readers see the union of all batches.
 
 Tables:
     outbox      outgoing messages, with a stable `action_id`
@@ -17,6 +16,7 @@ Tables:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,22 +32,34 @@ PARTITIONS = {
 
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    """Write one batch of a sink table; rewriting a batch replaces it."""
-    cols = ["batch_id", *PARTITIONS.get(table, [])]
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(f"{root}/{table}")
-    )
-
-
-def read_table(spark: SparkSession, root: str, table: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{root}/{table}")
+    """Write one batch of a sink table; rewriting a batch replaces all of it.
+
+    The columns that name folders are copies: folder names lose the difference
+    between empty text and null, and between `007` and 7.
+    """
+    folders = {f"by_{c}": F.col(c) for c in PARTITIONS.get(table, [])}
+    if folders:
+        df = df.withColumns(folders).hint("rebalance", *folders)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*folders).parquet(f"{root}/{table}/batch_id={int(batch_id)}")
+
+
+def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """All batches of a sink table."""
+    rows = spark.read.parquet(f"{root}/{table}")
+    return rows.drop(*(f"by_{c}" for c in PARTITIONS.get(table, [])))
+
+
+def read_before(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
+    """The newest batch of a sink table before `batch_id`; None if there is none."""
+    try:
+        rows = read_table(spark, root, table)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    last = rows.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    return None if last is None else rows.where(F.col("batch_id") == last)
 
 
 def action_id(*cols) -> F.Column:

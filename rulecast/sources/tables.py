@@ -69,12 +69,13 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def read_kafka_feed(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+def read_kafka_feed(spark: SparkSession, options: dict[str, str], partitions: int = 10_000) -> DataFrame:
     """The broker feed read from Kafka, mapped to the feed layout.
 
     `options` are the Kafka source options (`kafka.bootstrap.servers`,
     `subscribe`, ...). A record is identified by (partition, offset), so
-    `msg_seq` packs both into one number; `arrived_at` is the broker
+    `msg_seq` packs both into one number, which holds for topics of up to
+    `partitions` partitions; `arrived_at` is the broker
     timestamp. Needs the Spark Kafka connector on the classpath.
     """
     reader = spark.readStream.format("kafka")
@@ -82,7 +83,8 @@ def read_kafka_feed(spark: SparkSession, options: dict[str, str]) -> DataFrame:
         reader = reader.option(k, v)
     raw = reader.load()
     return raw.select(
-        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_seq"),
+        F.when(F.col("partition") < partitions, F.col("offset") * partitions + F.col("partition"))
+        .otherwise(F.raise_error(F.lit("the topic has more partitions than given"))).cast("long").alias("msg_seq"),
         F.col("partition").cast("int").alias("src_partition"),
         F.col("offset").cast("long").alias("src_offset"),
         F.col("timestamp").cast("timestamp").alias("arrived_at"),

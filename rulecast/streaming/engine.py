@@ -21,7 +21,9 @@ executed twice, leaves every row exactly once:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -94,10 +96,10 @@ def start_ingest(feed_stream: DataFrame, root: str, checkpoint: str,
 
 def start_alerts(feed_stream: DataFrame, out: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Append alert records to a log partitioned by project (exactly once)."""
-    alerts = routing.alert_records(routing.decode(distinct_records(feed_stream)))
+    """Append alert records to a log with a folder per project (exactly once)."""
+    alerts = routing.alert_records(routing.decode(distinct_records(feed_stream))).withColumn("by_project", F.col("project"))
     return (_writer(alerts, checkpoint, trigger, "alerts").format("parquet")
-            .partitionBy("project").option("path", out).start())
+            .partitionBy("by_project").option("path", out).start())
 
 
 # ---- running aggregates -----------------------------------------------------
@@ -130,7 +132,8 @@ def start_project_hour_counts(feed_stream: DataFrame, root: str, checkpoint: str
     late still lands in its own window. The state holds one row per project
     and hour.
     """
-    routed = routing.decode(distinct_records(feed_stream)).where(F.col("project").isNotNull())
+    routed = routing.decode(distinct_records(feed_stream)).where(
+        F.col("project").isNotNull() & ~F.col("route").isin("bad_json", "bad_topic"))
     counts = routed.groupBy("project", F.window("arrived_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("route") == "alert", 1)).alias("alerts"),
@@ -165,39 +168,40 @@ def read_device_state(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- hourly rules from a clock ----------------------------------------------
 
-def local_hour_start(ts: Column, zone: str) -> Column:
-    """The UTC instant at which the local hour holding `ts` began."""
-    return F.to_utc_timestamp(F.date_trunc("hour", F.from_utc_timestamp(ts, zone)), zone)
-
-
-def start_time_rules(clock_stream: DataFrame, time_rule_set: DataFrame, out: str, checkpoint: str,
-                     zone: str, since=None, until=None, trigger: dict | None = None,
-                     catch_up_hours: int = 48) -> StreamingQuery:
+def start_time_rules(clock_stream: DataFrame, time_rule_set: DataFrame, root: str, checkpoint: str,
+                     zone: str, since: dt.datetime | None = None, until: dt.datetime | None = None,
+                     trigger: dict | None = None) -> StreamingQuery:
     """Fire hourly rules from a stream of clock readings (`timestamp` column).
 
-    A reading stands for every local hour that began in the `catch_up_hours`
-    before it, so hours missed while the engine or the clock was down fire
-    when the next reading comes. Those ticks are de-duplicated with a
-    watermark of the same width: a reading seen twice, or again after a
-    restart, fires nothing new, and the state holds only recent ticks. Due
-    rules come from a broadcast join with the (small) time-rule table; rows
-    go to a Parquet sink, exactly once. `since`/`until` bound the ticks
-    fired ([since, until)).
+    Each micro-batch fires every local hour that began after those of earlier
+    batches and up to its newest reading, however long the engine or the clock
+    was down. The `clock` table keeps how far each batch came, so a reading seen
+    twice fires nothing new and a repeated batch writes the same rows again.
+    `since`/`until` bound the hours fired ([since, until)); without `since`, the
+    first reading starts them. Rows go to the `time_rule_out` table.
     """
-    now = local_hour_start(F.col("timestamp"), zone)
-    ticks = clock_stream.select(F.explode(F.sequence(
-        now - F.expr(f"INTERVAL {int(catch_up_hours)} HOURS"), now, F.expr("INTERVAL 1 HOUR"))).alias("tick"))
-    ticks = ticks.where(F.minute(F.from_utc_timestamp(F.col("tick"), zone)) == 0)
-    if since is not None:
-        ticks = ticks.where(F.col("tick") >= F.lit(since))
-    if until is not None:
-        ticks = ticks.where(F.col("tick") < F.lit(until))
-    ticks = ticks.withWatermark("tick", f"{int(catch_up_hours)} hours").dropDuplicates(["tick"])
-    ticks = ticks.withColumn("hour", F.hour(F.from_utc_timestamp(F.col("tick"), zone)))
     publishing = time_rules.action_timed_publish(time_rule_set)
-    fired = ticks.join(F.broadcast(publishing), "hour").select(
-        "time_rule_id", "tick", "destination", "body")
-    return _writer(fired, checkpoint, trigger, "time_rules").format("parquet").option("path", out).start()
+    text = lambda seconds: dt.datetime.fromtimestamp(seconds, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        first, last = df.agg(F.min(F.unix_timestamp("timestamp")), F.max(F.unix_timestamp("timestamp"))).first()
+        if last is None:
+            return
+        earlier = sinks.read_before(spark, root, "clock", batch_id)
+        if earlier is not None:
+            begin = earlier.first()["until"]
+        else:
+            begin = int(since.timestamp()) if since is not None else first - first % 900
+        end = last + 1 if until is None else min(last + 1, int(until.timestamp()))
+        if begin < end:
+            ticks = time_rules.ticks(spark, text(begin), text(end), zone)
+            fired = ticks.join(publishing, "hour").select("time_rule_id", "tick", "destination", "body")
+            sinks.write_batch(fired, root, "time_rule_out", batch_id)
+        reached = spark.createDataFrame([(max(begin, end),)], "until BIGINT")
+        sinks.write_batch(reached, root, "clock", batch_id)
+
+    return _writer(clock_stream, checkpoint, trigger, "time_rules").foreachBatch(batch).start()
 
 
 # ---- message rules ------------------------------------------------------------
@@ -233,7 +237,7 @@ def match_rules_as_of(messages: DataFrame, versions: DataFrame) -> DataFrame:
         F.col("valid_to").isNull() | (F.col("arrived_at") < F.col("valid_to")))
     cond = (F.col("project") == F.col("_rp")) & rules.pattern_matches(
         F.col("topic"), F.col("kafka_topic"), "substring") & in_force
-    return messages.join(F.broadcast(side), cond).drop("_rp", "valid_from", "valid_to")
+    return messages.join(side, cond).drop("_rp", "valid_from", "valid_to")
 
 
 def start_rule_refresh(feed_stream: DataFrame, read_rules, read_edits, root: str, checkpoint: str,
@@ -290,15 +294,8 @@ def start_rule_outbox(feed_stream: DataFrame, rule_set: DataFrame, root: str, ch
 def snapshot_before(spark: SparkSession, root: str, batch_id: int, initial: DataFrame) -> DataFrame:
     """Device state before `batch_id`: the newest snapshot an earlier batch
     wrote, else the stored state. A replayed batch sees the same snapshot."""
-    path = f"{root}/state"
-    try:
-        t = spark.read.parquet(path)
-    except Exception:
-        return initial
-    prev = t.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).collect()[0][0]
-    if prev is None:
-        return initial
-    return t.where(F.col("batch_id") == prev).select(*state.DEVICE, "payload", "epoch_s")
+    earlier = sinks.read_before(spark, root, "state", batch_id)
+    return initial if earlier is None else earlier.select(*state.DEVICE, "payload", "epoch_s")
 
 
 def start_engine(feed_stream: DataFrame, initial_state: DataFrame, rule_set: DataFrame, root: str,
