@@ -22,7 +22,7 @@ EMAIL_SEPARATOR = "\n\nMessage obtained from device is : \n"
 def dispatch_actions(fired: DataFrame, rules: DataFrame) -> DataFrame:
     """Fired pairs whose action names a channel exactly (case-sensitive)."""
     acts = rules.select("rule_id", "action", "params")
-    return fired.join(F.broadcast(acts), "rule_id").where(F.col("action").isin(*CHANNELS)).select(
+    return fired.join(acts, "rule_id").where(F.col("action").isin(*CHANNELS)).select(
         "msg_seq", "rule_id", F.col("action").alias("channel"), "result", "params"
     )
 

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import lru_cache, reduce
 from itertools import count
@@ -48,7 +49,8 @@ RESULT_SCHEMA = "msg_seq BIGINT, rule_id BIGINT, n_rows BIGINT, result STRING, f
 FAILURE_SCHEMA = "msg_seq BIGINT, rule_id BIGINT, reason STRING"
 
 #: Plans that run together in one pass or one job.
-SIMPLE_AT_ONCE, GENERAL_AT_ONCE = 40, 12
+SIMPLE_AT_ONCE, GENERAL_AT_ONCE = 40, 8
+JOBS_AT_ONCE = 6
 
 _HIDDEN = re.compile(
     r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`(?:[^`]|``)*`|--[^\n]*|/\*.*?\*/""", re.DOTALL)
@@ -448,9 +450,10 @@ def evaluate(spark: SparkSession, matches: DataFrame, work: str, with_counts: bo
 
     simple = [p for p in plans if p.analysis.simple]
     general = [p for p in plans if not p.analysis.simple]
-    for chosen, size in ((simple, SIMPLE_AT_ONCE), (general, GENERAL_AT_ONCE)):
-        for k in range(0, len(chosen), size):
-            run(chosen[k:k + size], stored)
+    groups = [chosen[k:k + size] for chosen, size in ((simple, SIMPLE_AT_ONCE), (general, GENERAL_AT_ONCE))
+              for k in range(0, len(chosen), size)]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:  # most of a small batch's time is planning
+        list(pool.map(lambda some: run(some, stored), groups))
     if failed:
         why = spark.createDataFrame(failed, "plan BIGINT, reason STRING")
         stored.join(why, "plan").select("msg_seq", "rule_id", "reason").write.parquet(f"{failures}/part={next(parts)}")

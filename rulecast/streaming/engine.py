@@ -192,7 +192,8 @@ def start_time_rules(clock_stream: DataFrame, time_rule_set: DataFrame, root: st
         if earlier is not None:
             begin = earlier.first()["until"]
         else:
-            begin = int(since.timestamp()) if since is not None else first - first % 900
+            begin = int(since.timestamp()) if since is not None else first
+        begin += -begin % 900  # hours begin on a quarter of an hour in every zone
         end = last + 1 if until is None else min(last + 1, int(until.timestamp()))
         if begin < end:
             ticks = time_rules.ticks(spark, text(begin), text(end), zone)
