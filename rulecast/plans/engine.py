@@ -12,7 +12,7 @@ the streaming engine (each micro-batch). For a batch it:
    to the outbox, mongodb archives to `archive`, failures to `rule_errors`;
 5. fires the hourly rules whose ticks fall in the batch's time range.
 
-Every table is written per batch with dynamic partition overwrite, so a
+Every table is written per batch and replaced whole when repeated, so a
 retried batch leaves the same rows. Outbox rows carry a stable `action_id`.
 """
 

@@ -9,7 +9,7 @@ executed twice, leaves every row exactly once:
 * single-table outputs in append mode use the Parquet file sink, whose
   commit log makes them exactly-once;
 * multi-table outputs use `foreachBatch` and `sinks.write_batch`, which
-  replaces a batch's partitions when the same batch id is written again;
+  replaces a batch's folder when the same batch id is written again;
 * running aggregates use update mode and write each batch's changed rows
   under its batch id; readers take the newest version of each key.
 
