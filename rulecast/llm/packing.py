@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from rulecast.llm.tables import staged
-from rulecast.llm.words import slices
+from rulecast.llm.tables import staged, text_slices
 
 
 class WordIds(dict):
@@ -59,34 +58,32 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, seen = word_ids(shipped.value), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for begin, stop in slices(texts):
-                owner, start, length, total, ids, nth = [], [], [], [], [], []
-                for i in range(begin, stop):
-                    all_ids = words.of(texts[i]) + end
-                    n = len(all_ids) // 4
-                    for at in range(0, n, capacity):
-                        size = min(capacity, n - at)
-                        owner.append(i)
-                        start.append(at)
-                        length.append(size)
-                        total.append(n)
-                        ids.append(all_ids[4 * at : 4 * (at + size)])
-                        nth.append(seen[size])
-                        seen[size] += 1
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("id").take(pa.array(owner, pa.int64())),
-                        pa.array(start, pa.int64()),
-                        pa.array(length, pa.int32()),
-                        pa.array(total, pa.int64()),
-                        pa.array(ids, pa.binary()),
-                        pa.array([part] * len(owner), pa.int32()),
-                        pa.array(nth, pa.int64()),
-                    ],
-                    names=schema.names,
-                )
+        for rows, texts in text_slices(batches):
+            owner, start, length, total, ids, nth = [], [], [], [], [], []
+            for i, text in enumerate(texts):
+                all_ids = words.of(text) + end
+                n = len(all_ids) // 4
+                for at in range(0, n, capacity):
+                    size = min(capacity, n - at)
+                    owner.append(i)
+                    start.append(at)
+                    length.append(size)
+                    total.append(n)
+                    ids.append(all_ids[4 * at : 4 * (at + size)])
+                    nth.append(seen[size])
+                    seen[size] += 1
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows.column("id").take(pa.array(owner, pa.int64())),
+                    pa.array(start, pa.int64()),
+                    pa.array(length, pa.int32()),
+                    pa.array(total, pa.int64()),
+                    pa.array(ids, pa.binary()),
+                    pa.array([part] * len(owner), pa.int32()),
+                    pa.array(nth, pa.int64()),
+                ],
+                names=schema.names,
+            )
 
     return read.mapInArrow(cut, schema)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rulecast.llm.words import slices
+from rulecast.llm.tables import text_slices
 
 _RANGE_BITS = 16
 
@@ -29,14 +29,12 @@ def count_prints(
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for begin, end in slices(texts):
-                found.append(slots(distinct(texts[begin:end]), bits).astype(np.uint32))
-                held += len(found[-1])
-                if held > 8_000_000:
-                    yield packed(found)
-                    found, held = [], 0
+        for _, texts in text_slices(batches, text_col):
+            found.append(slots(distinct(texts), bits).astype(np.uint32))
+            held += len(found[-1])
+            if held > 4_000_000:
+                yield packed(found)
+                found, held = [], 0
         if held:
             yield packed(found)
 

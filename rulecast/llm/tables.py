@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +28,25 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_slices(
+    batches: Iterable[pa.RecordBatch], text_col: str = "text", size: int = SLICE_BYTES, most: int = 10_000
+) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """Groups of rows with about `size` bytes of text each, and their texts.
+
+    Only one group's texts are Python strings at a time. A worker process outlives
+    its task, so memory the task no longer needs goes back to the system at the end.
+    """
+    try:
+        for batch in batches:
+            column = batch.column(text_col)
+            for begin, end in slices(pc.fill_null(pc.binary_length(column), 0).to_pylist(), size, most):
+                yield batch.slice(begin, end - begin), column.slice(begin, end - begin).to_pylist()
+    finally:
+        batch = column = None
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     df: DataFrame,
     work: Callable[[pa.RecordBatch, list[str | None]], pa.RecordBatch],
@@ -38,10 +58,8 @@ def map_texts(
     """Apply `work` to groups of rows with about `size` characters of text each."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(text_col).to_pylist()
-            for begin, end in slices(texts, size, most):
-                yield work(batch.slice(begin, end - begin), texts[begin:end])
+        for part, texts in text_slices(batches, text_col, size, most):
+            yield work(part, texts)
 
     return df.mapInArrow(run, schema)
 

@@ -99,13 +99,13 @@ class Words:
         return owner[start], mixed(run_prints(sums, start, start + length))
 
 
-def slices(texts: Sequence[str | None], size: int = SLICE_BYTES, most: int = 10_000) -> Iterator[tuple[int, int]]:
-    """Bounds of consecutive groups of at most `most` texts with about `size` characters."""
+def slices(lengths: Sequence[int], size: int = SLICE_BYTES, most: int = 10_000) -> Iterator[tuple[int, int]]:
+    """Bounds of consecutive groups of at most `most` texts with a total length of about `size`."""
     begin = total = 0
-    for i, t in enumerate(texts):
-        total += len(t or "")
+    for i, length in enumerate(lengths):
+        total += length
         if total >= size or i + 1 - begin >= most:
             yield begin, i + 1
             begin, total = i + 1, 0
-    if begin < len(texts):
-        yield begin, len(texts)
+    if begin < len(lengths):
+        yield begin, len(lengths)
