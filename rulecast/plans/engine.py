@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulecast.operators import actions, routing, rule_sql, rules, state, time_rules
@@ -36,6 +36,14 @@ class BatchOutputs:
     routed: DataFrame
 
 
+def reply_rows(replies: DataFrame, source: Column, *more: str) -> DataFrame:
+    """State replies in outbox form, with `more` of their columns after it."""
+    return replies.select(
+        source.alias("source"), "msg_seq", F.lit(None).cast("bigint").alias("rule_id"),
+        F.lit(None).cast("timestamp").alias("tick"), F.lit("mqtt").alias("channel"), "destination",
+        F.array().cast(HEADERS_TYPE).alias("headers"), "body", *more)
+
+
 def outbox_rows(rule_actions: DataFrame | None, replies: DataFrame | None, echoes: DataFrame | None,
                 timed: DataFrame | None) -> DataFrame:
     """All outgoing messages in outbox form (see OUTBOX_COLUMNS)."""
@@ -46,15 +54,9 @@ def outbox_rows(rule_actions: DataFrame | None, replies: DataFrame | None, echoe
             F.lit("rule").alias("source"), "msg_seq", "rule_id", F.lit(None).cast("timestamp").alias("tick"),
             "channel", "destination", "headers", "body"))
     if replies is not None:
-        parts.append(replies.select(
-            F.lit("state_reply").alias("source"), "msg_seq", F.lit(None).cast("bigint").alias("rule_id"),
-            F.lit(None).cast("timestamp").alias("tick"), F.lit("mqtt").alias("channel"), "destination",
-            empty.alias("headers"), "body"))
+        parts.append(reply_rows(replies, F.lit("state_reply")))
     if echoes is not None:
-        parts.append(echoes.select(
-            F.lit("state_echo").alias("source"), "msg_seq", F.lit(None).cast("bigint").alias("rule_id"),
-            F.lit(None).cast("timestamp").alias("tick"), F.lit("mqtt").alias("channel"), "destination",
-            empty.alias("headers"), "body"))
+        parts.append(reply_rows(echoes, F.lit("state_echo")))
     if timed is not None:
         parts.append(timed.select(
             F.lit("time_rule").alias("source"), F.lit(None).cast("bigint").alias("msg_seq"),

@@ -42,6 +42,12 @@ def _routed_table(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).select(*routing.ROUTE_COLUMNS)
 
 
+def _written(spark: SparkSession, rows: DataFrame, root: str, table: str) -> DataFrame:
+    """Write the rows as the only batch of a sink table; returns them as read back."""
+    sinks.write_batch(rows, root, table, 0)
+    return sinks.read_table(spark, root, table).select(rows.columns)
+
+
 def _snapshot(spark: SparkSession, base: str) -> DataFrame:
     return state.scan_state(tables.read_table(spark, base, "device_state"))
 
@@ -132,13 +138,17 @@ def state_echo(spark: SparkSession, base: str) -> DataFrame:
 
 
 def state_reply_job(spark: SparkSession, base: str) -> DataFrame:
-    """All state replies: device lookups, type-wide lookups and echoes."""
-    return state.state_replies(_routed_table(spark, base), _snapshot(spark, base))
+    """All state replies, written to the outbox: device lookups, type-wide lookups and echoes."""
+    replies = state.state_replies(_routed_table(spark, base), _snapshot(spark, base))
+    source = F.when(F.col("kind") == "echo", "state_echo").otherwise("state_reply")
+    rows = engine.with_action_id(engine.reply_rows(replies, source, "kind"))
+    return _written(spark, rows, work_dir(spark, "replies"), "outbox").select("msg_seq", "kind", "destination", "body")
 
 
 def device_state_merge(spark: SparkSession, base: str) -> DataFrame:
-    """The next state snapshot: stored state with the feed's updates merged in."""
-    return state.device_state_merge(_routed_table(spark, base), _snapshot(spark, base))
+    """The next state snapshot, written out: stored state with the feed's updates merged in."""
+    merged = state.device_state_merge(_routed(spark, base), _snapshot(spark, base))
+    return _written(spark, merged, work_dir(spark, "snapshot"), "state")
 
 
 def reply_topic(spark: SparkSession, base: str) -> DataFrame:
@@ -275,15 +285,16 @@ def action_http(spark: SparkSession, base: str) -> DataFrame:
 
 
 def message_rule_actions(spark: SparkSession, base: str) -> DataFrame:
-    """Every rule action over the feed: mqtt, email and http messages.
+    """Every rule action over the feed, written to the outbox: mqtt, email and http messages.
 
-    Also writes the archive rows of mongodb rules and the rule errors beside
-    the rule results."""
+    Also writes the archive rows of mongodb rules and the rule errors."""
     run = run_rules(spark, base)
     disp = run.dispatched()
     sinks.write_batch(actions.archive_records(disp, run.routed), run.work, "archive", 0)
     sinks.write_batch(_rule_errors(run), run.work, "rule_errors", 0)
-    return actions.rule_actions(disp, run.rules)
+    acts = actions.rule_actions(disp, run.rules)
+    rows = engine.with_action_id(engine.outbox_rows(acts, None, None, None))
+    return _written(spark, rows, run.work, "outbox").select(acts.columns)
 
 
 def sink_archive(spark: SparkSession, base: str) -> DataFrame:
@@ -323,10 +334,11 @@ def rule_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rule_store_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """The rule set after applying the edit log to the stored rules."""
+    """The rule set after applying the edit log to the stored rules, written as the new rule table."""
     configure(spark)
-    return rules.rule_store_upsert(tables.read_table(spark, base, "message_rules"),
-                                   tables.read_table(spark, base, "rule_edits"))
+    merged = rules.rule_store_upsert(tables.read_table(spark, base, "message_rules"),
+                                     tables.read_table(spark, base, "rule_edits"))
+    return _written(spark, merged, work_dir(spark, "rule-store"), "rules")
 
 
 def row_to_json(spark: SparkSession, base: str) -> DataFrame:
@@ -498,15 +510,16 @@ def quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Decode and route the feed; store usable messages and quarantine the rest.
-
-    Writing is idempotent: a rerun replaces the same batch."""
+    """Decode and route the feed; store usable messages, quarantine the rest and count both by route."""
     configure(spark)
     routed_body = routing.routed_with_body(tables.read_feed(spark, base))
     root = work_dir(spark, "ingest")
     sinks.write_batch(routing.usable_messages(routed_body.drop("body")), root, "messages", 0)
     sinks.write_batch(routing.quarantine(routed_body), root, "rejects", 0)
-    return sinks.read_table(spark, root, "messages").select(*routing.ROUTE_COLUMNS)
+    messages = sinks.read_table(spark, root, "messages").select(*routing.ROUTE_COLUMNS)
+    routes = messages.select("route").unionAll(sinks.read_table(spark, root, "rejects").select("reason"))
+    sinks.write_batch(routes.groupBy("route").agg(F.count("*").alias("messages")), root, "route_counts", 0)
+    return messages
 
 
 def sink_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -536,6 +549,7 @@ def backfill(spark: SparkSession, base: str, span: tuple[str, str] = SPAN) -> tu
         spark, records, _snapshot(spark, base),
         rules.scan_rules(tables.read_table(spark, base, "message_rules")),
         _time_rules(spark, base), _ticks(spark, span), root, 0, f"{root}/_work")
+    sinks.write_batch(state.state_documents(sinks.read_table(spark, root, "state")), root, "state_documents", 0)
     return out.outbox, root, out.routed
 
 

@@ -12,6 +12,9 @@ Tables:
     messages    stored usable messages, by route
     rule_errors rules that failed, with the reason
     state       device state snapshots; snapshot b is the whole state after batch b
+    state_documents  the same as stored documents
+    route_counts     messages per route
+    rules            the message rules after their edits
 """
 
 from __future__ import annotations
