@@ -26,7 +26,8 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: "=" only pads the end of an encoded string, so a setting's name and value are two runs.
+RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,6}")
 KINDS = ("assign", "access", "hex", "random")
 
 _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
