@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,8 +66,8 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.size("vector") == F.lit(usual))
 
 
-def search(index: DataFrame, queries: pa.Table, codes: Codes, radius: int, k: int) -> DataFrame:
-    """Each query's k best rows in each task of the index, among codes within the radius."""
+def search(index: DataFrame, queries: pa.Table, codes: Codes, radius: int, k: int, beyond: int = -1) -> DataFrame:
+    """Each query's k best rows in each task of the index, among codes within the radius but further off than `beyond`."""
     wanted, ids = matrix(queries["vector"].combine_chunks()), queries["id"].to_numpy()
     shipped = index.sparkSession.sparkContext.broadcast((ids, wanted, codes.of(wanted)))
 
@@ -87,7 +88,8 @@ def search(index: DataFrame, queries: pa.Table, codes: Codes, radius: int, k: in
                     found[np.concatenate([table[b] for b in near[byte]])] = True
                 at = np.flatnonzero(found & (rows != name))
                 apart = np.bitwise_count(own[at] ^ key).sum(1)
-                at, apart = at[apart <= radius], apart[apart <= radius]
+                within = (apart > beyond) & (apart <= radius)
+                at, apart = at[within], apart[within]
                 scores = vectors[at] @ vector
                 both = (scores, rows[at], apart)
                 kept = [np.concatenate(x) for x in zip(best[q], both)] if best[q] else both
@@ -120,7 +122,8 @@ def nearest_neighbours(
     Rotations are learned from about `sample_rows` vectors. The radius is the
     one within which `reach` of the true neighbours of about `sample_queries`
     queries lie, found by looking at all rows. Queries are answered in blocks
-    of about `block`, each sent to every part of the index.
+    of about `block`, each sent to every part of the index. Those with fewer
+    than k rows within the radius go on with twice the radius, up to all rows.
 
     Vectors that are null or zero, hold a null or non-finite number or have
     another length than most take no part. Ids are integers; a query's own id
@@ -142,13 +145,20 @@ def nearest_neighbours(
         bits = codes.rotations.shape[1]
         few = asked.where(sampled(F.col("id"), sample_queries, count)).toArrow()
         few = few if few.num_rows else asked.limit(sample_queries).toArrow()
-        true = best_of(search(index, few, codes, 8 * math.ceil(bits / 8), k), k)
-        radius = int(true.agg(F.percentile("apart", F.lit(reach))).first()[0] or bits)
+        true = best_of(search(index, few, codes, bits, k), k)
+        usual = math.ceil(true.agg(F.percentile("apart", F.lit(reach))).first()[0] or bits)
         parts = math.ceil(count / block)
         for part in range(parts):
             own = asked.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toArrow()
-            if own.num_rows:
-                found.append(staged(search(index, own, codes, radius, k), "found"))
+            beyond, radius, rings = -1, usual if total > k + 1 else bits, []
+            while own.num_rows:
+                rings.append(staged(search(index, own, codes, radius, k, beyond), "found"))
+                if radius >= bits:
+                    break
+                enough = reduce(DataFrame.union, rings).groupBy("query_id").agg(F.count("*").alias("n")).where(F.col("n") >= k)
+                own = own.filter(pc.invert(pc.is_in(own["id"], enough.select("query_id").toArrow()["query_id"])))
+                beyond, radius = radius, min(2 * radius, bits)
+            found += rings
     return best_of(reduce(DataFrame.union, found, empty), k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
