@@ -9,6 +9,7 @@ near one if another line has the same first or second half; others offer none.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,16 +19,14 @@ from rulecast.llm.tables import staged
 from rulecast.llm.words import WHITE
 
 
-def line_parts(text: Column, longest: int, breaks: bool = False) -> Column:
-    """The lines of a text, longer ones in parts; with `breaks`, after the line breaks before them."""
+#: Scripts written without blanks between words: each character counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
-    def parts(line: Column) -> Column:
-        return F.when(F.length(line) <= longest, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(f"(?s).{{1,{longest}}}"), F.lit(0)))
 
-    def after_break(line: Column, at: Column) -> Column:
-        return F.transform(parts(line), lambda part, i: F.when((at > 0) & (i == 0), F.concat(F.lit("\n"), part)).otherwise(part))
-
-    return F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), after_break if breaks else parts))
+def line_words(line: Column) -> Column:
+    """The words of a tidy line."""
+    edges = f"(?<={UNSPACED})(?=[^ ])|(?<=[^ ])(?={UNSPACED})"
+    return F.split(F.when(F.octet_length(line) > F.char_length(line), F.regexp_replace(line, edges, " ")).otherwise(line), " ")
 
 
 def tidy(line: Column) -> Column:
@@ -67,23 +66,60 @@ def halves(words: Column) -> Column:
     return F.array(*keys)
 
 
-def near_lines(lines: DataFrame) -> DataFrame:
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is worked out once, however often lambdas in `body` use it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def xored(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+
+
+def line_print(words: Column) -> Column:
+    """A hash of words and their places, comparable with those of `prints_without`."""
+    return xored(F.transform(words, lambda word, i: F.xxhash64(word, i))).bitwiseXOR(F.xxhash64(F.lit(-1)))
+
+
+def prints_without(words: Column) -> Column:
+    """For each word, the hash of the line without it.
+
+    From one to the next, one word comes back and another goes. These steps add
+    up in parts, so that lines of many thousand words take little time.
+    """
+    steps = F.transform(words, lambda word, i: F.xxhash64(word, i - 1).bitwiseXOR(F.xxhash64(F.get(words, i - 1), i - 1)))
+    size = F.greatest(F.lit(8), F.ceil(F.pow(F.size(words), F.lit(1 / 3))).cast("int"))
+    last = F.floor((F.size(words) - 1) / size).cast("int")
+    parts = bound(steps, lambda all: F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(all, k * size + 1, size)))
+    first = xored(F.transform(words, lambda word, i: F.xxhash64(word, i - 1)))
+
+    def running(totals: Column) -> Column:
+        def of_part(part: Column, k: Column) -> Column:
+            before = xored(F.slice(totals, F.lit(2), k)).bitwiseXOR(totals[0])
+            return bound(before, lambda x: F.transform(part, lambda _, i: xored(F.slice(part, F.lit(1), i + 1)).bitwiseXOR(x)))
+
+        return F.flatten(F.transform(parts, of_part))
+
+    return bound(F.concat(F.array(first), F.transform(parts, xored)), running)
+
+
+def near_lines(lines: DataFrame, near_words: int, near_chars: int) -> DataFrame:
     """Keys of lines (key, line, place) that are near a line with a smaller place."""
     # Words as numbers: halves and variants hash them over and over.
-    codes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
-    keyed = lines.select("key", codes.alias("words")).select("key", F.explode(halves(F.col("words"))).alias("half"))
+    codes = F.transform(line_words(F.col("line")), lambda word: F.xxhash64(word))
+    keyed = lines.select("key", codes.alias("words")).where(F.size("words") > 1).select("key", F.explode(halves(F.col("words"))).alias("half"))
     short = F.xxhash64("key")
     shared = keyed.groupBy("half").agg(F.min(short).alias("low"), F.max(short).alias("high")).where("low < high")
     some = keyed.join(staged(shared.select("half"), "halves"), "half").select("key").distinct()
     some = lines.join(staged(some, "keys"), "key").select("key", "line", "place")
-    some = staged(some.select("key", codes.alias("words"), F.struct("place", "key").alias("line")), "near")
-
-    words, count = F.col("words"), F.size("words")
-    without = lambda i: F.xxhash64(F.slice(words, F.lit(1), i), F.slice(words, i + 2, count))
-    variants = staged(
-        some.select("line", F.posexplode(F.transform(F.sequence(F.lit(0), count - 1), without)).alias("at", "variant")), "variants"
-    )
-    whole = some.select("line", F.xxhash64("words").alias("variant"))
+    # What is left of a line of few words without one of them.
+    rest = F.transform(line_words(F.col("line")), lambda word: F.char_length("line") - F.char_length(word))
+    rest = F.when(F.size(line_words(F.col("line"))) < near_words, rest)
+    some = staged(some.select("key", codes.alias("words"), rest.alias("rest"), F.struct("place", "key").alias("line")), "near")
+
+    variants = some.select("line", "rest", F.posexplode(prints_without(F.col("words"))).alias("at", "variant"))
+    enough = F.col("rest").isNull() | (F.get("rest", F.col("at")) > near_chars)
+    variants = staged(variants.where(enough).drop("rest"), "variants")
+    whole = some.select("line", line_print(F.col("words")).alias("variant"))
     earliest = lambda rows, *keys: rows.groupBy(*keys).agg(F.min("line").alias("other"))
     met = [
         variants.join(earliest(variants, "variant", "at"), ["variant", "at"]),  # a word replaced
@@ -108,16 +144,17 @@ def drop_repeated_lines(
     text_col: str = "text",
     least_words: int = 5,
     near_words: int = 10,
-    longest: int = 2000,
+    near_chars: int = 40,
     removed_col: str = "lines_removed",
 ) -> DataFrame:
     """Keep the earliest of lines that are equal or near.
 
     Earliest is by id (null last), then by place in the text. Lines are equal
-    if their words are. Lines under `least_words` words always stay, and those
-    under `near_words` go only for an equal one. Lines over `longest`
-    characters are handled in parts of that length. Nearness is judged on the
-    input: a line goes if any earlier one is near, even one that goes itself.
+    if their words are; those under `least_words` words always stay, and those
+    under `near_words` go only for an equal one. Near lines of under
+    `near_words` words must have `near_chars` characters in common besides the
+    word that differs. A line goes whole or not at all. Nearness is judged on
+    the input: a line goes if any earlier one is near, even one that goes itself.
 
     Null text stays null. Rows with equal id and text are one document here and
     keep the same lines. Returns the input's columns with the text shortened,
@@ -128,7 +165,7 @@ def drop_repeated_lines(
         F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
     ).withColumn("of", F.xxhash64(F.col("id").cast("string"), "text"))
     lines = (
-        read.select("id", "of", F.posexplode(line_parts(F.col("text"), longest)).alias("at", "line"))
+        read.select("id", "of", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .select("id", "of", "at", tidy(F.col("line")).alias("line"))
         .where(has_words(F.col("line"), least_words))
         .withColumn("key", F.unhex(F.md5("line")))
@@ -136,15 +173,13 @@ def drop_repeated_lines(
     )
     distinct = staged(lines.groupBy("key", "line").agg(F.min("place").alias("place"), F.count("*").alias("n")), "lines")
     long = distinct.where(has_words(F.col("line"), near_words)).select("key", "line", "place")
-    near = staged(near_lines(long).withColumn("near", F.lit(True)), "dropped")
+    near = staged(near_lines(long, near_words, near_chars).withColumn("near", F.lit(True)), "dropped")
     judged = distinct.select("key", "n", F.col("place").alias("first")).join(near, "key", "left").where("n > 1 OR near")
     gone = lines.select("key", "place").join(staged(judged, "judged"), "key").where("near OR place != first")
     by_text = gone.groupBy("place.id", "place.of").agg(F.collect_set("place.at").alias("gone"))
     by_text = staged(by_text.withColumnsRenamed({"id": "gone_id", "of": "gone_of"}), "gone")
 
-    stays = F.filter(line_parts(F.col("text"), longest, breaks=True), lambda _, i: ~F.array_contains("gone", i))
-    left = F.array_join(stays, "")
-    left = F.when(F.array_contains("gone", 0) & left.startswith("\n"), F.substr(left, F.lit(2))).otherwise(left)
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(left)
     columns = [text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]
     return read.join(by_text, (F.col("of") == F.col("gone_of")) & F.col("id").eqNullSafe(F.col("gone_id")), "left").select(
