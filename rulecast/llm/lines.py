@@ -142,7 +142,6 @@ def drop_repeated_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    least_words: int = 5,
     near_words: int = 10,
     near_chars: int = 40,
     removed_col: str = "lines_removed",
@@ -150,8 +149,7 @@ def drop_repeated_lines(
     """Keep the earliest of lines that are equal or near.
 
     Earliest is by id (null last), then by place in the text. Lines are equal
-    if their words are; those under `least_words` words always stay, and those
-    under `near_words` go only for an equal one. Near lines of under
+    if their words are; empty lines always stay. Near lines of under
     `near_words` words must have `near_chars` characters in common besides the
     word that differs. A line goes whole or not at all. Nearness is judged on
     the input: a line goes if any earlier one is near, even one that goes itself.
@@ -167,12 +165,12 @@ def drop_repeated_lines(
     lines = (
         read.select("id", "of", F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .select("id", "of", "at", tidy(F.col("line")).alias("line"))
-        .where(has_words(F.col("line"), least_words))
+        .where("line != ''")
         .withColumn("key", F.unhex(F.md5("line")))
         .withColumn("place", F.struct(F.col("id").isNull().alias("last"), "id", "of", "at"))
     )
     distinct = staged(lines.groupBy("key", "line").agg(F.min("place").alias("place"), F.count("*").alias("n")), "lines")
-    long = distinct.where(has_words(F.col("line"), near_words)).select("key", "line", "place")
+    long = distinct.where(has_words(F.col("line"), near_words) | (F.char_length("line") >= near_chars)).select("key", "line", "place")
     near = staged(near_lines(long, near_words, near_chars).withColumn("near", F.lit(True)), "dropped")
     judged = distinct.select("key", "n", F.col("place").alias("first")).join(near, "key", "left").where("n > 1 OR near")
     gone = lines.select("key", "place").join(staged(judged, "judged"), "key").where("near OR place != first")
