@@ -16,12 +16,17 @@ pair of query and schema gets one plan, whatever the number of messages:
 * Plain filters and projections are row-local. Many of them run together in one
   pass over the pairs, each pair taking the branch of its own plan.
 * Any other query runs as a correlated `LATERAL` subquery in which `message` is
-  the outer row. Scalar subqueries get a `LATERAL` of their own before it, and
-  grouping sets are grouped by the message too.
-
-A query that fails at run time, on some of its messages only, fails for those
-messages: its pairs are halved until the failing ones are found. Errors that
-don't come from a query, such as a lost executor, are raised.
+  the outer row. Subqueries inside its expressions (`EXISTS`, `IN`, scalar ones)
+  depend on nothing but the message, so each gets a `LATERAL` of its own before it.
+* Queries of a form known to be safe (one grouping of the message, grouping sets
+  included, or set operations) run over all messages at once, with the message as a
+  further key.
+
+Spark's parser says where the parts of a query stand. Errors of a plain query, and
+subqueries that return too many rows, are values in the same pass. Another query
+that fails at run time, on some of its messages only, has its pairs halved until
+the failing ones are found. Errors that don't come from a query, such as a lost
+executor, are raised.
 """
 
 from __future__ import annotations
@@ -46,7 +51,8 @@ from rulecast.functions import json as J
 from rulecast.session import configure
 
 RESULT_SCHEMA = "msg_seq BIGINT, rule_id BIGINT, n_rows BIGINT, result STRING, form STRING"
-FAILURE_SCHEMA = "msg_seq BIGINT, rule_id BIGINT, reason STRING"
+# What became of each pair: `reason` tells why it failed, `plan` stands there if the plan's error says it.
+OUTCOME_SCHEMA = RESULT_SCHEMA + ", plan BIGINT, failed BOOLEAN, reason STRING"
 
 #: Plans that run together in one pass or one job.
 SIMPLE_AT_ONCE, GENERAL_AT_ONCE = 40, 8
@@ -178,28 +184,106 @@ def typed_fields(ddl: str, value: str) -> list[tuple[str, str]]:
 # --------------------------------------------------------------------------
 # plans
 
+@dataclass(frozen=True)
+class Subquery:
+    """A subquery inside an expression, and where it and the part it replaces stand."""
+
+    kind: str  # ScalarSubquery, Exists or InSubquery
+    begin: int  # of the replaced part
+    end: int
+    inner_begin: int  # of the query within its brackets
+    inner_end: int
+    operand: tuple[int, int] = (0, 0)  # the left side of IN
+    negated: bool = False
+
+
+def _items(seq):
+    it = seq.iterator()
+    while it.hasNext():
+        yield it.next()
+
+
+def _span(node) -> tuple[int, int]:
+    origin = node.origin()
+    return origin.startIndex().get(), origin.stopIndex().get() + 1
+
+
+def find_subqueries(session: SparkSession, query: str) -> tuple[list[Subquery], list[str]]:
+    """The subqueries in a query's expressions, inner ones first, and the names `message` goes by.
+
+    There are no such names if an outer join may blank out the message's fields.
+    """
+    text, found, names, outer = masked(query), [], ["message"], []
+
+    def subquery(node, plan, operands) -> None:
+        visit(plan)
+        inner = _span(plan)[0]
+        begin = text.rindex("(", 0, inner)
+        depth, end = 0, begin
+        for end in range(begin, len(text)):
+            depth += {"(": 1, ")": -1}.get(text[end], 0)
+            if not depth:
+                break
+        kind, first, operand, negated = node.nodeName(), begin, (0, 0), False
+        if kind == "Exists":
+            first = re.search(r"\bexists\s*$", text[:begin], re.IGNORECASE).start()
+        elif kind == "InSubquery":
+            word = re.search(r"(\bnot\s+)?\bin\s*$", text[:begin], re.IGNORECASE)
+            first, negated = min(_span(o)[0] for o in operands), bool(word[1])
+            while text.count(")", first, word.start()) > text.count("(", first, word.start()):
+                first = text.rindex("(", 0, first)
+            operand = (first, word.start())
+        found.append(Subquery(kind, first, end + 1, begin + 1, end, operand, negated))
+
+    def visit(node, relation: bool = True) -> None:
+        kind = node.nodeName()
+        if kind == "InSubquery":
+            for o in _items(node.values()):
+                visit(o, False)
+            return subquery(node, node.query().plan(), list(_items(node.values())))
+        if kind in ("ScalarSubquery", "Exists"):
+            return subquery(node, node.plan(), ())
+        if kind == "SubqueryAlias" and node.child().nodeName() == "UnresolvedRelation" and node.child().name().lower() == "message":
+            names.append(node.identifier().name())
+        if kind == "Join" and "Outer" in node.joinType().toString():
+            outer.append(node)
+        if relation:
+            for child in (*_items(node.expressions()), *_items(node.innerChildren())):
+                visit(child, child.nodeName() == "SubqueryAlias")
+        for child in _items(node.children()):
+            visit(child, relation)
+
+    visit(session._jsparkSession.sessionState().sqlParser().parsePlan(query))
+    return found, [] if outer else list(dict.fromkeys(names))
+
+
 @dataclass(frozen=True)
 class Analysis:
     columns: tuple[str, ...] = ()
     simple: bool = False
+    together: bool = False  # may run over all messages at once
+    subqueries: tuple[Subquery, ...] = ()
+    aliases: tuple[str, ...] = ()
     error: str | None = None
 
 
+# Signs of trouble with the cluster or its files, not with a query.
+_OUTSIDE = re.compile(
+    r"ExecutorLost|FetchFailed|OutOfMemory|Interrupted|SparkContext was shut|SparkContext has been|cancelled|"
+    r"No space left|IOException|FileNotFound|PATH_(ALREADY_EXISTS|NOT_FOUND)|FAILED_READ_FILE|BlockManager|Py4JNetwork")
+
+
 def reason(e: Exception) -> str | None:
     """What went wrong in a query; None if the error does not come from a query."""
-    if isinstance(e, (AnalysisException, ParseException)):
-        return str(e).strip()
     java = getattr(e, "java_exception", None)
     text = f"{e}\n{getattr(e, '_stackTrace', None) or ''}\n{java.toString() if java is not None else ''}"
     while java is not None:
         text += "\n" + java.toString()
         java = java.getCause()
-    raised = re.search(r"Spark(?:Runtime|Arithmetic|ArrayIndexOutOfBounds|DateTime|IllegalArgument|NumberFormat|"
-                       r"UnsupportedOperation)Exception: (\[[A-Z_0-9.]+\][^\n]*)", text)
-    if raised:
-        return raised[1]
-    condition = re.match(r"\s*(\[(?:USER_RAISED|UNSUPPORTED|INVALID|CAST|DIVIDE|ARITHMETIC|SCALAR)[A-Z_0-9.]*\][^\n]*)", str(e))
-    return condition[1] if condition else None
+    if _OUTSIDE.search(text):
+        return None
+    raised = re.search(r"Spark\w*Exception: (\[[A-Z_0-9.]+\][^\n]*)", text)
+    return raised[1] if raised and not isinstance(e, (AnalysisException, ParseException)) else str(e).strip()
 
 
 @lru_cache(maxsize=1)
@@ -207,20 +291,39 @@ def _analysis_session(context: SparkContext) -> SparkSession:
     return configure(SparkSession(context).newSession())
 
 
+# What a plain query consists of, and what one may add that runs over all messages at
+# once: either one grouping, or operations on sets.
+_ROW_BY_ROW = {"Project", "Filter", "SubqueryAlias", "View"}
+_GROUPED = {"Aggregate", "Expand", "Sort", "GlobalLimit", "LocalLimit"}
+_SET_OPERATIONS = {"Union", "Intersect", "Except"}
+_COMBINED = _SET_OPERATIONS | {"Distinct", "Sort", "GlobalLimit", "LocalLimit"}
+
+
+def _kinds(node) -> tuple[list[str], bool, bool]:
+    """The operators of an analysed query over `message`, whether it groups by
+    anything, and whether no expression holds a subquery."""
+    kinds, keys, plain = [node.nodeName().split()[0]], False, node.subqueries().isEmpty()
+    if kinds == ["Aggregate"]:
+        keys = not node.groupingExpressions().isEmpty()
+    for child in _items(node.children()) if kinds != ["View"] else ():
+        more, grouped, no_subquery = _kinds(child)
+        kinds, keys, plain = kinds + more, keys or grouped, plain and no_subquery
+    return kinds, keys, plain
+
+
 @lru_cache(maxsize=16384)
 def analyse(session: SparkSession, query: str, ddl: str) -> Analysis:
     """What Spark makes of a query over `message`. `session` is one of its own, as it registers that view."""
     try:
         session.createDataFrame([], _schema(ddl)).createOrReplaceTempView("message")
-        df = session.sql(query.strip().rstrip(";"))
-        node, simple = df._jdf.queryExecution().analyzed(), True
-        while simple and node.nodeName() in ("Project", "Filter"):
-            simple = node.subqueries().isEmpty()
-            node = node.children().head()
-        simple = simple and node.nodeName() == "SubqueryAlias"
-        while node.nodeName() == "SubqueryAlias":
-            node = node.children().head()
-        return Analysis(tuple(df.columns), simple and node.nodeName() == "View" and simple_parts(query) is not None)
+        text = query.strip().rstrip(";")
+        df = session.sql(text)
+        kinds, keys, plain = _kinds(df._jdf.queryExecution().analyzed())
+        simple = plain and set(kinds) <= _ROW_BY_ROW and kinds.count("View") == 1 and simple_parts(query) is not None
+        grouped = plain and keys and set(kinds) <= _ROW_BY_ROW | _GROUPED and kinds.count("Aggregate") == kinds.count("View") == 1
+        combined = plain and bool(_SET_OPERATIONS & set(kinds)) and set(kinds) <= _ROW_BY_ROW | _COMBINED
+        subqueries, aliases = ([], []) if plain else find_subqueries(session, text)
+        return Analysis(tuple(df.columns), simple, grouped or combined, tuple(subqueries), tuple(aliases))
     except Exception as e:
         why = reason(e)
         if why is None:
@@ -249,11 +352,13 @@ class Plan:
         return ", ".join(f"c{i}" for i in range(len(self.analysis.columns)))
 
 
-def _simple(spark: SparkSession, pairs: str, plans: list[Plan]) -> DataFrame:
+def _simple(spark: SparkSession, pairs: str, plans: list[Plan], errors: bool = False) -> DataFrame:
     """Plain filters and projections in one pass, without a shuffle.
 
     Each plan is a one-row subquery without a filter, which Spark turns into an
-    expression; only the branch of the pair's own plan is computed.
+    expression; only the branch of the pair's own plan is computed. A branch
+    that raises an error gives null, one that doesn't fire empty text; with
+    `errors`, errors are raised.
     """
     branches, laterals = [], []
     for k, p in enumerate(plans):
@@ -262,39 +367,69 @@ def _simple(spark: SparkSession, pairs: str, plans: list[Plan]) -> DataFrame:
             continue
         listed, cond, alias = simple_parts(p.query)
         fields = ", ".join(f"{sql} AS {quote(name)}" for name, sql in typed_fields(p.ddl, "t.value")) or "1 AS none"
+        json = f"CASE WHEN x.fires THEN {p.result('x')} ELSE '' END"
+        if not errors:  # this function gives null for any error in what it is given
+            json = f"CAST(try_to_binary({json}, 'utf-8') AS STRING)"
         laterals.append(
-            f", LATERAL (SELECT CASE WHEN x.fires THEN {p.result('x')} END AS json FROM (\n"
+            f", LATERAL (SELECT {json} AS json FROM (\n"
             f"SELECT ({cond or 'true'}\n) AS fires, {listed}\nFROM (SELECT {fields}) AS {alias}) AS x(fires, {p.names()})) AS r{k}")
         branches.append(f"WHEN {p.number} THEN r{k}.json")
-    out = spark.sql(f"SELECT t.msg_seq, t.rule_id, CASE t.plan {' '.join(branches)} END AS result FROM {pairs} t {' '.join(laterals)}")
-    return out.select("msg_seq", "rule_id", F.col("result").isNotNull().cast("bigint").alias("n_rows"),
-                      "result", F.lit("simple").alias("form"))
-
-
-_SUBQUERY = re.compile(r"(\w+|,|\))?\s*\(\s*select\b", re.IGNORECASE)
-_NOT_SCALAR = {"from", "join", "in", "exists", "as", "lateral", "union", "all", "intersect", "except", "minus", "any", "some"}
+    out = spark.sql(f"SELECT t.msg_seq, t.rule_id, t.plan, CASE t.plan {' '.join(branches)} END AS json FROM {pairs} t {' '.join(laterals)}")
+    fires = F.col("json") != ""
+    return out.select("msg_seq", "rule_id", fires.cast("bigint").alias("n_rows"), F.when(fires, F.col("json")).alias("result"),
+                      F.lit("simple").alias("form"), "plan", F.col("json").isNull().alias("failed"), F.lit(None).cast("string").alias("reason"))
 
 
-def scalar_subqueries(query: str) -> list[tuple[int, int]]:
-    """Where the outermost scalar subqueries of a query stand, brackets included."""
-    text, found, at = masked(query), [], 0
-    while m := _SUBQUERY.search(text, at):
-        begin = text.index("(", m.end(1) if m[1] else m.start())
-        depth, end = 0, begin
-        for end in range(begin, len(text)):
-            depth += {"(": 1, ")": -1}.get(text[end], 0)
-            if not depth:
-                break
-        if (m[1] or "").lower() not in _NOT_SCALAR:
-            found.append((begin, end + 1))
-        at = end + 1
-    return found
+def over_all_messages(query: str) -> tuple[str, int | None]:
+    """A query with one grouping or with set operations that returns and groups by
+    `rulecast_pair` too, and its limit.
 
-
-# Where the key of the message goes into a query that then runs over all messages
-# at once, and what such a query must not have.
-_KEYED = re.compile(r"\bselect\b(\s+(distinct|all)\b)?|\bgroup\s+by\b(?!\s+all\b)", re.IGNORECASE)
-_SPANS_ROWS = re.compile(r"\b(order\s+by|limit|offset|over|join|lateral|with|having|group\s+by\s+\d)\b|\(\s*select\b|\*\s*(,|from\b)", re.IGNORECASE)
+    The key goes last in each select list, so that column numbers still hold.
+    """
+    limit = re.search(r"\blimit\s+(\d+)\s*$", masked(query), re.IGNORECASE)
+    query = query[:limit.start()] if limit else query
+    text = masked(query)
+    if by := re.search(r"\bgroup\s+by\b(?!\s+all\b)", text, re.IGNORECASE):
+        rest = re.search(r"\b(having|order\s+by|sort\s+by)\b", text[by.end():], re.IGNORECASE)
+        end = by.end() + rest.start() if rest else len(query)
+        keys, hidden = query[by.end():end], text[by.end():end]
+        if every := re.search(r"\s+with\s+(rollup|cube)\s*$", hidden, re.IGNORECASE):
+            keys = f"{every[1]}({keys[:every.start()]})"
+        elif sets := re.search(r"(?<=[^\s,])\s+grouping\s+sets\b", hidden, re.IGNORECASE):
+            keys = keys[sets.start():]
+        query = f"{query[:by.end()]} rulecast_pair, {keys} {query[end:]}"
+    for source in reversed(list(re.finditer(r"\bfrom\s+message\b", masked(query), re.IGNORECASE))):
+        query = f"{query[:source.start()]}, rulecast_pair {query[source.start():]}"
+    return query, int(limit[1]) if limit else None
+
+
+def with_subqueries(query: str, found: tuple[Subquery, ...], message: str, membership: str) -> tuple[str, str]:
+    """The query with every subquery replaced by a column, and the `LATERAL`s that give the columns."""
+    given = []
+
+    def replaced(begin: int, end: int) -> str:
+        text, at = "", begin
+        inside = [(k, s) for k, s in enumerate(found) if begin <= s.begin and s.end <= end]
+        outermost = [(k, s) for k, s in inside if not any(o.begin <= s.begin and s.end <= o.end and o is not s for _, o in inside)]
+        for k, s in sorted(outermost, key=lambda found: found[1].begin):
+            value = f"rulecast_s{k}.v"
+            if s.kind == "InSubquery":
+                value = membership.format(set=value, value=replaced(*s.operand))
+                value = f"(NOT {value})" if s.negated else f"({value})"
+            text += query[at:s.begin] + value
+            at = s.end
+        return text + query[at:end]
+
+    value = {"ScalarSubquery": "count(*) > 1 AS many, first(x.v) AS v", "Exists": "count(*) > 0 AS v",
+             "InSubquery": "collect_list(struct(x.v)) AS v"}
+    for k, s in enumerate(found):
+        rows = f"(\n{replaced(s.inner_begin, s.inner_end)}\n) AS x{'' if s.kind == 'Exists' else '(v)'}"
+        given.append(f", LATERAL (WITH message AS ({message}) SELECT {value[s.kind]} FROM {rows}) AS rulecast_s{k}")
+    return replaced(0, len(query)), " ".join(given)
+
+
+# `value IN (set)` for a set held in an array; the second form also works in aggregates.
+_MEMBERSHIP = ("exists({set}, e -> e.v = ({value}))", "size({set}) > 0 AND array_contains({set}.v, {value})")
 
 
 def _general(spark: SparkSession, pairs: str, p: Plan, with_counts: bool) -> DataFrame:
@@ -308,39 +443,40 @@ def _general(spark: SparkSession, pairs: str, p: Plan, with_counts: bool) -> Dat
     fields = typed_fields(p.ddl, "value")
     columns = ", ".join(["struct(msg_seq, rule_id) AS rule_key", *(f"{sql} AS f{i}" for i, (_, sql) in enumerate(fields))])
     spark.sql(f"SELECT {columns} FROM {pairs} WHERE plan = {p.number}").createOrReplaceTempView(view)
-    own = ", ".join(f"t.f{i} AS {quote(name)}" for i, (name, _) in enumerate(fields)) or "1 AS none"
+    own = ", ".join(f"rulecast_t.f{i} AS {quote(name)}" for i, (name, _) in enumerate(fields)) or "1 AS none"
     listed = ", ".join(f"x.f{i} AS {quote(name)}" for i, (name, _) in enumerate(fields)) or "1 AS none"
-
-    def lateral(message: str) -> DataFrame:
-        before, text = "", query
-        for k, (begin, end) in reversed(list(enumerate(scalar_subqueries(query)))):
-            before += (f", LATERAL (WITH message AS ({message}) SELECT CASE WHEN count(*) > 1 THEN raise_error("
-                       f"'a subquery used as an expression returned more than one row') ELSE first(x.v) END AS v "
-                       f"FROM {query[begin:end]} AS x(v)) AS s{k}")
-            text = f"{text[:begin]}s{k}.v{text[end:]}"
+    scalars = [f"rulecast_s{k}.many" for k, s in enumerate(p.analysis.subqueries) if s.kind == "ScalarSubquery"]
+    failed = " OR ".join(scalars) or "false"
+    every = with_counts or scalars
+
+    def lateral(message: str, membership: str) -> DataFrame:
+        text, before = with_subqueries(query, p.analysis.subqueries, f"SELECT {own}", membership)
+        if before:  # subqueries may name the message that the query around them reads
+            before = " ".join(f", LATERAL (SELECT {own}) AS {quote(name)}" for name in p.analysis.aliases) + before
         rows = f"WITH message AS ({message})\nSELECT * FROM (\n{text}\n)"
-        total = f", LATERAL (SELECT count(*) AS n FROM (\n{rows}\n)) AS n" if with_counts else ""
+        total = f", LATERAL (SELECT count(*) AS n FROM (\n{rows}\n)) AS rulecast_n" if with_counts else ""
         return spark.sql(
-            f"SELECT t.rule_key, {'n.n' if with_counts else '1L'} AS n_rows, CASE WHEN r.found THEN {p.result('r')} END AS result "
-            f"FROM {view} t {before} {total} {'LEFT' if with_counts else 'INNER'} JOIN LATERAL "
-            f"(SELECT true AS found, * FROM (\n{rows}\n) LIMIT 1) AS r(found, {p.names()}) ON true")
-
-    def keyed() -> DataFrame:
-        if _SPANS_ROWS.search(masked(query)):
-            raise ValueError("needs its message alone")
-        text = query
-        for m in reversed(list(_KEYED.finditer(masked(query)))):
-            text = f"{text[:m.end()]} rulecast_pair, {text[m.end():]}"
-        rows = spark.sql(f"WITH message AS (SELECT x.rule_key AS rulecast_pair, {listed} FROM {view} x)\n{text}")
-        rows = rows.toDF("rule_key", *(f"c{i}" for i in range(len(p.analysis.columns))))
-        row = F.struct(*(F.col(f"c{i}").alias(name) for i, name in enumerate(p.analysis.columns)))
-        return rows.groupBy("rule_key").agg(F.count("*").alias("n_rows"), F.first(J.row_to_json(row)).alias("result"))
-
-    forms = [
-        keyed,  # needs no join
-        lambda: lateral(f"SELECT {own}"),
-        lambda: lateral(f"SELECT {listed} FROM {view} x WHERE x.rule_key = t.rule_key"),
-    ]
+            f"SELECT rulecast_t.rule_key, {'rulecast_n.n' if with_counts else 'CAST(rulecast_r.found AS BIGINT)'} AS n_rows, "
+            f"CASE WHEN rulecast_r.found THEN {p.result('rulecast_r')} END AS result, {failed} AS failed "
+            f"FROM {view} rulecast_t {before} {total} {'LEFT' if every else 'INNER'} JOIN LATERAL "
+            f"(SELECT true AS found, * FROM (\n{rows}\n) LIMIT 1) AS rulecast_r(found, {p.names()}) ON true")
+
+    def together() -> DataFrame:
+        text, limit = over_all_messages(query)
+        rows = spark.sql(f"WITH message AS (SELECT {listed}, x.rule_key AS rulecast_pair FROM {view} x)\n{text}")
+        rows = rows.toDF(*(f"c{i}" for i in range(len(p.analysis.columns))), "rule_key")
+        row = J.row_to_json(F.struct(*(F.col(f"c{i}").alias(name) for i, name in enumerate(p.analysis.columns))))
+        rows = rows.select("rule_key", row.alias("row"), F.monotonically_increasing_id().alias("nth"))  # keeps the query's order
+        n = F.count("*") if limit is None else F.least(F.count("*"), F.lit(limit))
+        found = rows.groupBy("rule_key").agg(n.alias("n_rows"), F.min_by("row", "nth").alias("result"), F.lit(False).alias("failed"))
+        if with_counts:
+            found = spark.table(view).select("rule_key").join(found, "rule_key", "left").fillna({"n_rows": 0, "failed": False})
+        return found
+
+    copy = f"SELECT {listed} FROM {view} x WHERE x.rule_key = rulecast_t.rule_key"
+    forms = [lambda m=m, member=member: lateral(m, member) for m in (f"SELECT {own}", copy) for member in _MEMBERSHIP]
+    if p.analysis.together:
+        forms = [together, *forms]
     first = None
     for form in forms:
         try:
@@ -348,10 +484,12 @@ def _general(spark: SparkSession, pairs: str, p: Plan, with_counts: bool) -> Dat
             out._jdf.queryExecution().optimizedPlan()  # some forms fail only here
             break
         except Exception as e:
-            first = e if first is None or isinstance(first, ValueError) else first
+            first = first or e
     else:
         raise first
-    return out.select("rule_key.msg_seq", "rule_key.rule_id", "n_rows", "result", F.lit("simple" if p.analysis.simple else "general").alias("form"))
+    many = F.when(F.col("failed"), "a subquery used as an expression returned more than one row")
+    return out.select("rule_key.msg_seq", "rule_key.rule_id", "n_rows", "result", F.lit("general").alias("form"),
+                      F.lit(p.number).alias("plan"), F.coalesce("failed", F.lit(False)).alias("failed"), many.alias("reason"))
 
 
 # --------------------------------------------------------------------------
@@ -368,23 +506,23 @@ def evaluate(spark: SparkSession, matches: DataFrame, work: str, with_counts: bo
     """Evaluate every matched pair's rule on its message alone.
 
     `matches` needs msg_seq, rule_id, payload, query and payload_schema. The
-    pairs are written once under `work`, by plan; results and failures are
-    written there too and returned as read back. Only the distinct queries and
+    pairs are written once in a new folder under `work`, by plan; what becomes of
+    them is written there too and returned as read back. Only the distinct queries and
     schemas come to the driver.
     """
     configure(spark)
+    work = f"{work}/{uuid.uuid4().hex}"  # a repeated batch must not find the rows of the first try
     fields = payload_fields(F.col("payload"))
     whole = F.col("payload_schema").isNull() & F.col("query").rlike(_SELECT_ALL) & ~F.exists(fields, lambda f: f["type"].contains("ARRAY<"))
     ddl = F.when(whole, "").otherwise(F.coalesce("payload_schema", fields_ddl(fields_read_by(fields, F.col("query")))))
     pairs = matches.select("msg_seq", "rule_id", "payload", "query", ddl.alias("ddl"), F.coalesce(whole, F.lit(False)).alias("whole"))
     pairs = pairs.withColumn("plan", F.xxhash64("query", "ddl", "whole"))
-    pairs_path, results, failures = f"{work}/matched_pairs", f"{work}/rule_results", f"{work}/rule_failures"
-    pairs.hint("rebalance", "plan").write.mode("overwrite").partitionBy("plan").parquet(pairs_path)
+    pairs.hint("rebalance", "plan").write.partitionBy("plan").parquet(f"{work}/matched_pairs")
     schema = "msg_seq BIGINT, rule_id BIGINT, payload STRING, query STRING, ddl STRING, whole BOOLEAN, plan BIGINT"
-    stored = spark.read.schema(schema).parquet(pairs_path)
+    stored = spark.read.schema(schema).parquet(f"{work}/matched_pairs")
 
     own_session = _analysis_session(spark.sparkContext)
-    plans, failed = [], []
+    plans, reasons = [], {}
     for row in stored.select("plan", "query", "ddl", "whole").distinct().collect():
         if row["query"] is None:
             found = Analysis(error="no query")
@@ -392,24 +530,31 @@ def evaluate(spark: SparkSession, matches: DataFrame, work: str, with_counts: bo
             found = Analysis(simple=True)
         else:
             found = analyse(own_session, row["query"], row["ddl"] or "")
-        plan = Plan(row["plan"], row["query"], row["ddl"] or "", row["whole"], found)
         if found.error:
-            failed.append((plan.number, found.error))
+            reasons[row["plan"]] = found.error
         else:
-            plans.append(plan)
+            plans.append(Plan(row["plan"], row["query"], row["ddl"] or "", row["whole"], found))
 
     view = f"rule_pairs_{uuid.uuid4().hex[:8]}"
-    spark.createDataFrame([], RESULT_SCHEMA).write.mode("overwrite").parquet(f"{results}/part=0")
-    spark.createDataFrame([], FAILURE_SCHEMA).write.mode("overwrite").parquet(f"{failures}/part=0")
     parts = count(1)
 
-    def fail(rows: DataFrame, why: str) -> None:
-        rows.select("msg_seq", "rule_id", F.lit(why).alias("reason")).write.parquet(f"{failures}/part={next(parts)}")
+    def write(rows: DataFrame) -> None:
+        rows.write.parquet(f"{work}/outcomes/part={next(parts)}")
 
-    def build(some: list[Plan], rows: DataFrame) -> DataFrame | None:
+    def fail(rows: DataFrame, why: str | None = None) -> None:
+        """Without `why`, the reason is that of the pair's plan."""
+        known = {"n_rows": "0L", "form": "''", "failed": "true", "reason": literal(why) if why else "CAST(NULL AS STRING)"}
+        write(rows.select("msg_seq", "rule_id", F.expr("CAST(NULL AS STRING) AS result"), "plan",
+                          *(F.expr(f"{value} AS {name}") for name, value in known.items())))
+
+    def pairs_of(some: list[Plan], rows: DataFrame) -> str:
         name = f"{view}_{next(parts)}"
         rows.where(F.col("plan").isin([p.number for p in some])).select(
             "msg_seq", "rule_id", "plan", F.try_parse_json("payload").alias("value")).createOrReplaceTempView(name)
+        return name
+
+    def build(some: list[Plan], rows: DataFrame) -> DataFrame | None:
+        name = pairs_of(some, rows)
         if all(p.analysis.simple for p in some):
             try:
                 return _simple(spark, name, some)
@@ -425,12 +570,12 @@ def evaluate(spark: SparkSession, matches: DataFrame, work: str, with_counts: bo
         return reduce(DataFrame.unionByName, built) if built else None
 
     def run(some: list[Plan], rows: DataFrame) -> None:
-        """Write the results of some plans; on errors halve the plans, then the messages."""
+        """Write the outcomes of some plans; on errors halve the plans, then the messages."""
         out = build(some, rows)
         if out is None:
             return
         try:
-            out.write.parquet(f"{results}/part={next(parts)}")
+            write(out)
             return
         except Exception as e:
             why = reason(e)
@@ -442,23 +587,38 @@ def evaluate(spark: SparkSession, matches: DataFrame, work: str, with_counts: bo
             return
         mine = rows.where(F.col("plan") == some[0].number)
         low, high = mine.agg(F.min("msg_seq"), F.max("msg_seq")).first()
-        if low == high:
+        if low == high or "[INTERNAL_ERROR" in why:  # the latter comes with any message
             fail(mine, why)
             return
         run(some, mine.where(F.col("msg_seq") <= (low + high) // 2))
         run(some, mine.where(F.col("msg_seq") > (low + high) // 2))
 
+    def explain(plan: Plan, msg_seq: int, rule_id: int) -> None:
+        """Run one failing pair by itself to see why."""
+        rows = stored.where((F.col("msg_seq") == msg_seq) & (F.col("rule_id") == rule_id))
+        try:
+            _simple(spark, pairs_of([plan], rows), [plan], errors=True).collect()
+        except Exception as e:
+            reasons[plan.number] = reason(e)
+
     simple = [p for p in plans if p.analysis.simple]
     general = [p for p in plans if not p.analysis.simple]
     groups = [chosen[k:k + size] for chosen, size in ((simple, SIMPLE_AT_ONCE), (general, GENERAL_AT_ONCE))
               for k in range(0, len(chosen), size)]
+    if reasons:
+        fail(stored.where(F.col("plan").isin(list(reasons))))
+    outcomes = spark.read.schema(OUTCOME_SCHEMA)
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:  # most of a small batch's time is planning
         list(pool.map(lambda some: run(some, stored), groups))
-    if failed:
-        why = spark.createDataFrame(failed, "plan BIGINT, reason STRING")
-        stored.join(why, "plan").select("msg_seq", "rule_id", "reason").write.parquet(f"{failures}/part={next(parts)}")
-    return Evaluation(spark.read.schema(RESULT_SCHEMA).parquet(results),
-                      spark.read.schema(FAILURE_SCHEMA).parquet(failures), len(plans) + len(failed))
+        write(spark.createDataFrame([], OUTCOME_SCHEMA))
+        outcomes = outcomes.parquet(f"{work}/outcomes")
+        unclear = outcomes.where("failed AND reason IS NULL AND form = 'simple'").groupBy("plan").agg(F.min(F.struct("msg_seq", "rule_id")).alias("at"))
+        by_number = {p.number: p for p in plans}
+        list(pool.map(lambda r: explain(by_number[r["plan"]], *r["at"]), unclear.collect()))
+    known = spark.createDataFrame(list(reasons.items()), "plan BIGINT, why STRING")
+    failures = outcomes.where("failed").join(known, "plan", "left").select(
+        "msg_seq", "rule_id", F.coalesce("reason", "why", F.lit("an error at run time")).alias("reason"))
+    return Evaluation(outcomes.where("NOT failed").select("msg_seq", "rule_id", "n_rows", "result", "form"), failures, len(plans) + len(reasons))
 
 
 # --------------------------------------------------------------------------

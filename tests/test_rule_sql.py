@@ -78,14 +78,37 @@ CASES = {
     "SELECT count(*) AS n FROM message WHERE temp > 99": {"n": 0},
     "SELECT DISTINCT unit FROM message": {"unit": "C"},
     "SELECT sum(temp) AS s FROM (SELECT temp FROM message UNION ALL SELECT temp FROM message)": {"s": 70},
+    "SELECT temp FROM message m WHERE EXISTS (SELECT 1 FROM message x WHERE x.temp > 30)": {"temp": 35},
+    "SELECT temp FROM message WHERE NOT EXISTS (SELECT 1 FROM message x WHERE x.temp > 30)": None,
+    "SELECT temp FROM message WHERE temp IN (SELECT max(temp) FROM message)": {"temp": 35},
+    "SELECT temp FROM message WHERE (temp + 1) NOT IN (SELECT temp FROM message)": {"temp": 35},
+    "SELECT temp, (SELECT max(x.temp) FROM message x WHERE x.unit = m.unit) AS most FROM message m": {"temp": 35, "most": 35},
+    "SELECT temp FROM message WHERE EXISTS (SELECT 1 FROM message x WHERE x.temp = (SELECT min(temp) FROM message))": {"temp": 35},
+    "SELECT max(temp) AS m FROM message HAVING max(temp) IN (SELECT temp FROM message)": {"m": 35},
+    "SELECT unit, count(*) AS c FROM message GROUP BY unit HAVING count(*) > (SELECT count(*) FROM message WHERE temp > 99)": {"unit": "C", "c": 1},
+    "SELECT temp FROM message TABLESAMPLE (1 ROWS)": {"temp": 35},
+    "SELECT temp, rank() OVER (ORDER BY temp) AS r FROM message": {"temp": 35, "r": 1},
     "SELECT temp FROM message WHERE temp > 99": None,
 }
 PLAIN = list(CASES)[:7] + list(CASES)[-1:]
 
+# Made-up queries with groupings and set operations: their number of rows and the first row.
+GROUPINGS = {
+    "SELECT temp, count(*) AS c FROM message GROUP BY ROLLUP(temp) ORDER BY temp NULLS LAST": (2, {"temp": 35, "c": 1}),
+    "SELECT temp, count(*) AS c FROM message GROUP BY temp WITH ROLLUP ORDER BY 1 NULLS FIRST LIMIT 1": (1, {"temp": None, "c": 1}),
+    "SELECT temp, unit FROM message GROUP BY CUBE(temp, unit) HAVING count(*) > 0 ORDER BY temp DESC, unit DESC": (4, {"temp": 35, "unit": "C"}),
+    "SELECT temp, unit FROM message GROUP BY temp, unit GROUPING SETS ((temp), (unit)) ORDER BY temp NULLS LAST": (2, {"temp": 35, "unit": None}),
+    "SELECT temp, unit FROM message WHERE temp > 99 GROUP BY GROUPING SETS ((temp), (unit))": (0, None),
+    "SELECT unit, max(temp) AS m FROM message GROUP BY ALL": (1, {"unit": "C", "m": 35}),
+    "SELECT temp / 2 AS h FROM message INTERSECT SELECT temp / 2 FROM message": (1, {"h": 17.5}),
+    "SELECT temp FROM message EXCEPT SELECT temp FROM message WHERE temp > 9": (0, None),
+    "SELECT temp FROM message UNION ALL SELECT 1 FROM message ORDER BY temp LIMIT 1": (1, {"temp": 1}),
+}
+
 
 @pytest.fixture(scope="module")
 def evaluated(spark, tmp_path_factory):
-    queries = [*CASES, "SELECT temp, count(*) AS c FROM message GROUP BY ROLLUP(temp)",
+    queries = [*CASES, *GROUPINGS,
                "SELECT assert_true(temp > 30) AS ok FROM message", "SELECT nothing FROM message", "SELEC temp"]
     payloads = ['{"temp":35,"unit":"C"}', '{"temp":5,"unit":"C"}']
     rows = [(m, r, p, q, None) for m, p in enumerate(payloads) for r, q in enumerate(queries)]
@@ -103,9 +126,18 @@ def test_results(evaluated, query):
     assert row["form"] == ("simple" if query in PLAIN else "general")
 
 
-def test_grouping_sets(evaluated):
-    row = evaluated[0][0, "SELECT temp, count(*) AS c FROM message GROUP BY ROLLUP(temp)"]
-    assert row["n_rows"] == 2 and json.loads(row["result"])["c"] == 1
+@pytest.mark.parametrize("query", GROUPINGS)
+def test_groupings(evaluated, query):
+    row = evaluated[0][0, query]
+    assert (row["n_rows"], json.loads(row["result"]) if row["result"] else None) == GROUPINGS[query]
+
+
+@pytest.mark.parametrize("query", [*CASES, *GROUPINGS])
+def test_each_message_is_alone(spark, evaluated, query):
+    """The other message of the batch gives what a one-row view of it gives."""
+    rows, first = _alone(spark, '{"temp":5,"unit":"C"}', "temp BIGINT, unit STRING", query)
+    row = evaluated[0][1, query]
+    assert (row["n_rows"], row["result"]) == (rows, first)
 
 
 def test_only_failing_pairs_fail(evaluated):
@@ -131,3 +163,22 @@ def test_declared_types(spark):
     matches = spark.createDataFrame([(1, 1, payload, ddl)], "msg_seq BIGINT, rule_id BIGINT, payload STRING, payload_schema STRING")
     assert json.loads(rule_sql.typed_json(matches).first()["json"]) == {
         "a": None, "b": {"c": None, "d": "x"}, "e": [1, None], "f": None}
+
+
+def test_errors_need_no_jobs_of_their_own(spark, tmp_path):
+    """Half of the messages fail: as many jobs as with two that fail; a second run repeats nothing."""
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs(n):
+        queries = ["SELECT assert_true(temp % 2 = 0) AS ok FROM message",
+                   "SELECT (SELECT explode(sequence(0, temp % 2)) FROM message) AS v FROM message"]
+        rows = [(m, r, '{"temp":%d}' % m, q, None) for m in range(n) for r, q in enumerate(queries)]
+        matches = spark.createDataFrame(rows, "msg_seq BIGINT, rule_id BIGINT, payload STRING, query STRING, payload_schema STRING")
+        spark.sparkContext.setJobGroup(f"errors-{n}", "")
+        for _ in range(2):
+            ev = rule_sql.evaluate(spark, matches, str(tmp_path / str(n)))
+        spark.sparkContext.setJobGroup("", "")
+        assert ev.results.where("n_rows > 0").count() == ev.failures.count() == n
+        return len(tracker.getJobIdsForGroup(f"errors-{n}"))
+
+    assert jobs(4) >= jobs(1000) - 2
