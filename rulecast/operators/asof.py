@@ -34,6 +34,21 @@ def position(ts: Column, seq: Column) -> Column:
     return F.struct(ts.alias("at"), seq.alias("seq"))
 
 
+def numbered(events: DataFrame, keys: list[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Number the events of each key 1, 2, ... in message order, as `nth`.
+
+    Events are numbered within their bucket; the counts of earlier buckets come on top.
+    """
+    b = "_bucket"
+    at = events.withColumn(b, bucket_of(F.col("arrived_at"), bucket_seconds))
+    order = Window.partitionBy(*keys, b).orderBy(position(F.col("arrived_at"), F.col("msg_seq")))
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    counts = at.groupBy(*keys, b).agg(F.count("*").alias("_n"))
+    counts = counts.select(*keys, b, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return at.withColumn("_nth", F.row_number().over(order)).join(counts, [*keys, b]).select(
+        *events.columns, (F.col("_before") + F.col("_nth")).alias("nth"))
+
+
 def last_event_before(points: DataFrame, events: DataFrame, keys: list[str], value: str,
                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Attach to each point the last earlier event of its key.

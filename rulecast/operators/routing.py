@@ -76,7 +76,9 @@ def decode(records: DataFrame, body: str = "raw") -> DataFrame:
         F.col("valid"), F.col("topic"), F.col("n"), F.col("kind"), F.col("thing_type"),
         F.col("thing_id"), F.col("verb"), F.col("payload").isNotNull(),
     )
-    decoded = decoded.withColumn("route", route)
+    # A test that always holds, but which Spark can't move: without it a filter on
+    # the route would be copied into the decoding and parse the record many times.
+    decoded = decoded.withColumn("route", F.when(F.spark_partition_id() >= 0, route))
     # The payload is only read on routes that go past the payload check.
     keep_payload = ~F.col("route").isin("bad_json", "bad_topic", "state_response",
                                          "request_ignored", "request_type",
@@ -91,17 +93,16 @@ def _records(feed: DataFrame) -> DataFrame:
 def route_messages(feed: DataFrame) -> DataFrame:
     """One routed row per distinct broker record (see module doc).
 
-    Records are decoded before redelivered copies are dropped. The decoding
-    then runs once per row in a projection, and a later filter on the route
-    stays above the de-duplication instead of being pushed down into the
-    decoding, where Spark would re-evaluate the JSON parse inside the filter.
+    Records are decoded before redelivered copies are dropped. Copies share their
+    route, so a later filter on the route applies before the shuffle: jobs that
+    read one route move only its messages.
     """
-    return decode(_records(feed)).select(*ROUTE_COLUMNS).dropDuplicates(["msg_seq"])
+    return decode(_records(feed)).select(*ROUTE_COLUMNS).dropDuplicates(["msg_seq", "route"])
 
 
 def routed_with_body(feed: DataFrame) -> DataFrame:
     """Routed rows that also keep the raw body, for quarantine and ingestion."""
-    return decode(_records(feed)).select(*ROUTE_COLUMNS, F.col("raw").alias("body")).dropDuplicates(["msg_seq"])
+    return decode(_records(feed)).select(*ROUTE_COLUMNS, F.col("raw").alias("body")).dropDuplicates(["msg_seq", "route"])
 
 
 def filter_valid_json(feed: DataFrame) -> DataFrame:

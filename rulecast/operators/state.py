@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rulecast.functions import json as J
 from rulecast.functions.topic import reply_topic
-from rulecast.operators.asof import DEFAULT_BUCKET_SECONDS, bucket_of, last_event_before, position
+from rulecast.operators.asof import DEFAULT_BUCKET_SECONDS, bucket_of, last_event_before, numbered, position
 
 DEVICE = ["project", "thing_type", "thing_id"]
 
@@ -84,22 +84,31 @@ def state_lookup_device(routed: DataFrame, snapshot: DataFrame,
     )
 
 
-def known_devices(routed: DataFrame, snapshot: DataFrame) -> DataFrame:
-    return snapshot.select(*DEVICE).unionByName(state_updates(routed).select(*DEVICE)).distinct()
-
-
 def state_lookup_type(routed: DataFrame, snapshot: DataFrame,
                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Reply to each type-wide request once per device of the type holding state by then.
 
-    Requests are paired with the devices of their (project, type) that ever
-    hold state; those pairs are the upper bound of the reply set itself. Each
-    pair then takes the device's state as of the request.
+    The requests of a type are numbered in message order. A state that was
+    reported after request i and replaced after request j answers the requests
+    i+1 to j, so states join with requests on the number and every joined pair
+    is a reply.
     """
-    req = routed.where(F.col("route") == "request_type").select("project", "thing_type", "arrived_at", "msg_seq")
-    pairs = req.join(known_devices(routed, snapshot), ["project", "thing_type"])
-    st = _state_as_of(pairs, routed, snapshot, bucket_seconds).where(F.col("payload").isNotNull())
-    return st.select(
+    kind = ["project", "thing_type"]
+    req = numbered(routed.where(F.col("route") == "request_type").select(*kind, "arrived_at", "msg_seq"), kind, bucket_seconds)
+    requests = req.groupBy(*kind).agg(F.max("nth").alias("_requests"))
+    counted = last_event_before(
+        state_updates(routed).join(requests, kind, "left_semi"),
+        req.select(*kind, "arrived_at", "msg_seq", F.struct("nth").alias("value")), kind, "value", bucket_seconds)
+    states = counted.select(*DEVICE, F.coalesce("last.nth", F.lit(0)).alias("_after"), "payload",
+                            position(F.col("arrived_at"), F.col("msg_seq")).alias("_pos"))
+    stored = snapshot.select(*DEVICE, F.lit(0).cast("long").alias("_after"), "payload",
+                             F.struct(F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("long").alias("seq")).alias("_pos"))
+    # Of the states between two requests, only the last one is ever asked for.
+    asked = states.unionByName(stored).groupBy(*DEVICE, "_after").agg(F.max_by("payload", "_pos").alias("payload"))
+    following = F.lead("_after").over(Window.partitionBy(*DEVICE).orderBy("_after"))
+    spans = asked.withColumn("_next", following).join(requests, kind).withColumn("_until", F.coalesce("_next", "_requests"))
+    answers = spans.where("_after < _until").select(*DEVICE, "payload", F.explode(F.sequence(F.col("_after") + 1, F.col("_until"))).alias("nth"))
+    return answers.join(req.select(*kind, "nth", "msg_seq"), [*kind, "nth"]).select(
         "msg_seq", reply_topic(F.col("project"), F.col("thing_type"), F.col("thing_id")).alias("destination"),
         F.col("payload").alias("body"),
     )

@@ -7,7 +7,8 @@ the streaming engine (each micro-batch). For a batch it:
    usable messages to `messages`;
 2. logs alerts (`alerts`);
 3. answers state requests as of each request and echoes every update, then
-   writes the next state snapshot (`state`);
+   writes the devices whose state changed (`state_changes`) or, from time to
+   time, the whole next snapshot (`state`);
 4. matches and evaluates message rules, writes fired mqtt/email/http actions
    to the outbox, mongodb archives to `archive`, failures to `rule_errors`;
 5. fires the hourly rules whose ticks fall in the batch's time range.
@@ -76,13 +77,14 @@ def with_action_id(outbox: DataFrame) -> DataFrame:
 
 def process_batch(spark: SparkSession, records: DataFrame, snapshot: DataFrame, rule_set: DataFrame,
                   time_rule_set: DataFrame, tick_table: DataFrame | None, root: str, batch_id: int,
-                  work: str) -> BatchOutputs:
+                  work: str, whole_state: bool = True) -> BatchOutputs:
     """Run the engine on one batch of distinct records and write every sink.
 
     records: msg_seq, arrived_at, raw (one row per record).
     snapshot: the device state before the batch (scan_state form).
     rule_set: scan_rules form. time_rule_set: scan_time_rules form.
     tick_table: the hourly ticks this batch fires (None for none).
+    whole_state: write the state of all devices, not only of those that changed.
     """
     decoded = routing.decode(records)
     routed_body = decoded.select(*routing.ROUTE_COLUMNS, F.col("raw").alias("body"))
@@ -98,8 +100,10 @@ def process_batch(spark: SparkSession, records: DataFrame, snapshot: DataFrame,
     replies = state.state_lookup_device(routed, snapshot).select("msg_seq", "destination", "body").unionByName(
         state.state_lookup_type(routed, snapshot))
     echoes = state.state_echo(routed)
-    merged = state.device_state_merge(routed, snapshot)
-    sinks.write_batch(merged, root, "state", batch_id)
+    changed = state.latest_state(routed).select(*state.DEVICE, "payload", F.unix_seconds("arrived_at").alias("epoch_s"), "msg_seq")
+    sinks.write_batch(changed, root, "state_changes", batch_id)
+    if whole_state:
+        sinks.write_batch(state.device_state_merge(routed, snapshot), root, "state", batch_id)
 
     matches = rules.match_rules(routing.filter_rule_inputs(routed), rule_set)
     ev = rule_sql.evaluate(spark, matches, f"{work}/rules")

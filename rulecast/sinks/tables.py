@@ -12,6 +12,7 @@ Tables:
     messages    stored usable messages, by route
     rule_errors rules that failed, with the reason
     state       device state snapshots; snapshot b is the whole state after batch b
+    state_changes    the devices whose state each batch changed
     state_documents  the same as stored documents
     route_counts     messages per route
     rules            the message rules after their edits
@@ -53,16 +54,32 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return rows.drop(*(f"by_{c}" for c in PARTITIONS.get(table, [])))
 
 
-def read_before(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
-    """The newest batch of a sink table before `batch_id`; None if there is none."""
+def _existing(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """All batches of a sink table; None if nothing was written yet."""
     try:
-        rows = read_table(spark, root, table)
+        return read_table(spark, root, table)
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    last = rows.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-    return None if last is None else rows.where(F.col("batch_id") == last)
+
+
+def last_before(spark: SparkSession, root: str, table: str, batch_id: int) -> int | None:
+    """The id of the newest batch of a sink table before `batch_id`; None if there is none."""
+    rows = _existing(spark, root, table)
+    return None if rows is None else rows.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+
+
+def read_before(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
+    """The newest batch of a sink table before `batch_id`; None if there is none."""
+    last = last_before(spark, root, table, batch_id)
+    return None if last is None else read_table(spark, root, table).where(F.col("batch_id") == last)
+
+
+def read_between(spark: SparkSession, root: str, table: str, after: int | None, before: int) -> DataFrame | None:
+    """The batches of a sink table after one and before another; None if nothing was written yet."""
+    rows = _existing(spark, root, table)
+    return None if rows is None else rows.where((F.col("batch_id") > (-1 if after is None else after)) & (F.col("batch_id") < before))
 
 
 def action_id(*cols) -> F.Column:

@@ -228,16 +228,23 @@ def rule_versions(message_rules: DataFrame, rule_edits: DataFrame) -> DataFrame:
     return versions.where(F.col("op") == "upsert").drop("op")
 
 
+def in_force(versions: DataFrame, messages: DataFrame) -> DataFrame:
+    """The versions that can apply to some of the messages, by time alone."""
+    first, last = messages.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+    return versions.where((F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(last)))
+                          & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(first))))
+
+
 def match_rules_as_of(messages: DataFrame, versions: DataFrame) -> DataFrame:
     """Pair messages with the rule versions in force at their arrival."""
     valid = versions.where(F.col("kafka_topic").isNotNull() & F.col("query").isNotNull()
                            & F.col("action").isNotNull())
     side = valid.select("rule_id", F.col("project").alias("_rp"), "kafka_topic", "query", "action",
                         "payload_schema", "params", "valid_from", "valid_to")
-    in_force = (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("arrived_at"))) & (
+    applies = (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("arrived_at"))) & (
         F.col("valid_to").isNull() | (F.col("arrived_at") < F.col("valid_to")))
     cond = (F.col("project") == F.col("_rp")) & rules.pattern_matches(
-        F.col("topic"), F.col("kafka_topic"), "substring") & in_force
+        F.col("topic"), F.col("kafka_topic"), "substring") & applies
     return messages.join(side, cond).drop("_rp", "valid_from", "valid_to")
 
 
@@ -255,7 +262,7 @@ def start_rule_refresh(feed_stream: DataFrame, read_rules, read_edits, root: str
         spark = df.sparkSession
         routed = routing.decode(df).select(*routing.ROUTE_COLUMNS).persist()
         versions = rule_versions(read_rules(), read_edits())
-        matches = match_rules_as_of(routing.filter_rule_inputs(routed), versions)
+        matches = match_rules_as_of(routing.filter_rule_inputs(routed), in_force(versions, routed))
         ev = rule_sql.evaluate(spark, matches, f"{root}/_work/rules-{batch_id}")
         fired = ev.results.where(F.col("n_rows") > 0).select("msg_seq", "rule_id", "result")
         sinks.write_batch(fired, root, "rule_results", batch_id)
@@ -293,18 +300,29 @@ def start_rule_outbox(feed_stream: DataFrame, rule_set: DataFrame, root: str, ch
 # ---- the whole engine -----------------------------------------------------------
 
 def snapshot_before(spark: SparkSession, root: str, batch_id: int, initial: DataFrame) -> DataFrame:
-    """Device state before `batch_id`: the newest snapshot an earlier batch
-    wrote, else the stored state. A replayed batch sees the same snapshot."""
-    earlier = sinks.read_before(spark, root, "state", batch_id)
-    return initial if earlier is None else earlier.select(*state.DEVICE, "payload", "epoch_s")
+    """Device state before `batch_id`: the newest snapshot an earlier batch wrote,
+    else the stored state, and on top of it what later batches changed. A batch
+    that runs again sees the same state."""
+    columns = [*state.DEVICE, "payload", "epoch_s"]
+    last = sinks.last_before(spark, root, "state", batch_id)
+    base = initial if last is None else sinks.read_table(spark, root, "state").where(F.col("batch_id") == last)
+    changes = sinks.read_between(spark, root, "state_changes", last, batch_id)
+    if changes is None:
+        return base.select(columns)
+    every = base.select(*columns, F.lit(-1).cast("long").alias("batch")).unionByName(
+        changes.select(*columns, F.col("batch_id").cast("long").alias("batch")))
+    newest = every.groupBy(*state.DEVICE).agg(F.max_by(F.struct("payload", "epoch_s"), "batch").alias("s"))
+    return newest.select(*state.DEVICE, "s.*")
 
 
 def start_engine(feed_stream: DataFrame, initial_state: DataFrame, rule_set: DataFrame, root: str,
-                 checkpoint: str, trigger: dict | None = None, read_rules=None) -> StreamingQuery:
+                 checkpoint: str, trigger: dict | None = None, read_rules=None,
+                 snapshot_every: int = 100) -> StreamingQuery:
     """The whole engine on every micro-batch (see `rulecast.plans.engine`).
 
-    Batch b answers requests from the snapshot written by the newest earlier
-    batch plus its own updates, and writes snapshot b. With `read_rules`, the
+    A batch answers requests from the state before it plus its own updates, and
+    writes the devices it changed; every `snapshot_every`-th batch also writes
+    the state of all devices, so that few changes have to be read. With `read_rules`, the
     rule set is re-read for every batch. Hourly rules run as their own clock
     query (`start_time_rules`) into the same root.
     """
@@ -314,7 +332,7 @@ def start_engine(feed_stream: DataFrame, initial_state: DataFrame, rule_set: Dat
         snap = snapshot_before(spark, root, batch_id, initial_state)
         current = rules.scan_rules(read_rules()) if read_rules is not None else rule_set
         engine.process_batch(spark, df, snap, current, None, None, root, batch_id,
-                             f"{root}/_work/batch-{batch_id}")
+                             f"{root}/_work/batch-{batch_id}", whole_state=batch_id % snapshot_every == snapshot_every - 1)
 
     recs = distinct_records(feed_stream)
     return _writer(recs, checkpoint, trigger, "engine").foreachBatch(batch).start()
