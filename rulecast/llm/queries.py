@@ -12,26 +12,33 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulecast.llm.alignment import aligned_tokens, link_strengths, with_strengths
 from rulecast.llm.exact_dedup import exact_duplicates
 from rulecast.llm.jaccard import near_duplicates
 from rulecast.llm.language import fit_language_model, identify_languages
 from rulecast.llm.lines import drop_repeated_lines
 from rulecast.llm.mixing import mix_sources
+from rulecast.llm.negatives import hard_negatives
 from rulecast.llm.neighbours import nearest_neighbours
 from rulecast.llm.packing import pack_documents
 from rulecast.llm.passages import remove_repeated_passages
 from rulecast.llm.quality import fit_quality_model, score_quality
 from rulecast.llm.secrets import KINDS, find_secrets, span_text
-from rulecast.llm.tables import held_out
+from rulecast.llm.tables import held_out, staged
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def tokenizer_folder(folder: str | None = None) -> Path:
+    """Where the tokenizers' files are: `folder` or else TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"])
+
+
 def tokenizer_json(folder: str | None = None) -> str:
-    """The word-level tokenizer's file, from `folder` or else TOKENIZER_DIR."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    """The word-level tokenizer's file."""
+    return (tokenizer_folder(folder) / "word_bpe_49k.json").read_text(encoding="utf-8")
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +112,22 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without lines that an earlier line repeats or nearly repeats."""
     return drop_repeated_lines(documents(spark, folder)).select("doc_id", "lines_removed", "text")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    files = tokenizer_folder()
+    aligned = aligned_tokens(
+        documents(spark, folder), (files / "byte_bpe_50k.json").read_text(encoding="utf-8"), (files / "piece_bpe_32k.model").read_bytes()
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    links = staged(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    counted = with_strengths(links, link_strengths(links))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with a seventh of the labels moved on by one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", moved), lambda vec_id: vec_id % 100 == 0)
