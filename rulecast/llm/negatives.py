@@ -68,7 +68,7 @@ def best_rows(rows: DataFrame, asked: pa.Table, same: bool, k: int, scale: float
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
+        for batch in filter(len, batches):
             label = batch.column("label").to_numpy()
             order = np.argsort(label, kind="stable")
             label, ids = label[order], batch.column("id").to_numpy()[order]

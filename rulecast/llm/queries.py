@@ -23,6 +23,7 @@ from rulecast.llm.neighbours import nearest_neighbours
 from rulecast.llm.packing import pack_documents
 from rulecast.llm.passages import remove_repeated_passages
 from rulecast.llm.quality import fit_quality_model, score_quality
+from rulecast.llm.rules import apply_rules, fit_rules
 from rulecast.llm.secrets import KINDS, find_secrets, span_text
 from rulecast.llm.tables import held_out, staged
 
@@ -131,3 +132,12 @@ def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives(vectors.withColumn("label", moved), lambda vec_id: vec_id % 100 == 0)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document's words, symbols and repetitions, and whether it is worth keeping.
+
+    A fifth of the ids is never learned from.
+    """
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    return apply_rules(docs, fit_rules(docs, labels.where(~held_out(F.col("doc_id")))))
