@@ -13,6 +13,7 @@ import json
 import re
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from rulecast.llm.tables import map_texts, staged
+from rulecast.llm.words import slices
 
 #: How byte-level tokenizers cut text before they merge bytes.
 WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -120,6 +122,7 @@ class ByteTokens:
         self.bytes = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.bytes[i] = token
+        self.lengths = np.array([len(token) for token in self.bytes])
         self.fast = tiktoken.Encoding("bytes", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
@@ -143,11 +146,18 @@ class PieceTokens:
         self.model = SentencePieceProcessor(model_proto=model)
         pieces = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
         self.bytes = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces]
+        self.lengths = np.array([len(token) for token in self.bytes])
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.model.encode(texts, num_threads=1)
 
 
+@lru_cache(maxsize=1)
+def id_names(size: int) -> np.ndarray:
+    """Each id as text, followed by each of the signs `,`, `|` and `;`."""
+    return np.array([f"{i}{sign}" for sign in ",|;" for i in range(size)], object)
+
+
 @lru_cache(maxsize=1)
 def tokenizers(byte_json: str, piece_model: bytes) -> tuple[ByteTokens, PieceTokens]:
     """One pair for all tasks that a Python worker runs."""
@@ -156,15 +166,17 @@ def tokenizers(byte_json: str, piece_model: bytes) -> tuple[ByteTokens, PieceTok
 
 def group_texts(found: Alignment, ids_a: np.ndarray, ids_b: np.ndarray, owner: np.ndarray, texts: int) -> list[str]:
     """Each text's groups as `a1,a2|b1;a3|b2`; `owner` gives each group's text."""
+    if not len(ids_a):
+        return [""] * texts
+    size = 1 << int(max(ids_a.max(), ids_b.max())).bit_length()
     group = np.concatenate((found.group_a, found.group_b))
     side = np.repeat([0, 1], (len(ids_a), len(ids_b)))
     order = np.argsort(2 * group + side, kind="stable")
     group, side, ids = group[order], side[order], np.concatenate((ids_a, ids_b))[order]
-    last = np.append((group[1:] != group[:-1]) | (side[1:] != side[:-1]), True)[: len(ids)]
+    last = np.append((group[1:] != group[:-1]) | (side[1:] != side[:-1]), True)
     mark = np.where(last, 1 + side, 0)
-    names = np.array([f"{i}{sign}" for sign in ",|;" for i in range(int(ids.max(initial=0)) + 1)], object) if len(ids) else np.zeros(0, object)
-    words = names[mark * (int(ids.max(initial=0)) + 1) + ids].tolist()
-    first = np.searchsorted(owner[group] if len(ids) else group, np.arange(texts + 1)).tolist()
+    words = id_names(size)[mark * size + ids].tolist()
+    first = np.searchsorted(owner[group], np.arange(texts + 1)).tolist()
     return ["".join(words[begin:end])[:-1] for begin, end in zip(first[:-1], first[1:])]
 
 
@@ -187,13 +199,13 @@ def aligned_tokens(docs: DataFrame, byte_json: str, piece_model: bytes, id_col:
         full = [i for i, t in enumerate(texts) if t]
         encoded = [both[0].encode([" " + texts[i] for i in full]), both[1].encode([texts[i] for i in full])]
         wanted = [(" " + texts[i]).encode() for i in full]
-        same = [all(b"".join([t.bytes[k] for k in ids]) == text for t, ids in zip(both, pair)) for text, *pair in zip(wanted, *encoded)]
+        same = [all(b"".join(map(t.bytes.__getitem__, ids)) == text for t, ids in zip(both, pair)) for text, *pair in zip(wanted, *encoded)]
         kept = np.flatnonzero(same)
         ids, sizes, ends = [], [], []
         for tokenizer, own in zip(both, encoded):
             own = [own[i] for i in kept]
-            ids.append(np.array([k for one in own for k in one], np.int64))
-            sizes.append(np.array([len(tokenizer.bytes[k]) for k in ids[-1].tolist()], np.int64))
+            ids.append(np.fromiter(chain.from_iterable(own), np.int64))
+            sizes.append(tokenizer.lengths[ids[-1]])
             ends.append(np.array([len(one) for one in own], np.int64))
         found = align(*sizes)
         at = np.repeat(np.arange(len(kept)), ends[0])[found.ending[0]]  # every text ends a group
@@ -207,7 +219,8 @@ def aligned_tokens(docs: DataFrame, byte_json: str, piece_model: bytes, id_col:
         linked = [pa.ListArray.from_arrays(pa.array(first), pa.array(own[end].astype(np.int32))) for own, end in zip(ids, found.ending)]
         return pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, counts), pa.array(groups, pa.string()), *linked], names=schema.names)
 
-    return map_texts(read, work, schema, text_col="aligned_text")
+    # A text takes some hundred times its size while it is aligned.
+    return map_texts(read, work, schema, text_col="aligned_text", size=200_000)
 
 
 def link_strengths(links: DataFrame) -> DataFrame:
@@ -233,12 +246,15 @@ def with_strengths(links: DataFrame, strengths: DataFrame) -> DataFrame:
     @F.pandas_udf("n_best long, count_sum long")
     def summed(a: pd.Series, b: pd.Series) -> pd.DataFrame:
         key, best, n = shipped.value
-        size = a.str.len().to_numpy().astype(np.int64)
-        if not size.sum():
-            return pd.DataFrame({"n_best": 0 * size, "count_sum": 0 * size})
-        at = np.searchsorted(key, np.concatenate(a.to_list()).astype(np.int64) << 32 | np.concatenate(b.to_list()))
-        upto = [np.concatenate(([0], np.cumsum(column[at].astype(np.int64)))) for column in (best, n)]
-        end = np.cumsum(size)
-        return pd.DataFrame({"n_best": upto[0][end] - upto[0][end - size], "count_sum": upto[1][end] - upto[1][end - size]})
+        size, found = a.str.len().to_numpy().astype(np.int64), np.zeros((2, len(a)), np.int64)
+        for first, last in slices(size.tolist(), 200_000):
+            part, end = slice(first, last), np.cumsum(size[first:last])
+            if not end[-1]:
+                continue
+            at = np.searchsorted(key, np.concatenate(a[part].to_list()).astype(np.int64) << 32 | np.concatenate(b[part].to_list()))
+            upto = np.zeros((2, len(at) + 1), np.int64)
+            np.cumsum([best[at], n[at]], axis=1, out=upto[:, 1:])
+            found[:, part] = upto[:, end] - upto[:, end - size[part]]
+        return pd.DataFrame({"n_best": found[0], "count_sum": found[1]})
 
     return links.withColumns({"strength": summed("linked_a", "linked_b"), "n_links": F.size("linked_a").cast("long")}).select("*", "strength.*").drop("strength")

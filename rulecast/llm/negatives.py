@@ -23,7 +23,8 @@ _SUBSETS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype
 
 def whole_numbers(column: pa.Array, scale: float) -> np.ndarray:
     """Vectors as whole numbers; dimensions are filled up with zeros to a multiple of eight."""
-    found = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+    found = column.flatten().to_numpy(zero_copy_only=False).astype(float)
+    found = found.reshape(len(column), len(found) // max(len(column), 1))
     return np.pad(np.floor(scale * found).astype(np.int64), ((0, 0), (0, -found.shape[1] % 8)))
 
 
@@ -68,7 +69,7 @@ def best_rows(rows: DataFrame, asked: pa.Table, same: bool, k: int, scale: float
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        for batch in filter(len, batches):
+        for batch in batches:
             label = batch.column("label").to_numpy()
             order = np.argsort(label, kind="stable")
             label, ids = label[order], batch.column("id").to_numpy()[order]
