@@ -57,7 +57,8 @@ def mix_sources(
     less by its merit where `merit_col` names one (a number above 0). The whole
     part of that is certain. For one more copy, Pareto order sampling ranks a
     source's documents by random odds divided by the odds of the remaining
-    part and takes them in this order until the source's target is met.
+    part and takes them in this order until the source's target is met. A source
+    without words gives nothing.
 
     Size is the number of words; null text has none. Null sources form one
     source. Rows with equal id and text draw the same number and are told
@@ -79,7 +80,7 @@ def mix_sources(
         "sizes",
     )
     sums = rows.groupBy("source").agg(
-        F.sum("size").alias("source_size"), (F.sum(F.col("size") * F.col("merit")) / F.sum("size")).alias("usual")
+        F.sum("size").alias("source_size"), F.try_divide(F.sum(F.col("size") * F.col("merit")), F.sum("size")).alias("usual")
     )
     targets = source_targets(sums, share, weights, most)
     sources = staged(
@@ -87,12 +88,12 @@ def mix_sources(
         "targets",
     )
 
-    expected = F.least(F.col("target") / F.col("source_size") * F.col("merit") / F.col("usual"), F.lit(most))
+    expected = F.try_divide(F.col("target") * F.col("merit"), F.col("source_size") * F.col("usual"))
     odds = lambda p: p / (1 - p)
     ranked = (
         rows.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         .drop("of")
-        .withColumn("expected", F.coalesce(expected, F.lit(0.0)))
+        .withColumn("expected", F.least(F.coalesce(expected, F.lit(0.0)), F.lit(most)))
         .withColumn("whole", F.floor("expected"))
         .withColumn("part", F.col("expected") - F.col("whole"))
         .withColumn("rank", F.when(F.col("part") > 0, odds(F.col("draw")) / odds(F.col("part"))))
@@ -118,14 +119,15 @@ def mix_sources(
         ),
         "cuts",
     )
-    so_far = Window.partitionBy("source", "bin").orderBy("rank", "id", "size", "row")
-    reached = F.sum("size").over(so_far) - F.col("size") / 2
-    more = F.col("bin").isNotNull() & (
-        F.col("cut").isNull() | (F.col("bin") < F.col("cut")) | ((F.col("bin") == F.col("cut")) & (reached <= F.col("left")))
-    )
+    rows = ranked.join(cuts, F.col("source").eqNullSafe(F.col("of")))
+    # Only the bin in which a source meets its target is sorted.
+    so_far = Window.partitionBy("source").orderBy("rank", "id", "size", "row")
+    at_cut = F.coalesce(F.col("bin") == F.col("cut"), F.lit(False))
+    sorted_ones = rows.where(at_cut).withColumn("more", F.sum("size").over(so_far) - F.col("size") / 2 <= F.col("left"))
+    others = rows.where(~at_cut).withColumn("more", F.col("bin").isNotNull() & (F.col("cut").isNull() | (F.col("bin") < F.col("cut"))))
     return (
-        ranked.join(cuts, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("copies", F.col("whole") + F.when(more, 1).otherwise(0))
+        sorted_ones.unionByName(others)
+        .withColumn("copies", F.col("whole") + F.col("more").cast("int"))
         .select(
             F.col("id").alias(id_col),
             "source",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rulecast.llm.rarity import count_prints, slots
-from rulecast.llm.tables import map_texts, may_be_in, staged
+from rulecast.llm.tables import MayBeIn, map_texts, staged
 from rulecast.llm.words import Words, mixed, run_prints, run_sums
 
 #: Words in the runs among which the minimiser is chosen.
@@ -105,9 +105,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
         map_texts(read, travel, "place long, of long, first long, bucket long, words binary").withColumn("string", F.unhex(F.md5("words"))),
         "runs",
     )
+    counts.destroy()
     # Of documents with the same text only the first sends its strings, but for a few others.
     texts = staged(runs.groupBy("of").agg(F.min("place").alias("place")), "texts")
-    strings = runs.where(may_be_in(texts, "place", "of")("place", "of")).select("bucket", "string", "words", "place")
+    first = MayBeIn(texts, "place", "of")
+    strings = runs.where(first("place", "of")).select("bucket", "string", "words", "place")
 
     def earliest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, seen, done = None, {}, set()
@@ -129,6 +131,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
 
     ordered = strings.repartition("bucket").sortWithinPartitions("bucket", "place")
     places = staged(ordered.mapInArrow(earliest, "string binary, places array<long>"), "places")
+    first.free()
 
     covered = F.filter(
         F.transform("places", lambda p, i: F.when(p < F.col("place"), F.col("first") + i)), lambda x: x.isNotNull()
@@ -159,7 +162,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
         return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes), pa.array(removed), pa.array(left, pa.string())], names=schema.names)
 
     repeated = staged(repeated, "repeated")
-    shortened = may_be_in(repeated, "place", "of")("place", "of")
+    shortened = MayBeIn(repeated, "place", "of")("place", "of")
     some = read.where(shortened).join(repeated, ["place", "of"], "left").select("id", "text", "windows")
     whole = read.where(~shortened).select("id", "text", F.lit(None).cast("array<long>").alias("windows"))
     return map_texts(some.union(whole), remove, schema).withColumnRenamed("id", id_col)

@@ -86,20 +86,32 @@ def ragged(column: pa.ChunkedArray) -> list[np.ndarray]:
 FILTER_BITS = 24
 
 
-def may_be_in(keys: DataFrame, *columns: str) -> Callable[..., Column]:
+class MayBeIn:
     """A test that holds for every key in a table and for few others.
 
     Keys are marked in a table of fixed size, which goes to every task, so rows
-    without a partner need not be shuffled for a join.
+    without a partner need not be shuffled for a join. `free` it once the rows
+    tested with it are written.
     """
-    slot = lambda *key: F.shiftrightunsigned(F.xxhash64(*key), 64 - FILTER_BITS)
-    marks = np.zeros(1 << FILTER_BITS, bool)
-    marks[keys.select(slot(*columns).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
-    shipped = keys.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
-    @F.pandas_udf("boolean")
-    def marked(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy()
-        return pd.Series(shipped.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1)
+    def __init__(self, keys: DataFrame, *columns: str):
+        marks = np.zeros(1 << FILTER_BITS, bool)
+        marks[keys.select(self.slot(*columns).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+        shipped = self.shipped = keys.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
-    return lambda *key: marked(slot(*key))
+        @F.pandas_udf("boolean")
+        def marked(slots: pd.Series) -> pd.Series:
+            at = slots.to_numpy()
+            return pd.Series(shipped.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1)
+
+        self.marked = marked
+
+    @staticmethod
+    def slot(*key: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(*key), 64 - FILTER_BITS)
+
+    def __call__(self, *key: str) -> Column:
+        return self.marked(self.slot(*key))
+
+    def free(self) -> None:
+        self.shipped.destroy()
