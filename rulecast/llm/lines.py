@@ -23,10 +23,16 @@ from rulecast.llm.words import WHITE
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
+def spaced(line: Column) -> Column:
+    """A tidy line with blanks between all its words."""
+    edges = f"(?<={UNSPACED})(?=[^ ])|(?<=[^ ])(?={UNSPACED})"
+    has_some = (F.octet_length(line) > F.char_length(line)) & line.rlike(UNSPACED)
+    return F.when(has_some, F.regexp_replace(line, edges, " ")).otherwise(line)
+
+
 def line_words(line: Column) -> Column:
     """The words of a tidy line."""
-    edges = f"(?<={UNSPACED})(?=[^ ])|(?<=[^ ])(?={UNSPACED})"
-    return F.split(F.when(F.octet_length(line) > F.char_length(line), F.regexp_replace(line, edges, " ")).otherwise(line), " ")
+    return F.split(spaced(line), " ")
 
 
 def tidy(line: Column) -> Column:
@@ -51,18 +57,17 @@ def one_edit_apart(a: Column, b: Column) -> Column:
     return shared_start(a, b) + shared_start(F.reverse(a), F.reverse(b)) >= longer - 1
 
 
-def halves(words: Column) -> Column:
-    """Keys of the halves of a line, of which near lines share at least one.
+def halves(line: Column, words: Column) -> Column:
+    """Keys of the halves of a spaced line of so many words, of which near lines share at least one.
 
     Near lines differ by one word in length at most, so each line is also cut
     as if it were the one with a word more.
     """
     keys = []
-    for length in (F.size(words), F.size(words) - 1):
+    for length in (words, words - 1):
         half = F.floor(length / 2).cast("int")
-        rest = length - half
-        keys.append(F.xxhash64(F.lit("start"), length, F.slice(words, F.lit(1), half)))
-        keys.append(F.xxhash64(F.lit("end"), length, F.slice(words, F.size(words) - rest + 1, rest)))
+        keys.append(F.xxhash64(F.lit("start"), length, F.call_function("substring_index", line, F.lit(" "), half)))
+        keys.append(F.xxhash64(F.lit("end"), length, F.call_function("substring_index", line, F.lit(" "), (half - length).cast("int"))))
     return F.array(*keys)
 
 
@@ -104,9 +109,11 @@ def prints_without(words: Column) -> Column:
 
 def near_lines(lines: DataFrame, near_words: int, near_chars: int) -> DataFrame:
     """Keys of lines (key, line, place) that are near a line with a smaller place."""
-    # Words as numbers: halves and variants hash them over and over.
+    # Words as numbers: variants hash them over and over.
     codes = F.transform(line_words(F.col("line")), lambda word: F.xxhash64(word))
-    keyed = lines.select("key", codes.alias("words")).where(F.size("words") > 1).select("key", F.explode(halves(F.col("words"))).alias("half"))
+    counted = lines.select("key", spaced(F.col("line")).alias("line")).withColumn(
+        "words", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1)
+    keyed = counted.where("words > 1").select("key", F.explode(halves(F.col("line"), F.col("words"))).alias("half"))
     short = F.xxhash64("key")
     shared = keyed.groupBy("half").agg(F.min(short).alias("low"), F.max(short).alias("high")).where("low < high")
     some = keyed.join(staged(shared.select("half"), "halves"), "half").select("key").distinct()
