@@ -26,15 +26,11 @@ UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer
 def spaced(line: Column) -> Column:
     """A tidy line with blanks between all its words."""
     edges = f"(?<={UNSPACED})(?=[^ ])|(?<=[^ ])(?={UNSPACED})"
-    has_some = (F.octet_length(line) > F.char_length(line)) & line.rlike(UNSPACED)
+    # Looking up scripts is slow, so most lines are told apart by their highest character.
+    has_some = (F.octet_length(line) > F.char_length(line)) & line.rlike(r"[\u0E00-\x{10FFFF}]") & line.rlike(UNSPACED)
     return F.when(has_some, F.regexp_replace(line, edges, " ")).otherwise(line)
 
 
-def line_words(line: Column) -> Column:
-    """The words of a tidy line."""
-    return F.split(spaced(line), " ")
-
-
 def tidy(line: Column) -> Column:
     """A line's words joined by single blanks. Most lines are so already."""
     odd = reduce(Column.__or__, [F.contains(line, F.lit(c)) for c in ("  ", "\t", "\r", "\v", "\f")])
@@ -108,19 +104,19 @@ def prints_without(words: Column) -> Column:
 
 
 def near_lines(lines: DataFrame, near_words: int, near_chars: int) -> DataFrame:
-    """Keys of lines (key, line, place) that are near a line with a smaller place."""
+    """Keys of spaced lines (key, line, chars, place) that are near a line with a smaller place."""
+    words = F.split("line", " ")
     # Words as numbers: variants hash them over and over.
-    codes = F.transform(line_words(F.col("line")), lambda word: F.xxhash64(word))
-    counted = lines.select("key", spaced(F.col("line")).alias("line")).withColumn(
-        "words", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1)
-    keyed = counted.where("words > 1").select("key", F.explode(halves(F.col("line"), F.col("words"))).alias("half"))
+    codes = F.transform(words, lambda word: F.xxhash64(word))
+    count = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
+    keyed = lines.where(F.contains("line", F.lit(" "))).select("key", F.explode(halves(F.col("line"), count)).alias("half"))
     short = F.xxhash64("key")
     shared = keyed.groupBy("half").agg(F.min(short).alias("low"), F.max(short).alias("high")).where("low < high")
     some = keyed.join(staged(shared.select("half"), "halves"), "half").select("key").distinct()
-    some = lines.join(staged(some, "keys"), "key").select("key", "line", "place")
+    some = lines.join(staged(some, "keys"), "key")
     # What is left of a line of few words without one of them.
-    rest = F.transform(line_words(F.col("line")), lambda word: F.char_length("line") - F.char_length(word))
-    rest = F.when(F.size(line_words(F.col("line"))) < near_words, rest)
+    rest = F.transform(words, lambda word: F.col("chars") - F.char_length(word))
+    rest = F.when(F.size(words) < near_words, rest)
     some = staged(some.select("key", codes.alias("words"), rest.alias("rest"), F.struct("place", "key").alias("line")), "near")
 
     variants = some.select("line", "rest", F.posexplode(prints_without(F.col("words"))).alias("at", "variant"))
@@ -176,8 +172,10 @@ def drop_repeated_lines(
         .withColumn("key", F.unhex(F.md5("line")))
         .withColumn("place", F.struct(F.col("id").isNull().alias("last"), "id", "of", "at"))
     )
-    distinct = staged(lines.groupBy("key", "line").agg(F.min("place").alias("place"), F.count("*").alias("n")), "lines")
-    long = distinct.where(has_words(F.col("line"), near_words) | (F.char_length("line") >= near_chars)).select("key", "line", "place")
+    distinct = lines.groupBy("key", "line").agg(F.min("place").alias("place"), F.count("*").alias("n"))
+    distinct = staged(distinct.select("key", "n", "place", F.char_length("line").alias("chars"), spaced(F.col("line")).alias("parted"),
+                                      has_words(F.col("line"), near_words).alias("long")), "lines")
+    long = distinct.where(F.col("long") | (F.col("chars") >= near_chars)).select("key", F.col("parted").alias("line"), "chars", "place")
     near = staged(near_lines(long, near_words, near_chars).withColumn("near", F.lit(True)), "dropped")
     judged = distinct.select("key", "n", F.col("place").alias("first")).join(near, "key", "left").where("n > 1 OR near")
     gone = lines.select("key", "place").join(staged(judged, "judged"), "key").where("near OR place != first")
