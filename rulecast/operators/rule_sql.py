@@ -499,6 +499,7 @@ def _general(spark: SparkSession, pairs: str, p: Plan, with_counts: bool) -> Dat
 class Evaluation:
     results: DataFrame     # msg_seq, rule_id, n_rows, result, form
     failures: DataFrame    # msg_seq, rule_id, reason
+    pairs: DataFrame       # msg_seq, rule_id of everything evaluated
     plans: int
 
 
@@ -618,7 +619,7 @@ def evaluate(spark: SparkSession, matches: DataFrame, work: str, with_counts: bo
     known = spark.createDataFrame(list(reasons.items()), "plan BIGINT, why STRING")
     failures = outcomes.where("failed").join(known, "plan", "left").select(
         "msg_seq", "rule_id", F.coalesce("reason", "why", F.lit("an error at run time")).alias("reason"))
-    return Evaluation(outcomes.where("NOT failed").select("msg_seq", "rule_id", "n_rows", "result", "form"), failures, len(plans) + len(reasons))
+    return Evaluation(outcomes.where("NOT failed").select("msg_seq", "rule_id", "n_rows", "result", "form"), failures, stored.select("msg_seq", "rule_id"), len(plans) + len(reasons))
 
 
 # --------------------------------------------------------------------------
@@ -704,6 +705,25 @@ def merged_payload_schema(payloads: DataFrame, col: str = "payload") -> str:
     return ddl.replace("OBJECT<", "STRUCT<")
 
 
+def type_conflicts(payloads: DataFrame, col: str = "payload") -> DataFrame:
+    """Fields that hold values of several JSON types: each type, how many
+    payloads have it, and the type that the merged schema gives the field.
+
+    Whole numbers and fractions, or objects with different fields, merge without
+    loss, and null has no type.
+    """
+    merged = [(f.name, f.dataType.simpleString()) for f in _schema(merged_payload_schema(payloads, col)).fields]
+    values = F.map_entries(F.try_variant_get(F.try_parse_json(F.col(col)), "$", "map<string,variant>"))
+    fields = payloads.select(F.explode(values).alias("f")).select(F.col("f.key").alias("field"), F.schema_of_variant("f.value").alias("found"))
+    fields = fields.where("found != 'VOID'").select("field", _normalize_type(F.col("found")).alias("type"))
+    kind = (F.when(F.col("type").startswith("STRUCT"), "object").when(F.col("type").startswith("ARRAY"), "array")
+            .when(F.col("type").isin("BIGINT", "DOUBLE"), "number").otherwise(F.lower("type")))
+    counts = fields.groupBy("field", kind.alias("type")).agg(F.count("*").alias("payloads"))
+    several = counts.groupBy("field").agg(F.count("*").alias("types")).where("types > 1").select("field")
+    known = payloads.sparkSession.createDataFrame(merged, "field STRING, merged_type STRING")
+    return counts.join(several, "field").join(known, "field", "left").select("field", "type", "payloads", "merged_type")
+
+
 def typed_payloads(payloads: DataFrame, col: str = "payload") -> DataFrame:
     """Payloads as a typed struct column `data` under the merged schema."""
     ddl = merged_payload_schema(payloads, col)

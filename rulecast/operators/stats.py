@@ -194,3 +194,23 @@ def activity_counts(routed: DataFrame, matches: DataFrame, due: DataFrame) -> Da
     out = msgs.join(pairs, hour, "full").join(timed, hour, "full")
     return out.select(hour, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                               for c in ("messages", "rule_matches", "time_rules_due")])
+
+
+LIFE_ROUTES = ("telemetry", "alert", "state_update", "bad_payload")
+
+
+def device_outages(routed: DataFrame, hours: int = 24) -> DataFrame:
+    """Every silence of more than `hours` of each device; the last may still go on.
+
+    Messages of one device within one span of that length are never further
+    apart, so only the first and last of each span are compared. Counts are
+    combined before the shuffle, and a busy device has few rows left after it.
+    """
+    device, span = ["project", "thing_type", "thing_id"], hours * 3_600_000_000
+    now = routed.agg(F.max("arrived_at")).first()[0]
+    life = routed.where(F.col("route").isin(*LIFE_ROUTES) & F.col("thing_id").isNotNull() & (F.col("thing_id") != "+"))
+    spans = life.groupBy(*device, F.floor(F.unix_micros("arrived_at") / span).alias("span")).agg(
+        F.min("arrived_at").alias("first"), F.max("arrived_at").alias("silent_from"))
+    gaps = spans.withColumn("silent_until", F.lead("first").over(Window.partitionBy(*device).orderBy("span")))
+    silent = F.unix_micros(F.coalesce("silent_until", F.lit(now).cast("timestamp"))) - F.unix_micros("silent_from")
+    return gaps.where(silent > span).select(*device, "silent_from", "silent_until", (silent / 1_000_000).alias("silent_s"))

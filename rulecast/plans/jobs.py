@@ -248,7 +248,7 @@ def rule_first_row(spark: SparkSession, base: str) -> DataFrame:
 def _rule_errors(run: RuleRun) -> DataFrame:
     fails = run.evaluation.failures.groupBy("rule_id").agg(
         F.countDistinct("msg_seq").alias("failed"), F.min("reason").alias("reason"))
-    matched = run.matches.groupBy("rule_id").agg(F.count(F.lit(1)).alias("matched"))
+    matched = run.evaluation.pairs.groupBy("rule_id").agg(F.count(F.lit(1)).alias("matched"))
     return fails.join(matched, "rule_id").select("rule_id", "failed", "matched", "reason")
 
 
@@ -308,7 +308,7 @@ def sink_archive(spark: SparkSession, base: str) -> DataFrame:
 def rule_match_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per valid rule: messages matched, fired on and failed on."""
     run = run_rules(spark, base)
-    matched = run.matches.groupBy("rule_id").agg(F.count(F.lit(1)).alias("matched"))
+    matched = run.evaluation.pairs.groupBy("rule_id").agg(F.count(F.lit(1)).alias("matched"))
     fired = run.fired.groupBy("rule_id").agg(F.count(F.lit(1)).alias("fired"))
     failed = run.evaluation.failures.groupBy("rule_id").agg(F.countDistinct("msg_seq").alias("failed"))
     valid = run.rules.where(F.col("valid")).select("rule_id", "project")
@@ -327,6 +327,44 @@ def rule_fire_rates_daily(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("rate", (F.col("fired") / F.col("matched")).cast("double"))
 
 
+def unhandled_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts that no rule passed on to anyone, with how many rules matched and fired."""
+    run = run_rules(spark, base)
+    passed_on = actions.rule_actions(run.dispatched(), run.rules).select("msg_seq")
+    count = lambda pairs, name: pairs.groupBy("msg_seq").agg(F.count("*").alias(name))
+    alerts = run.routed.where(F.col("route") == "alert").select("msg_seq", "arrived_at", *state.DEVICE)
+    out = alerts.join(passed_on, "msg_seq", "left_anti").join(count(run.evaluation.pairs, "matched"), "msg_seq", "left")
+    return out.join(count(run.fired, "fired"), "msg_seq", "left").fillna(0, ["matched", "fired"])
+
+
+def rule_edit_impact(spark: SparkSession, base: str) -> DataFrame:
+    """On how many messages each edited rule would start or stop firing.
+
+    The edited rules run in both versions, side by side in one evaluation.
+    """
+    stored, edits = (tables.read_table(spark, base, name) for name in ("message_rules", "rule_edits"))
+    edited = edits.select("rule_id").distinct()
+    before, after = (rows.select(rules.RULE_COLUMNS).join(edited, "rule_id", "left_semi")
+                     for rows in (stored, rules.rule_store_upsert(stored, edits)))
+    version = lambda rows, n: rows.withColumn("rule_id", 2 * F.col("rule_id") + n)
+    run = run_rules(spark, base, rules_df=rules.scan_rules(version(before, 0).unionByName(version(after, 1))))
+    rule, is_after = F.shiftright("rule_id", 1), F.col("rule_id").bitwiseAND(1) == 1
+    fired = run.fired.groupBy(rule.alias("rule_id"), "msg_seq").agg(F.max(~is_after).alias("old"), F.max(is_after).alias("new"))
+    counts = fired.groupBy("rule_id").agg(*(F.count_if(F.expr(test)).alias(name) for name, test in (
+        ("fired_before", "old"), ("fired_after", "new"), ("started", "new AND NOT old"), ("stopped", "old AND NOT new"))))
+    known = lambda rows, name: rows.select("rule_id", F.col("action").alias(f"action_{name}"), F.lit(True).alias(name))
+    both = known(before, "before").join(known(after, "after"), "rule_id", "full")
+    change = F.when(F.col("before").isNull(), "created").when(F.col("after").isNull(), "deleted").otherwise("edited")
+    return both.join(counts, "rule_id", "left").fillna(0).select(
+        "rule_id", change.alias("change"), "action_before", "action_after", "fired_before", "fired_after", "started", "stopped")
+
+
+def archive_collection_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Archived payloads per database, collection and day, counted from the stored archive."""
+    archive, arrived = sink_archive(spark, base), _routed(spark, base).select("msg_seq", F.to_date("arrived_at").alias("day"))
+    return archive.join(arrived, "msg_seq").groupBy("database", "collection", "day").agg(F.count("*").alias("payloads"))
+
+
 def rule_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Rules saved more than once under different ids."""
     configure(spark)
@@ -353,6 +391,11 @@ def source_json_infer(spark: SparkSession, base: str) -> DataFrame:
     return rule_sql.typed_payloads(msgs).select("msg_seq", "project", "data")
 
 
+def payload_type_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Payload fields whose values have several JSON types, with the type they merge to."""
+    return rule_sql.type_conflicts(routing.filter_rule_inputs(_routed(spark, base)))
+
+
 def payload_schema_infer(spark: SparkSession, base: str) -> DataFrame:
     """Payload fields and types inferred per schema-less rule from its matches."""
     _, _, m = _rule_inputs(spark, base)
@@ -444,6 +487,11 @@ def device_last_seen(spark: SparkSession, base: str) -> DataFrame:
     return stats.device_last_seen(_routed(spark, base))
 
 
+def device_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Every silence of more than 24 hours of each device."""
+    return stats.device_outages(_routed(spark, base))
+
+
 def silent_devices(spark: SparkSession, base: str) -> DataFrame:
     """Stored devices that sent nothing during the feed."""
     return stats.silent_devices(_routed(spark, base), _snapshot(spark, base))
