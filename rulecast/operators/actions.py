@@ -57,6 +57,26 @@ def action_email(dispatched: DataFrame) -> DataFrame:
     )
 
 
+def email_digest_daily(dispatched: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """All mails to one recipient on one UTC day as a single text with a line per subject.
+
+    Each line has the subject, its number of mails and the result in the latest
+    of them. Mails without a recipient are left out. `arrivals` gives the
+    `arrived_at` of each `msg_seq`.
+    """
+    mails = dispatched.where(F.col("channel") == "email").select(
+        "msg_seq", "rule_id", param("to").alias("destination"), F.coalesce(param("subject"), F.lit("")).alias("subject"), "result")
+    sent = mails.where("destination != ''").join(arrivals.select("msg_seq", "arrived_at"), "msg_seq")
+    subjects = sent.groupBy("destination", F.to_date("arrived_at").alias("day"), "subject").agg(
+        F.count("*").alias("mails"), F.max_by("result", F.struct("arrived_at", "msg_seq", "rule_id")).alias("latest"))
+    digests = subjects.groupBy("destination", "day").agg(
+        F.sum("mails").alias("mails"), F.sort_array(F.collect_list(F.struct("subject", "mails", "latest"))).alias("all"))
+    line = lambda s: F.format_string("%s (%d): %s", s["subject"], s["mails"], s["latest"])
+    return digests.select(
+        "destination", "day", "mails", F.transform("all", lambda s: F.struct(s["subject"].alias("subject"), s["mails"].alias("mails"))).alias("subjects"),
+        F.array_join(F.transform("all", line), "\n").alias("body"))
+
+
 def header_count():
     """The rule's `number` field as an integer when it is a decimal integer."""
     n = F.regexp_replace(param("number"), r"^\s+|\s+$", "")

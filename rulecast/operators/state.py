@@ -7,7 +7,7 @@ newer one, and a request only sees updates earlier than itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulecast.functions import json as J
@@ -58,19 +58,27 @@ def latest_state(routed: DataFrame) -> DataFrame:
     return agg.select(*DEVICE, "s.payload", "s.msg_seq", "s.arrived_at", "updates")
 
 
+def epoch(at: Column) -> Column:
+    """Seconds since 1970, exact to the microsecond."""
+    return (F.unix_micros(at) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(20,6)")
+
+
+def stored_epoch() -> Column:
+    return F.col("epoch_s").cast("decimal(20,6)").alias("since_s")
+
+
 def _state_as_of(points: DataFrame, routed: DataFrame, snapshot: DataFrame,
                  bucket_seconds: int) -> DataFrame:
-    """Points (device key + request position) with `payload` and `source_seq`
-    of the device's state as of the point: last earlier update, else stored."""
+    """Points (device key + request position) with `payload`, `source_seq` and
+    `since_s` (in seconds since 1970) of the device's state as of the point:
+    last earlier update, else stored."""
     events = state_updates(routed).select(
-        *DEVICE, "arrived_at", "msg_seq", F.struct("payload", "msg_seq").alias("value")
+        *DEVICE, "arrived_at", "msg_seq", F.struct("payload", "msg_seq", epoch(F.col("arrived_at")).alias("since_s")).alias("value")
     )
     found = last_event_before(points, events, DEVICE, "value", bucket_seconds)
-    snap = snapshot.select(*DEVICE, F.col("payload").alias("_snap"))
-    out = found.join(snap, DEVICE, "left")
-    return out.withColumn("payload", F.coalesce(F.col("last.payload"), F.col("_snap"))).withColumn(
-        "source_seq", F.col("last.msg_seq")
-    ).drop("last", "_snap")
+    snap = snapshot.select(*DEVICE, F.struct("payload", F.lit(None).cast("long").alias("msg_seq"), stored_epoch()).alias("_snap"))
+    return found.join(snap, DEVICE, "left").withColumn("last", F.coalesce("last", "_snap")).select(
+        *points.columns, "last.payload", F.col("last.msg_seq").alias("source_seq"), "last.since_s")
 
 
 def state_lookup_device(routed: DataFrame, snapshot: DataFrame,
@@ -84,9 +92,8 @@ def state_lookup_device(routed: DataFrame, snapshot: DataFrame,
     )
 
 
-def state_lookup_type(routed: DataFrame, snapshot: DataFrame,
-                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Reply to each type-wide request once per device of the type holding state by then.
+def _type_states(routed: DataFrame, snapshot: DataFrame, bucket_seconds: int) -> DataFrame:
+    """For each type-wide request, the state of every device of the type that holds one by then.
 
     The requests of a type are numbered in message order. A state that was
     reported after request i and replaced after request j answers the requests
@@ -99,21 +106,38 @@ def state_lookup_type(routed: DataFrame, snapshot: DataFrame,
     counted = last_event_before(
         state_updates(routed).join(requests, kind, "left_semi"),
         req.select(*kind, "arrived_at", "msg_seq", F.struct("nth").alias("value")), kind, "value", bucket_seconds)
-    states = counted.select(*DEVICE, F.coalesce("last.nth", F.lit(0)).alias("_after"), "payload",
+    states = counted.select(*DEVICE, F.coalesce("last.nth", F.lit(0)).alias("_after"), "payload", epoch(F.col("arrived_at")).alias("since_s"),
                             position(F.col("arrived_at"), F.col("msg_seq")).alias("_pos"))
-    stored = snapshot.select(*DEVICE, F.lit(0).cast("long").alias("_after"), "payload",
+    stored = snapshot.select(*DEVICE, F.lit(0).cast("long").alias("_after"), "payload", stored_epoch(),
                              F.struct(F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("long").alias("seq")).alias("_pos"))
     # Of the states between two requests, only the last one is ever asked for.
-    asked = states.unionByName(stored).groupBy(*DEVICE, "_after").agg(F.max_by("payload", "_pos").alias("payload"))
+    asked = states.unionByName(stored).groupBy(*DEVICE, "_after").agg(F.max_by(F.struct("payload", "since_s"), "_pos").alias("state"))
     following = F.lead("_after").over(Window.partitionBy(*DEVICE).orderBy("_after"))
     spans = asked.withColumn("_next", following).join(requests, kind).withColumn("_until", F.coalesce("_next", "_requests"))
-    answers = spans.where("_after < _until").select(*DEVICE, "payload", F.explode(F.sequence(F.col("_after") + 1, F.col("_until"))).alias("nth"))
-    return answers.join(req.select(*kind, "nth", "msg_seq"), [*kind, "nth"]).select(
+    answers = spans.where("_after < _until").select(*DEVICE, "state.*", F.explode(F.sequence(F.col("_after") + 1, F.col("_until"))).alias("nth"))
+    return answers.join(req.select(*kind, "nth", "arrived_at", "msg_seq"), [*kind, "nth"])
+
+
+def state_lookup_type(routed: DataFrame, snapshot: DataFrame,
+                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Reply to each type-wide request once per device of the type holding state by then."""
+    return _type_states(routed, snapshot, bucket_seconds).select(
         "msg_seq", reply_topic(F.col("project"), F.col("thing_type"), F.col("thing_id")).alias("destination"),
         F.col("payload").alias("body"),
     )
 
 
+def state_request_latency(routed: DataFrame, snapshot: DataFrame,
+                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Number of replies to each answered request, and the age of the states in them."""
+    one = routed.where(F.col("route") == "request_device").select(*DEVICE, "arrived_at", "msg_seq")
+    one = _state_as_of(one, routed, snapshot, bucket_seconds).where(F.col("payload").isNotNull())
+    answers = lambda rows, route: rows.select("msg_seq", F.lit(route).alias("route"), (epoch(F.col("arrived_at")) - F.col("since_s")).alias("age"))
+    both = answers(one, "request_device").unionByName(answers(_type_states(routed, snapshot, bucket_seconds), "request_type"))
+    return both.groupBy("msg_seq", "route").agg(
+        F.count("*").alias("replies"), F.min("age").cast("double").alias("min_age_s"), F.max("age").cast("double").alias("max_age_s"))
+
+
 def state_echo(routed: DataFrame) -> DataFrame:
     """Publish each accepted update as the device's new state."""
     return state_updates(routed).select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rulecast.functions import json as J
 from rulecast.operators.asof import bucket_of, position
 from rulecast.operators.routing import RULE_ROUTES
 
@@ -68,18 +69,36 @@ def producer_retries(records: DataFrame, window_seconds: int = 60) -> DataFrame:
 AT_FORMAT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
 
 
+def device_lag(messages: DataFrame) -> DataFrame:
+    """Messages whose payload has a valid device time `at`, with `device_time` and `lag_s`, its distance to arrival."""
+    at = J.as_string(J.get(F.try_parse_json(F.col("payload")), "$.at"))
+    time = F.try_to_timestamp(F.regexp_replace("_at", "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS"))
+    lag = (F.unix_micros("arrived_at") - F.unix_micros("device_time")) / 1e6
+    timed = messages.withColumn("_at", at).where(F.col("_at").rlike(AT_FORMAT)).withColumn("device_time", time)
+    return timed.where(F.col("device_time").isNotNull()).withColumn("lag_s", lag).drop("_at")
+
+
 def late_device_time(routed: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Readings whose device time `at` lags their arrival by more than the threshold."""
-    pv = F.try_parse_json(F.col("payload"))
-    at_v = F.try_variant_get(pv, "$.at", "variant")
-    at = F.when(F.schema_of_variant(at_v) == "STRING", F.try_variant_get(at_v, "$", "string"))
-    msgs = routed.where(F.col("route").isin(*RULE_ROUTES)).select(
-        "msg_seq", *DEVICE, "arrived_at", at.alias("_at"))
-    dev_time = F.to_timestamp(F.regexp_replace(F.col("_at"), "Z$", ""), "yyyy-MM-dd'T'HH:mm:ss.SSS")
-    out = msgs.where(F.col("_at").rlike(AT_FORMAT)).select(
-        "msg_seq", *DEVICE, dev_time.alias("device_time"),
-        ((F.unix_micros("arrived_at") - F.unix_micros(dev_time)) / 1e6).cast("double").alias("lag_s"))
-    return out.where(F.col("lag_s") > threshold_seconds)
+    lags = device_lag(routed.where(F.col("route").isin(*RULE_ROUTES)))
+    return lags.where(F.col("lag_s") > threshold_seconds).select("msg_seq", *DEVICE, "device_time", "lag_s")
+
+
+def rule_latency_hourly(routed: DataFrame, fired: DataFrame) -> DataFrame:
+    """Spread of the lag between device time and arrival, per project and hour, of messages that fired a rule.
+
+    Percentiles are lags that occur. Equal lags are counted before they are
+    ranked, and ranking reads an hour's lags in order without holding them.
+    """
+    lags = device_lag(routed.join(fired.select("msg_seq").distinct(), "msg_seq", "left_semi"))
+    group = ["project", F.date_trunc("hour", "arrived_at").alias("hour")]
+    counts = lags.groupBy(*group, "lag_s").agg(F.count("*").alias("n"))
+    hours = Window.partitionBy("project", "hour")
+    ranked = counts.select("*", F.sum("n").over(hours.orderBy("lag_s")).alias("up_to"), F.sum("n").over(hours).alias("of"))
+    reached = lambda percent: F.min(F.when(F.col("up_to") * 100 >= F.col("of") * percent, F.col("lag_s")))
+    return ranked.groupBy("project", "hour").agg(
+        F.sum("n").alias("messages"), F.min("lag_s").alias("min_s"), reached(50).alias("p50_s"),
+        reached(90).alias("p90_s"), F.max("lag_s").alias("max_s"))
 
 
 def device_last_seen(routed: DataFrame) -> DataFrame:
@@ -214,3 +233,22 @@ def device_outages(routed: DataFrame, hours: int = 24) -> DataFrame:
     gaps = spans.withColumn("silent_until", F.lead("first").over(Window.partitionBy(*device).orderBy("span")))
     silent = F.unix_micros(F.coalesce("silent_until", F.lit(now).cast("timestamp"))) - F.unix_micros("silent_from")
     return gaps.where(silent > span).select(*device, "silent_from", "silent_until", (silent / 1_000_000).alias("silent_s"))
+
+
+def alert_incidents(alerts: DataFrame, notifications: DataFrame, hours: int = 1) -> DataFrame:
+    """Alerts of one device, each at most `hours` after the one before, as one incident.
+
+    `notifications` has a row with `msg_seq` for each message sent on. Alerts
+    within one span of that length always belong together, so they are combined
+    before the shuffle and only spans are compared.
+    """
+    span = hours * 3_600_000_000
+    sent = notifications.groupBy("msg_seq").agg(F.count("*").alias("sent"))
+    spans = alerts.join(sent, "msg_seq", "left").groupBy(*DEVICE, F.floor(F.unix_micros("arrived_at") / span).alias("span")).agg(
+        F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"), F.count("*").alias("alerts"), F.sum("sent").alias("sent"))
+    in_order = Window.partitionBy(*DEVICE).orderBy("span")
+    apart = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) > span
+    numbered = spans.withColumn("apart", apart).withColumn("incident", F.count_if("apart").over(in_order))
+    return numbered.groupBy(*DEVICE, "incident").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("alerts").alias("alerts"),
+        F.coalesce(F.sum("sent"), F.lit(0)).alias("notifications")).drop("incident")

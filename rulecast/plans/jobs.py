@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulecast.functions import json as J
-from rulecast.operators import actions, routing, rule_sql, rules, state, stats, time_rules
+from rulecast.operators import actions, readings, routing, rule_sql, rules, state, stats, time_rules
 from rulecast.plans import engine
 from rulecast.session import configure, work_dir
 from rulecast.sinks import tables as sinks
@@ -171,6 +171,11 @@ def type_reply_fanout(spark: SparkSession, base: str) -> DataFrame:
     return state.type_reply_fanout(_routed_table(spark, base), _snapshot(spark, base))
 
 
+def state_request_latency(spark: SparkSession, base: str) -> DataFrame:
+    """How old the states were that each answered request got."""
+    return state.state_request_latency(_routed_table(spark, base), _snapshot(spark, base))
+
+
 # ---- message rules -------------------------------------------------------
 
 @dataclass
@@ -337,6 +342,24 @@ def unhandled_alerts(spark: SparkSession, base: str) -> DataFrame:
     return out.join(count(run.fired, "fired"), "msg_seq", "left").fillna(0, ["matched", "fired"])
 
 
+def alert_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Each device's alerts grouped into incidents, with the notifications they caused."""
+    run = run_rules(spark, base)
+    return stats.alert_incidents(run.routed.where(F.col("route") == "alert"), actions.rule_actions(run.dispatched(), run.rules))
+
+
+def email_digest_daily(spark: SparkSession, base: str) -> DataFrame:
+    """One digest per recipient and day of all mails that rules would send."""
+    run = run_rules(spark, base)
+    return actions.email_digest_daily(run.dispatched(), run.routed)
+
+
+def rule_latency_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """How long messages that fired a rule took from the device's clock to arrival, per project and hour."""
+    run = run_rules(spark, base)
+    return stats.rule_latency_hourly(run.routed, run.fired)
+
+
 def rule_edit_impact(spark: SparkSession, base: str) -> DataFrame:
     """On how many messages each edited rule would start or stop firing.
 
@@ -492,6 +515,21 @@ def device_outages(spark: SparkSession, base: str) -> DataFrame:
     return stats.device_outages(_routed(spark, base))
 
 
+def device_readings_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Every numeric reading of every device as an hourly time series."""
+    return readings.device_readings_hourly(_routed(spark, base))
+
+
+def reading_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Readings far outside the device's own range of the week before."""
+    return readings.reading_anomalies(_routed(spark, base))
+
+
+def device_on_time_daily(spark: SparkSession, base: str) -> DataFrame:
+    """How long and how often each switch of a device was on per day."""
+    return readings.device_on_time_daily(_routed(spark, base))
+
+
 def silent_devices(spark: SparkSession, base: str) -> DataFrame:
     """Stored devices that sent nothing during the feed."""
     return stats.silent_devices(_routed(spark, base), _snapshot(spark, base))

@@ -1,5 +1,7 @@
 """Action encoders against plain-Python statements of the same rules, on made-up rules."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from rulecast.operators import actions, rules
@@ -75,3 +77,21 @@ def test_subtree_matching(spark):
     by_substring = rules.match_rules(msgs, rules.scan_rules(rs), "substring")
     assert sorted((r["msg_seq"], r["rule_id"]) for r in by_substring.collect()) == [
         (1, 7), (1, 8), (2, 7), (2, 8), (3, 7), (3, 8)]
+
+
+def test_digest_per_recipient_and_day(spark):
+    """Made-up mails: two rules share a subject, one has none, one has no recipient."""
+    rs = _rules(spark, [
+        (1, "email", [("to", "ops@example.org"), ("subject", "Hot")]),
+        (2, "email", [("to", "ops@example.org"), ("subject", "Hot")]),
+        (3, "email", [("to", "ops@example.org")]),
+        (4, "email", [("to", ""), ("subject", "lost")]),
+    ])
+    fired = [(10, 1, '{"t":1}'), (11, 1, '{"t":2}'), (10, 2, '{"t":3}'), (11, 3, '{"t":4}'), (11, 4, "{}"), (12, 1, '{"t":5}')]
+    fired = spark.createDataFrame(fired, "msg_seq BIGINT, rule_id BIGINT, result STRING")
+    day = lambda d, hour: dt.datetime(2025, 3, d, hour)
+    arrivals = spark.createDataFrame([(10, day(1, 12)), (11, day(1, 9)), (12, day(2, 0))], "msg_seq BIGINT, arrived_at TIMESTAMP")
+    digests = actions.email_digest_daily(actions.dispatch_actions(fired, rs), arrivals).orderBy("day").collect()
+    assert [(r.destination, r.day.day, r.mails, [tuple(s) for s in r.subjects], r.body) for r in digests] == [
+        ("ops@example.org", 1, 4, [("", 1), ("Hot", 3)], ' (1): {"t":4}\nHot (3): {"t":3}'),
+        ("ops@example.org", 2, 1, [("Hot", 1)], 'Hot (1): {"t":5}')]
