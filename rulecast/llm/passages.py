@@ -3,12 +3,15 @@
 Every run of `length` consecutive words is a window. A window's minimiser is
 the least fingerprint among its short word runs, so equal windows share it.
 Consecutive windows with the same minimiser travel as one string to the
-minimiser's bucket, where strings are cut into windows again and compared as
-they are.
+minimiser's bucket, where strings are cut into windows again and sorted, so
+that equal windows stand next to each other. Buckets with very many windows,
+such as those of a licence text, are not gathered: their windows go on one by
+one, as hashes, and are aggregated before each shuffle.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -26,6 +29,8 @@ from rulecast.llm.words import Words, mixed, run_prints, run_sums
 SHORT = 8
 #: Slots in which minimisers are counted. Every task gets one bit for each: 8 MB.
 COUNT_BITS = 26
+#: Most windows that travel in one string.
+LONGEST = 1_000
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -51,19 +56,87 @@ def window_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     key = least[window]
     new = np.ones(len(window), bool)
     new[1:] = (key[1:] != key[:-1]) | (window[1:] != window[:-1] + 1) | (owner[window[1:]] != owner[window[:-1]])
-    first = np.flatnonzero(new)
+    at = np.arange(len(window))
+    first = np.flatnonzero((at - np.maximum.accumulate(np.where(new, at, 0))) % LONGEST == 0)
     last = np.append(first[1:], len(window)) - 1
     return owner[window[first]], window[first], window[last], key[first]
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def windows_of(packed: bytes, length: int) -> list[bytes]:
+    """The windows in a string that travelled."""
+    text = zlib.decompress(packed)
+    ends = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) == 32), len(text))
+    starts = np.append(0, ends[:-1] + 1)
+    return [text[a:b] for a, b in zip(starts.tolist(), ends[length - 1 :].tolist())]
+
+
+def first_places(strings: dict[bytes, tuple[bytes, int]], length: int) -> pa.RecordBatch:
+    """For each string, by name, the least place of each of its windows. Strings come by place."""
+    windows, places, sizes = [], [], []
+    for packed, place in strings.values():
+        found = windows_of(packed, length)
+        windows += found
+        places += [place] * len(found)
+        sizes.append(len(found))
+    before = None
+    for i in sorted(range(len(windows)), key=windows.__getitem__):  # equal windows keep their order
+        if before is not None and windows[i] == windows[before]:
+            places[i] = places[before]
+        before = i
+    borders = pa.array(np.cumsum([0, *sizes]), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(strings), pa.binary()), pa.ListArray.from_arrays(borders, pa.array(places, pa.int64()))], names=["string", "places"])
+
+
+def places_in_buckets(strings: DataFrame, length: int) -> DataFrame:
+    """`first_places` of each bucket's strings, one bucket in memory at a time."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, held = None, {}
+        for batch in batches:
+            for key, name, packed, place in zip(*(column.to_pylist() for column in batch.columns)):
+                if key != bucket:
+                    if held:
+                        yield first_places(held, length)
+                    bucket, held = key, {}
+                held.setdefault(name, (packed, place))
+        if held:
+            yield first_places(held, length)
+
+    ordered = strings.select("bucket", "string", "words", "place").repartition("bucket").sortWithinPartitions("bucket", "place")
+    return ordered.mapInArrow(run, "string binary, places array<long>")
+
+
+def places_by_window(strings: DataFrame, length: int) -> DataFrame:
+    """The same for strings of any number in one bucket: windows meet by their 128-bit hash."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 500):
+                part = batch.slice(begin, 500)
+                found = [[hashlib.md5(w).digest() for w in windows_of(packed, length)] for packed in part.column("words").to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column("string"), part.column("place"), pa.array(found, pa.list_(pa.binary()))],
+                                                 names=["string", "place", "windows"])
+
+    cuts = strings.select("string", "place", "words").mapInArrow(cut, "string binary, place long, windows array<binary>")
+    windows = cuts.select("string", "place", F.posexplode("windows").alias("at", "window"))
+    windows = staged(windows.groupBy("string", "at", "window").agg(F.min("place").alias("place")), "windows")
+    least = windows.groupBy("window").agg(F.min("place").alias("least"))
+    found = windows.join(least, "window").groupBy("string").agg(F.sort_array(F.collect_list(F.struct("at", "least"))).alias("found"))
+    return found.select("string", F.col("found.least").alias("places"))
+
+
+def remove_repeated_passages(
+    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", gathered: int = 20_000
+) -> DataFrame:
     """Leave out words in windows of `length` words that also start in a document with a smaller id.
 
     Windows are judged on the input, not on what is left of it. Ids are
     integers; a null id counts as larger than all others. Null text has no
     words, and texts under `length` words stay whole. Rows that repeat an id
-    never shorten each other. Returns one row per input row: `id_col`, n_words,
-    n_removed, text (the words that stay, joined by single spaces).
+    never shorten each other. Buckets of up to `gathered` windows are sorted in
+    one task; this changes no result. Returns one row per input row: `id_col`,
+    n_words, n_removed, text (the words that stay, joined by single spaces).
     """
     last_id = F.lit(2**63 - 1)
     read = docs.select(
@@ -95,42 +168,25 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
                 batch.column("place").take(rows),
                 batch.column("of").take(rows),
                 pa.array(first - words.first[owner]),
+                pa.array(last - first + 1),
                 pa.array(key.view(np.int64)),
                 pa.array(strings, pa.binary()),
             ],
-            names=["place", "of", "first", "bucket", "words"],
+            names=["place", "of", "first", "n", "bucket", "words"],
         )
 
     runs = staged(
-        map_texts(read, travel, "place long, of long, first long, bucket long, words binary").withColumn("string", F.unhex(F.md5("words"))),
+        map_texts(read, travel, "place long, of long, first long, n long, bucket long, words binary").withColumn("string", F.unhex(F.md5("words"))),
         "runs",
     )
     counts.destroy()
     # Of documents with the same text only the first sends its strings, but for a few others.
     texts = staged(runs.groupBy("of").agg(F.min("place").alias("place")), "texts")
     first = MayBeIn(texts, "place", "of")
-    strings = runs.where(first("place", "of")).select("bucket", "string", "words", "place")
-
-    def earliest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, seen, done = None, {}, set()
-        for batch in batches:
-            names, found = [], []
-            for key, name, packed, place in zip(*(column.to_pylist() for column in batch.columns)):
-                if key != bucket:
-                    bucket, seen, done = key, {}, set()
-                if name in done:
-                    continue
-                done.add(name)
-                names.append(name)
-                text = zlib.decompress(packed)
-                ends = [i for i, c in enumerate(text) if c == 32]
-                starts, ends = [0, *(e + 1 for e in ends)], [*ends, len(text)]
-                # Strings come by their first place, so the first to hold a window has its earliest place.
-                found.append([seen.setdefault(text[a:b], place) for a, b in zip(starts, ends[length - 1 :])])
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(found, pa.list_(pa.int64()))], names=["string", "places"])
-
-    ordered = strings.repartition("bucket").sortWithinPartitions("bucket", "place")
-    places = staged(ordered.mapInArrow(earliest, "string binary, places array<long>"), "places")
+    strings = runs.where(first("place", "of"))
+    large = staged(strings.groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") > gathered).select("bucket"), "large")
+    places = places_in_buckets(strings.join(large, "bucket", "left_anti"), length)
+    places = staged(places.union(places_by_window(strings.join(large, "bucket", "left_semi"), length)), "places")
     first.free()
 
     covered = F.filter(
