@@ -121,8 +121,11 @@ def places_by_window(strings: DataFrame, length: int) -> DataFrame:
     cuts = strings.select("string", "place", "words").mapInArrow(cut, "string binary, place long, windows array<binary>")
     windows = cuts.select("string", "place", F.posexplode("windows").alias("at", "window"))
     windows = staged(windows.groupBy("string", "at", "window").agg(F.min("place").alias("place")), "windows")
-    least = windows.groupBy("window").agg(F.min("place").alias("least"))
-    found = windows.join(least, "window").groupBy("string").agg(F.sort_array(F.collect_list(F.struct("at", "least"))).alias("found"))
+    # Written by itself, so that Spark can split the join at windows which very many strings have.
+    least = windows.groupBy("window").agg(F.min("place").alias("least"), F.max("place").alias("most"))
+    least = staged(least.where("least < most").select("window", "least"), "least")
+    each = F.struct("at", F.coalesce("least", "place").alias("least"))
+    found = windows.join(least, "window", "left").groupBy("string").agg(F.sort_array(F.collect_list(each)).alias("found"))
     return found.select("string", F.col("found.least").alias("places"))
 
 
