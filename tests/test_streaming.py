@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rulecast.operators import rules
 from rulecast.plans import engine
 from rulecast.sinks import tables as sinks
+from rulecast.sources import tables
 from rulecast.streaming import engine as live
 
 RULES = "rule_id BIGINT, project STRING, kafka_topic STRING, query STRING, action STRING, payload_schema STRING, params ARRAY<STRUCT<name: STRING, value: STRING>>"
@@ -61,3 +62,22 @@ def test_rule_versions_in_force(spark):
     assert applied(1) == (1, ["SELECT 1"])
     assert applied(10, 11.5) == (2, ["SELECT 10", "SELECT 11"])
     assert applied(60) == (0, [])
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    """Many small files make one micro-batch, and the state has few partitions whatever batch jobs use."""
+    feed = spark.range(40).selectExpr("id AS msg_seq", "0 AS src_partition", "id AS src_offset", "timestamp_seconds(id) AS arrived_at",
+                                      "'k' AS msg_key", "'{}' AS body")
+    feed.select(*(F.col(c.split()[0]).cast(c.split()[1]) for c in tables.FEED_SCHEMA.split(", "))).repartition(8).write.parquet(f"{tmp_path}/feed")
+    live.configure_streams(spark)
+    key, before = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(key, "150")
+    try:
+        stream = tables.read_feed_stream(spark, f"{tmp_path}/feed", max_bytes_per_trigger=1 << 30)
+        live.start_dedup(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", {"availableNow": True}).awaitTermination()
+        assert spark.conf.get(key) == "150"
+    finally:
+        spark.conf.set(key, before)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 40
+    assert [p.name for p in (tmp_path / "checkpoint/commits").iterdir() if p.name.isdigit()] == ["0"]
+    assert len([p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]) < 150
