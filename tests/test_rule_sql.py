@@ -3,6 +3,7 @@
 import json
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -156,6 +157,17 @@ def test_plans_do_not_grow_with_messages(spark, tmp_path):
     assert plans(2) == plans(50) == 1
 
 
+def test_tasks_can_share_the_messages_of_one_plan(spark, tmp_path):
+    """However many messages a rule matches, no task must take more than a few megabytes of them."""
+    note = "array_join(transform(sequence(1, 120), i -> sha2(concat(id, '-', i), 256)), '')"  # made up; hardly compresses
+    matches = spark.range(0, 3000, 1, 1).selectExpr(
+        "id AS msg_seq", "1L AS rule_id", f"""concat('{{"temp":1,"note":"', {note}, '"}}') AS payload""",
+        "'SELECT temp FROM message' AS query", "CAST(NULL AS STRING) AS payload_schema")
+    assert rule_sql.evaluate(spark, matches, str(tmp_path)).results.count() == 3000
+    files = [pq.ParquetFile(f).metadata for f in tmp_path.glob("*/matched_pairs/*/*.parquet")]
+    assert max(f.row_group(k).total_byte_size for f in files for k in range(f.num_row_groups)) < 12 << 20
+
+
 def test_declared_types(spark):
     """Values of another JSON type than declared are null, also inside objects."""
     payload = '{"a":"NaN","b":{"c":3,"d":"x"},"e":[1,"2"],"f":2.5}'
